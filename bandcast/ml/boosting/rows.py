@@ -1,0 +1,169 @@
+"""The working table of a training run: per row its fold, binned inputs and residuals."""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bandcast.functions.numeric import uniform_hash
+from bandcast.ml.batches import Partials, as_list_array, as_matrix, sum_over_partitions, vector
+from bandcast.ml.boosting.settings import BoostingSettings, Target
+from bandcast.ml.trees import Bins
+from bandcast.operators.quantiles import Quantile, exact_quantiles
+from bandcast.session import concurrently
+from bandcast.sources.workspace import scratch_folder, store
+
+# Rows from which the bin edges are read. All rows are binned and trained on.
+EDGE_SAMPLE_ROWS = 32_768
+# A smaller fold would leave too few rows per leaf, so small tables have fewer folds.
+MIN_FOLD_ROWS = 4_000
+MIN_PARTITION_ROWS = 100_000
+MAX_PARTITION_ROWS = 4_000_000
+
+_SCHEMA = "fold int, bins binary, residuals array<double>"
+
+
+@dataclass
+class Block:
+    """Some rows of one fold. A residual is NaN where the row lacks that target's label."""
+
+    fold: int
+    binned: np.ndarray
+    residuals: np.ndarray
+
+
+@dataclass(frozen=True)
+class Scales:
+    """How inputs are binned, and each target's start value and unit of residuals."""
+
+    bins: Bins
+    starts: np.ndarray
+    units: np.ndarray
+
+
+class WorkingTable:
+    """Keeps the blocks cached on the executors, backed by a copy in the shared folder."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        targets: Sequence[Target],
+        settings: BoostingSettings,
+        key: str,
+    ):
+        self._spark = rows.sparkSession
+        n_rows = rows.count()
+        self.scales = _fit_scales(rows, n_rows, features, targets, settings, key)
+        self.n_folds = min(max(n_rows // MIN_FOLD_ROWS, 1), settings.rounds_per_pass)
+        useful = max(self.n_folds, n_rows // MIN_PARTITION_ROWS)
+        cores = self._spark.sparkContext.defaultParallelism
+        self._n_partitions = max(min(useful, cores), math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+        # One hash picks both fold and partition. A partition so holds few folds, and reports
+        # histograms only for the trees that grow on those.
+        place = uniform_hash(settings.seed, F.lit("fold"), key)
+        residuals = [
+            (F.col(target.label) - float(start)) / float(unit)
+            for target, start, unit in zip(targets, self.scales.starts, self.scales.units)
+        ]
+        dealt = rows.select(
+            (place * self._n_partitions).cast("int").alias("partition"),
+            (place * self.n_folds).cast("int").alias("fold"),
+            vector(features).alias("inputs"),
+            vector(residuals).alias("residuals"),
+        ).repartitionById(self._n_partitions, "partition")
+        bins, n_targets = self.scales.bins, len(targets)
+        self._folder = self._blocks = None
+        self._replace(
+            dealt.sortWithinPartitions("fold").mapInArrow(
+                lambda batches: _pack(_bin_rows(batches, bins, n_targets), bins), _SCHEMA
+            )
+        )
+
+    def summarise(self, summary: Callable[[Iterator[Block]], Partials]) -> dict[int, np.ndarray]:
+        """One pass over all rows: the totals of what ``summary`` yields for each partition."""
+        bins = self.scales.bins
+        return sum_over_partitions(
+            self._blocks, lambda batches: summary(_unpack(batches, bins)), self._n_partitions
+        )
+
+    def rewrite(self, change: Callable[[Iterator[Block]], Iterator[Block]]) -> None:
+        """Replace the table by a changed copy, which cuts the lineage."""
+        bins = self.scales.bins
+        self._replace(
+            self._blocks.mapInArrow(lambda b: _pack(change(_unpack(b, bins)), bins), _SCHEMA)
+        )
+
+    def close(self) -> None:
+        if self._blocks is not None:
+            self._blocks.unpersist()
+            self._folder.remove()
+
+    def _replace(self, blocks: DataFrame) -> None:
+        folder = scratch_folder(self._spark)
+        stored = store(blocks, folder.path).coalesce(self._n_partitions).persist()
+        self.close()
+        self._folder, self._blocks = folder, stored
+
+
+def _fit_scales(
+    rows: DataFrame,
+    n_rows: int,
+    features: Sequence[str],
+    targets: Sequence[Target],
+    settings: BoostingSettings,
+    key: str,
+) -> Scales:
+    names = [*features, *(target.label for target in targets)]
+    sample = rows.where(uniform_hash(settings.seed, key) * n_rows < EDGE_SAMPLE_ROWS)
+    levels = np.linspace(0, 1, settings.max_bins, endpoint=False)[1:].tolist()
+    marks = sample.select(F.posexplode(vector(names))).groupBy("pos")
+    wanted = {
+        f"start_{place}": Quantile(F.col(target.label), target.loss.level)
+        for place, target in enumerate(targets)
+    }
+    found, starts = concurrently(
+        rows.sparkSession,
+        lambda: dict(marks.agg(F.percentile("col", [0.0, *levels[1:]])).collect()),
+        lambda: exact_quantiles(rows, wanted).first(),
+    )
+    cuts = [np.unique(found.get(place) or []) for place in range(len(names))]
+    spreads = [np.ptp(points[1:]) if len(points) > 2 else 1.0 for points in cuts[len(features) :]]
+    return Scales(
+        Bins(cuts[: len(features)]),
+        starts=np.array([start or 0.0 for start in starts]),
+        units=2.0 ** np.ceil(np.log2(spreads)),
+    )
+
+
+def _bin_rows(batches: Iterator[pa.RecordBatch], bins: Bins, n_targets: int) -> Iterator[Block]:
+    for batch in batches:
+        folds = batch["fold"].to_numpy()
+        binned = bins.locate(as_matrix(batch["inputs"], len(bins.cuts)))
+        residuals = as_matrix(batch["residuals"], n_targets)
+        for fold in np.unique(folds).tolist():
+            yield Block(fold, binned[folds == fold], residuals[folds == fold])
+
+
+def _pack(blocks: Iterator[Block], bins: Bins) -> Iterator[pa.RecordBatch]:
+    """A table row per block, with one byte per input value."""
+    for block in blocks:
+        columns = {
+            "fold": pa.array([block.fold], pa.int32()),
+            "bins": pa.array([(block.binned - bins.first).astype(np.uint8).tobytes()]),
+            "residuals": as_list_array(block.residuals.reshape(1, -1)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[Block]:
+    for batch in batches:
+        for fold, packed, residuals in zip(*batch.columns):
+            binned = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, len(bins.cuts))
+            values = residuals.values.to_numpy().reshape(len(binned), -1)
+            yield Block(fold.as_py(), binned + bins.first, values.copy())
