@@ -31,18 +31,15 @@ def split_fields(line: Column) -> Column:
 
 
 def field_text(field: Column) -> Column:
-    """A field without its enclosing quotes and then without outer spaces."""
+    """A field without its enclosing quotes and then its outer spaces; null if it is missing."""
     unquoted = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    return F.trim(F.when(field.startswith('"'), unquoted).otherwise(field))
-
-
-def is_missing(text: Column) -> Column:
-    return text.isin(*MISSING_TEXTS)
+    text = F.trim(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
 def parse_as(text: Column, kind: DataType) -> Column:
-    """The text as a value of the type, or null if it is missing or doesn't fit."""
+    """The text as a value of the type, or null if it doesn't fit."""
     if kind == StringType():
-        return F.when(~is_missing(text), text)
-    value = F.when(text.rlike(_SHAPES[kind]), text.try_cast(kind))
+        return text
+    value = F.when(text.rlike(_SHAPES[kind]), text).try_cast(kind.simpleString())
     return finite(value) if kind == DoubleType() else value

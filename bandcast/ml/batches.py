@@ -1,79 +1,25 @@
-"""Moving numeric batches between Spark and NumPy, and adding up what tasks compute from them."""
+"""Moving numeric batches between Spark and NumPy."""
 
-import io
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# No task, and no final collection, adds up more partial results per key than about this many.
-MAX_FAN_IN = 32
-
-_PARTIAL_SCHEMA = "key int, array binary"
-
-Partials = Iterable[tuple[int, np.ndarray]]
-
 
 def vector(columns: Sequence[Column | str]) -> Column:
     """The columns as one array of doubles, to be read by ``as_matrix``."""
     return F.array(*columns).cast("array<double>")
 
 
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Equally long arrays as a rows-by-``width`` matrix, with NaN for nulls."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
 def as_list_array(matrix: np.ndarray) -> pa.Array:
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def sum_over_partitions(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Partials], n_partitions: int
-) -> dict[int, np.ndarray]:
-    """Add up, key by key, the fixed-size arrays that ``summarise`` yields for each partition.
-
-    With many partitions the sums are merged in stages, like the levels of a tree.
-    """
-    partials = rows.mapInArrow(lambda batches: _encode(summarise(batches)), _PARTIAL_SCHEMA)
-    while n_partitions > MAX_FAN_IN:
-        n_partitions = math.ceil(n_partitions / MAX_FAN_IN)
-        grouped = partials.withColumn("source", F.spark_partition_id())
-        partials = grouped.repartitionById(n_partitions, "source").mapInArrow(
-            lambda batches: _encode(_decode(batches)), _PARTIAL_SCHEMA
-        )
-    return _add_up(_decode(partials.toArrow().to_batches()))
-
-
-def _add_up(partials: Partials) -> dict[int, np.ndarray]:
-    totals = {}
-    for key, array in partials:
-        if key in totals:
-            totals[key] += array
-        else:
-            totals[key] = array
-    return totals
-
-
-def _encode(partials: Partials) -> Iterator[pa.RecordBatch]:
-    """Serialise the totals. Counts travel in the narrowest integer type that holds them."""
-    totals, encoded = _add_up(partials), []
-    for array in totals.values():
-        if array.dtype.kind == "i":
-            array = array.astype(np.min_scalar_type(-max(array.max(), -array.min()) - 1))
-        buffer = io.BytesIO()
-        np.save(buffer, array)
-        encoded.append(buffer.getvalue())
-    columns = [pa.array(list(totals), pa.int32()), pa.array(encoded, pa.binary())]
-    yield pa.record_batch(columns, ["key", "array"])
-
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Partials:
-    for batch in batches:
-        for key, encoded in zip(batch["key"].to_pylist(), batch["array"].to_pylist()):
-            array = np.load(io.BytesIO(encoded))
-            yield key, array.astype(np.int64) if array.dtype.kind == "i" else array

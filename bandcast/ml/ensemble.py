@@ -111,9 +111,13 @@ class TreeEnsemble:
 
         @F.arrow_udf("array<double>")
         def sum_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scorer = _Scorer(parts, n_features, n_sums)
+            bins = [_bins_at_thresholds(trees, n_features) for _, trees in parts]
+            masks = [LeafMasks(trees, own) for (_, trees), own in zip(parts, bins)]
             for batch in batches:
-                yield as_list_array(scorer.score(as_matrix(batch, n_features)))
+                inputs, sums = as_matrix(batch, n_features), np.zeros((len(batch), n_sums))
+                for (place, _), own_bins, own_masks in zip(parts, bins, masks):
+                    sums[:, place] += own_masks.total(own_bins.locate(inputs))
+                yield as_list_array(sums)
 
         present = set(rows.columns)
         return sum_trees(vector([n if n in present else number(None) for n in self.features]))
@@ -124,37 +128,5 @@ class TreeEnsemble:
         return [trees.take(slice(start, None, count))[0] for start in range(count)]
 
 
-class _Scorer:
-    """Bins a batch once at the thresholds of all parts, then evaluates part after part."""
-
-    def __init__(self, parts: list[tuple[int, Trees]], n_features: int, n_sums: int):
-        self.n_sums = n_sums
-        self.bins = _bins_at_thresholds([trees for _, trees in parts], n_features)
-        self.parts = []
-        for place, trees in parts:
-            own = _bins_at_thresholds([trees], n_features)
-            self.parts.append((place, _coarsening(self.bins, own), LeafMasks(trees, own)))
-
-    def score(self, inputs: np.ndarray) -> np.ndarray:
-        binned = self.bins.locate(inputs)
-        sums = np.zeros((len(inputs), self.n_sums))
-        for place, own_bin, masks in self.parts:
-            sums[:, place] += masks.leaf_values(own_bin[binned]).sum(axis=1)
-        return sums
-
-
-def _bins_at_thresholds(parts: list[Trees], n_features: int) -> Bins:
-    def thresholds(feature: int) -> np.ndarray:
-        used = [trees.threshold[trees.feature == feature] for trees in parts]
-        return np.unique(np.concatenate([np.empty(0), *used]))
-
-    return Bins([thresholds(feature) for feature in range(n_features)])
-
-
-def _coarsening(fine: Bins, coarse: Bins) -> np.ndarray:
-    """The coarse bin that holds each fine bin."""
-    holder = np.empty(len(fine), np.int64)
-    for feature, (points, fewer) in enumerate(zip(fine.cuts, coarse.cuts)):
-        within = np.r_[np.searchsorted(fewer, points), len(fewer), len(fewer) + 1]
-        holder[fine.feature == feature] = within + coarse.first[feature]
-    return holder
+def _bins_at_thresholds(trees: Trees, n_features: int) -> Bins:
+    return Bins([np.unique(trees.threshold[trees.feature == f]) for f in range(n_features)])

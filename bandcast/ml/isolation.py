@@ -52,7 +52,7 @@ class IsolationForest(Estimator):
         size, names, seed = min(self.sample_size, n_rows), list(self.inputs), self.seed
 
         def grow(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:
-            points = drawn.sort_by("ticket")["inputs"][:size].combine_chunks()
+            points = drawn.sort_by("ticket")["inputs"][:size]
             return _grow_tree(as_matrix(points, len(names)), names, seed, key[0].as_py())
 
         nodes = self._deal(dataset, n_rows).groupBy("tree_no").applyInArrow(grow, TREE_NODES)

@@ -117,8 +117,8 @@ def _distance_sums(probes: pa.Table, anchors: pa.Table) -> pa.Table:
     sums = np.zeros((len(probes), len(groups)))
     if sums.size:
         width = len(probes["point"][0])
-        here = as_matrix(probes["point"].combine_chunks(), width)
-        there = as_matrix(anchors["point"].combine_chunks(), width).T.copy()
+        here = as_matrix(probes["point"], width)
+        there = as_matrix(anchors["point"], width).T.copy()
         step = _PAIRS_PER_STEP // len(anchors) + 1
         for start in range(0, len(here), step):
             some = slice(start, start + step)

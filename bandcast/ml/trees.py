@@ -13,7 +13,8 @@ import numpy as np
 LEAF = -1
 
 _WORD_BITS = 64
-_CELLS_PER_STEP = 1 << 17
+# Rows are taken in steps whose masks fit the processor's cache.
+_WORDS_PER_STEP = 1 << 15
 
 
 @dataclass
@@ -108,9 +109,10 @@ class Trees:
 
 
 class Bins:
-    """The intervals between each input's cut points, numbered on from one input to the next.
+    """The intervals between each input's cut points.
 
-    An input with n cuts has n + 1 intervals, followed by one bin for missing values.
+    An input with n cuts has n + 1 intervals, followed by one bin for missing values. Where the
+    bins of all inputs stand in one row, an input's run from ``first`` to ``missing``.
     """
 
     def __init__(self, cuts: Sequence[np.ndarray]):
@@ -124,11 +126,12 @@ class Bins:
         return len(self.feature)
 
     def locate(self, inputs: np.ndarray) -> np.ndarray:
-        """The bin of every value of a rows-by-inputs matrix, in which NaN is missing."""
-        found = np.empty(inputs.shape, np.int64)
-        for feature, points in enumerate(self.cuts):
-            found[:, feature] = np.searchsorted(points, inputs[:, feature])
-        return np.where(np.isnan(inputs), self.missing, found + self.first)
+        """Turn a rows-by-inputs matrix, in which NaN is missing, into bins: inputs by rows."""
+        found = np.empty(inputs.T.shape, np.int64)
+        for feature, (points, values) in enumerate(zip(self.cuts, inputs.T)):
+            # NaN sorts after infinity, and so lands in the last bin.
+            found[feature] = np.searchsorted(np.append(points, np.inf), values)
+        return found
 
 
 class LeafMasks:
@@ -139,8 +142,8 @@ class LeafMasks:
 
     def __init__(self, trees: Trees, bins: Bins):
         tree, first, size = trees.layout()
-        words = -(-size[trees.roots] // _WORD_BITS)
-        self.tree_of_word = np.repeat(np.arange(len(words)), words)
+        self.n_leaves = size[trees.roots]
+        words = -(-self.n_leaves // _WORD_BITS)
         first = first + (np.cumsum(words) - words)[tree] * _WORD_BITS
 
         # One more column, of zeros, stands for the words of a large tree in which no leaf is left.
@@ -148,12 +151,14 @@ class LeafMasks:
         self.values = np.zeros((words.sum(), _WORD_BITS + 1))
         self.values[np.divmod(first[leaves], _WORD_BITS)] = trees.value[leaves]
 
-        self.masks = np.empty((len(bins), words.sum()), np.uint64)
-        for feature, points in enumerate(bins.cuts):
-            nodes = np.flatnonzero(trees.feature == feature)
+        self._masks = {}
+        for feature in np.unique(trees.feature[trees.feature != LEAF]).tolist():
+            nodes, points = np.flatnonzero(trees.feature == feature), bins.cuts[feature]
             last_left_bin = np.searchsorted(points, trees.threshold[nodes])
-            left, right = barred = np.zeros((2, len(points) + 2, words.sum()), np.uint64)
-            missing = np.zeros(words.sum(), np.uint64)
+            # A left child is barred from the bin above the threshold upwards, a right child from
+            # the threshold's own bin downwards.
+            left, right = barred = np.zeros((2, len(points) + 2, len(self.values)), np.uint64)
+            missing = np.zeros(len(self.values), np.uint64)
             for side, child in enumerate(trees.children[nodes].T):
                 which, word, bits = _word_masks(first[child], size[child])
                 np.bitwise_or.at(barred[side], (last_left_bin[which] + 1 - side, word), bits)
@@ -161,22 +166,23 @@ class LeafMasks:
                 np.bitwise_or.at(missing, word[shunned], bits[shunned])
             ruled_out = np.bitwise_or.accumulate(left) | np.bitwise_or.accumulate(right[::-1])[::-1]
             ruled_out[-1] = missing
-            self.masks[bins.first[feature] : bins.missing[feature] + 1] = ~ruled_out
-
-    def leaf_values(self, binned: np.ndarray) -> np.ndarray:
-        """Rows by words: the value of the leaf reached, or 0 if it lies in another word."""
-        offsets = np.arange(len(self.values)) * self.values.shape[1]
-        return self.values.take(reached_leaves(self.masks, binned) + offsets)
-
-
-def reached_leaves(masks: np.ndarray, binned: np.ndarray) -> np.ndarray:
-    """Rows by words: the place in the word of the leaf that the row reaches, or else 64."""
-    reached = np.empty((len(binned), masks.shape[1]), np.uint8)
-    step = _CELLS_PER_STEP // max(binned.shape[1] * masks.shape[1], 1) + 1
-    for start in range(0, len(binned), step):
-        alive = np.bitwise_and.reduce(masks.take(binned[start : start + step].T, axis=0))
-        reached[start : start + step] = np.bitwise_count(~alive & (alive - 1))
-    return reached
+            self._masks[feature] = ~ruled_out
+
+    def reached(self, bins: np.ndarray) -> np.ndarray:
+        """Words by rows: the place in the word of the leaf that the row reaches, or else 64."""
+        reached = np.empty((len(self.values), bins.shape[1]), np.uint8)
+        step = _WORDS_PER_STEP // max(len(self.values), 1) + 1
+        for start in range(0, bins.shape[1], step):
+            some = reached[:, start : start + step].T
+            alive = np.full(some.shape, ~np.uint64(0))
+            for feature, masks in self._masks.items():
+                alive &= masks.take(bins[feature, start : start + step], axis=0)
+            some[:] = np.bitwise_count(~alive & (alive - 1))
+        return reached
+
+    def total(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's sum over the leaves that it reaches."""
+        return sum(map(np.take, self.values, self.reached(bins)))
 
 
 def _word_masks(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -18,18 +18,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     All cells go through one aggregation, each in the slot of its type, so none becomes text.
     """
     types = list(dict.fromkeys(field.dataType for field in table.schema))
-    cells = [
-        {
-            "column_no": F.lit(place),
-            "missing": F.col(field.name).isNull(),
-            **{
-                f"slot_{slot}": (table[field.name] if kind == field.dataType else F.lit(None)).cast(kind)
-                for slot, kind in enumerate(types)
-            },
-        }
-        for place, field in enumerate(table.schema, start=1)
-    ]
-    stacked = table.select(as_rows(cells))
+    cells = []
+    for place, field in enumerate(table.schema, start=1):
+        slots = [f"`{field.name}`" if kind == field.dataType else "NULL" for kind in types]
+        cells.append(f"{place}, `{field.name}` IS NULL, {', '.join(slots)}")
+    stacked = table.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").withColumnsRenamed(
+        {"col0": "column_no", "col1": "missing"}
+    )
     counts = (
         stacked.groupBy(*stacked.columns)
         .count()
@@ -76,7 +71,10 @@ def histograms(rows: DataFrame, measures: Mapping[str, tuple[Column, int]]) -> D
 
 
 def density_grids(
-    rows: DataFrame, views: Mapping[str, tuple[Column, Column]], bins: int = 100
+    rows: DataFrame,
+    views: Mapping[str, tuple[Column, Column]],
+    bins: int = 100,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """For each ``name: (x, y)``, the rows in every occupied cell of a square grid."""
     axes = [axis for pair in views.values() for axis in pair]
@@ -85,7 +83,8 @@ def density_grids(
         {"view_name": F.lit(name), "x_bin": x, "y_bin": y}
         for name, x, y in zip(views, binned[::2], binned[1::2])
     ]
-    return rows.select(as_rows(cells)).groupBy(*cells[0]).agg(F.count("*").alias("n_rows"))
+    grouped = rows.select("*", as_rows(cells)).groupBy(*cells[0])
+    return grouped.agg(F.count("*").alias("n_rows"), *also)
 
 
 def describe(rows: DataFrame, value: Column, prefix: str) -> DataFrame:
@@ -101,7 +100,7 @@ def describe(rows: DataFrame, value: Column, prefix: str) -> DataFrame:
 
 
 def sketch_quartiles(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Per value: exact count and extremes, and quartiles within 0.01% in rank, from one pass."""
+    """Per value: exact count and extremes, and quartiles within 0.05% in rank, from one pass."""
     summaries = []
     for name, value in values.items():
         marks = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)

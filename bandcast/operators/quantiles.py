@@ -1,31 +1,31 @@
 """Exact interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Clamping the values to
-an interval around a quantile leaves that quantile as it is, and leaves few distinct values. So
-large groups are first bracketed with mergeable sketches, each pass narrowing the bracket about
-200-fold, until ``percentile`` has little left to gather. A trillion rows take three such passes.
+a bracket around a quantile leaves that quantile as it is, and leaves few distinct values. So large
+groups are bracketed first, by counting their values rounded to a few significant bits and keeping
+the bucket that holds the quantile. One such pass usually suffices, and five always do.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandcast.operators.joins import lookup_join
 from bandcast.sources.workspace import materialize
 
 MAX_GATHERED_VALUES = 500_000
+# For the one-pass estimates that other operators offer: they err by at most 0.05% in rank.
+SKETCH_ACCURACY = 2_000
 
-# A sketch is read at this many even steps, and errs by at most a tenth of a step.
-_STEPS = 1_000
-SKETCH_ACCURACY = 10 * _STEPS
-_STEPS_PER_BRACKET = 5
+# The significant bits that each pass tells apart. A double has 53.
+_BITS_PER_PASS = (9, 19, 29, 39, 49)
 
 
 class Quantile(NamedTuple):
-    """The ``level`` quantile of the non-null values of an expression."""
+    """The ``level`` quantile of the non-null values of an expression, which must be finite."""
 
     value: Column
     level: float = 0.5
@@ -44,21 +44,18 @@ def exact_quantiles(
     """
     if by:
         rows = rows.dropna(subset=list(by))
-    brackets = {name: f"_bracket_{name}" for name in wanted}
-    unbounded = F.array(F.lit(-math.inf), F.lit(math.inf))
-    bracketed = rows.withColumns(dict.fromkeys(brackets.values(), unbounded))
+    values, levels = zip(*wanted.values())
+    bracketed, clamped = rows, values
 
     undecided = _largest_group(rows, by)
-    while undecided > MAX_GATHERED_VALUES:
-        narrower = bracketed.groupBy(*by).agg(
-            *(_narrow(wanted[name], F.col(held)).alias(held) for name, held in brackets.items())
-        )
-        bracketed = _attach(rows, narrower, by)
-        undecided = undecided * _STEPS_PER_BRACKET // _STEPS
+    for bits in _BITS_PER_PASS:
+        if undecided <= MAX_GATHERED_VALUES:
+            break
+        bracketed, undecided = _attach(rows, _brackets(bracketed, clamped, levels, by, bits), by)
+        clamped = [_clamp(value, F.col("_brackets")[i]) for i, value in enumerate(values)]
 
-    return bracketed.groupBy(*by).agg(
-        *also, *(_gather(wanted[name], F.col(held)).alias(name) for name, held in brackets.items())
-    )
+    found = map(F.percentile, clamped, levels)
+    return bracketed.groupBy(*by).agg(*also, *(q.alias(name) for name, q in zip(wanted, found)))
 
 
 def exact_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, float | None]:
@@ -74,31 +71,61 @@ def _largest_group(rows: DataFrame, by: Sequence[str]) -> int:
     return rows.groupBy(*by).count().agg(F.max("count")).first()[0]
 
 
-def _narrow(quantile: Quantile, bracket: Column) -> Column:
-    """A tighter bracket that still holds the two values that the quantile lies between."""
-    value, low, high = quantile.value.cast("double"), bracket[0], bracket[1]
-    # Ties with either end cost nothing after clamping, so only the open interval counts.
-    inside = F.when((value > low) & (value < high), value)
-    levels = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
-    marks = F.percentile_approx(inside, F.expr(f"array({levels})"), SKETCH_ACCURACY)
-
-    rank = (F.count(value) - 1) * quantile.level + 1 - F.count_if(value <= low)
-    steps_per_rank = _STEPS / F.greatest(F.count(inside), F.lit(1))
-    first = F.least(F.floor((rank - 2) * steps_per_rank) - 1, F.lit(_STEPS))
-    last = F.greatest(F.ceil((rank + 2) * steps_per_rank) + 1, F.lit(0))
-    return F.array(
-        F.coalesce(F.get(marks, first.try_cast("int")), F.min(low)),
-        F.coalesce(F.get(marks, last.try_cast("int")), F.max(high)),
+def _brackets(
+    rows: DataFrame, values: Sequence[Column], levels: Sequence[float], by: Sequence[str], bits: int
+) -> DataFrame:
+    """Per group: a bracket for each value that it has, and the most rows left inside any."""
+    buckets = (
+        rows.select(*by, F.posexplode(F.array(*values).cast("array<double>")))
+        .where(F.col("col").isNotNull())
+        .groupBy(*by, "pos", _rounded(F.col("col"), bits))
+        .agg(F.count("*").alias("n"), F.min("col").alias("least"), F.max("col").alias("most"))
+    )
+    n, least, most = F.col("n"), F.col("least"), F.col("most")
+    # The window holds buckets, of which there are at most a million, and usually some hundred.
+    measure = Window.partitionBy(*by, "pos")
+    rank = (F.sum(n).over(measure) - 1) * F.lit(list(levels))[F.col("pos")]
+    place = F.col("place")
+    inside = place.between(0, n - 1)
+    return (
+        buckets.withColumn("place", rank - (F.sum(n).over(measure.orderBy(least)) - n))
+        .where((place > -1) & (place < n))
+        .groupBy(*by, "pos")
+        # A quantile that falls between two buckets lies between their facing ends.
+        .agg(
+            F.min(F.when(place > n - 1, most).otherwise(least)).alias("low"),
+            F.max(F.when(place < 0, least).otherwise(most)).alias("high"),
+            F.max(F.when(inside & (least < most), n).otherwise(0)).alias("undecided"),
+        )
+        .groupBy(*by)
+        .agg(
+            F.array(*(_bracket_of(place) for place in range(len(values)))).alias("_brackets"),
+            F.max("undecided").alias("undecided"),
+        )
     )
 
 
-def _gather(quantile: Quantile, bracket: Column) -> Column:
-    value = quantile.value.cast("double")
-    clamped = F.when(value.isNotNull(), F.greatest(bracket[0], F.least(value, bracket[1])))
-    return F.percentile(clamped, quantile.level)
+def _bracket_of(place: int) -> Column:
+    return F.expr(f"max(array(low, high)) FILTER (WHERE pos = {place})")
 
 
-def _attach(rows: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _attach(rows: DataFrame, brackets: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their group's ``_brackets``, and the most rows left inside any bracket."""
     if by:
-        return lookup_join(rows, materialize(brackets), by)
-    return rows.withColumns({name: F.lit(ends) for name, ends in brackets.first().asDict().items()})
+        brackets = materialize(brackets)
+        n_groups, undecided = brackets.agg(F.count("*"), F.max("undecided")).first()
+        return lookup_join(rows, brackets.drop("undecided"), by, n_groups), undecided or 0
+    pairs, undecided = brackets.first()
+    constant = F.lit([pair or [-math.inf, math.inf] for pair in pairs])
+    return rows.withColumn("_brackets", constant), undecided or 0
+
+
+def _clamp(value: Column, bracket: Column) -> Column:
+    return F.when(value.isNotNull(), F.greatest(bracket[0], F.least(value, bracket[1])))
+
+
+def _rounded(value: Column, bits: int) -> Column:
+    """A key that keeps only the leading bits of a value (Veltkamp's splitting), in order."""
+    small = value * 2.0**-53
+    widened = small * (2.0 ** (53 - bits) + 1)
+    return widened - (widened - small)

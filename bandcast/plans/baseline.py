@@ -46,7 +46,8 @@ def snapshot_refresh(
 
 def cold_start_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scoring row its product's last band, or the history's medians if it has none."""
-    priced = LastPrices().fit(read_history(spark, data_dir)).transform(read_scoring(spark, data_dir))
+    last_prices = LastPrices().fit(read_history(spark, data_dir))
+    priced = last_prices.transform(read_scoring(spark, data_dir))
     return priced.select(LINE, PRODUCT, *LAST_PRICES, COLD_START)
 
 

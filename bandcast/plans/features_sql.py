@@ -5,7 +5,8 @@ from bandcast.plans.shared_sql import SERIES, TABLES, cycles, each, stacked_ids,
 from bandcast.schema import COVARIATES, LEVELS, PRICES
 
 _LAGS = each(f"lag({{0}}) OVER ({SERIES}) AS {{0}}_lag1", PRICES)
-_MEANS = each(f"avg({{0}}) OVER ({SERIES} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) {{0}}_7d", PRICES)
+_BEFORE = f"{SERIES} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING"
+_MEANS = each(f"avg({{0}}) OVER ({_BEFORE}) AS {{0}}_7d", PRICES)
 _CONTEXT = f"{', '.join(COVARIATES)}, {cycles(dow='isodow(dt) - 1', month='month(dt)')}"
 _MEDIANS = """
     count(*) AS n_rows, median(price_p05) AS median_p05, median(price_p95) AS median_p95,

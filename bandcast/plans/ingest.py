@@ -9,13 +9,17 @@ from bandcast.sources.tables import table_path
 from bandcast.sources.workspace import output_folder
 
 
-def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_history_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the history files into the typed table ``records``; damaged lines go to ``rejected``."""
     lines = read_lines(spark, table_path(data_dir, "history_csv"))
     return load_records(lines, HISTORY_RECORD, output_folder(spark, output_dir))
 
 
-def load_scoring_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_scoring_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the scoring files likewise, and give each record the row id of its forecast."""
     lines = read_lines(spark, table_path(data_dir, "scoring_csv"))
     return load_records(lines, SCORING_RECORD, output_folder(spark, output_dir), with_row_ids=True)

@@ -27,7 +27,9 @@ def _parsed(table: str, record: StructType) -> str:
     """Every line of the table with its typed fields and its status."""
     fields = [(f"fields[{i}]", f.name, f.dataType.simpleString()) for i, f in enumerate(record, 1)]
     values = ", ".join(f"{_typed(text, kind)} AS {name}" for text, name, kind in fields)
-    fitting = " AND ".join(f"({name} IS NOT NULL OR {text} IN {_MISSING})" for text, name, _ in fields)
+    fitting = " AND ".join(
+        f"({name} IS NOT NULL OR {text} IN {_MISSING})" for text, name, _ in fields
+    )
     return f"""(
         SELECT *,
                CASE WHEN line_text = '' THEN 'empty'

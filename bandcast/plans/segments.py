@@ -5,14 +5,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandcast.functions.bands import Band
 from bandcast.functions.numeric import number
 from bandcast.ml import segments
 from bandcast.ml.features import training_forest
 from bandcast.ml.isolation import SCORE, flag_anomalies
 from bandcast.ml.silhouette import estimated_silhouettes, exact_silhouettes
 from bandcast.operators.cleaning import keep_ordered_bands, valid_rows
+from bandcast.operators.profiling import density_grids
 from bandcast.operators.sampling import slice_rows
-from bandcast.schema import DAY, LINE, MANAGEMENT_GROUP, PRICES, PRODUCT
+from bandcast.operators.summaries import band_means
+from bandcast.schema import (
+    DAY,
+    HIGH,
+    HUMIDITY,
+    LINE,
+    LOW,
+    MANAGEMENT_GROUP,
+    PRICES,
+    PRODUCT,
+    STORES,
+    TEMPERATURE,
+    WEATHER,
+)
 from bandcast.sources.tables import read_history
 from bandcast.sources.workspace import output_folder, store
 
@@ -40,6 +55,20 @@ def price_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None =
     return flagged.select(LINE, PRODUCT, *PRICES, SCORE, "is_anomaly")
 
 
+def anomaly_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the anomalies lie: rows and flagged rows per cell of two scatter grids."""
+    rows = valid_rows(read_history(spark, data_dir)).select(LINE, *PRICES, STORES, *WEATHER)
+    views = {
+        "temperature_price": (F.col(TEMPERATURE), F.col(LOW)),
+        "bottom_top": (F.col(LOW), F.col(HIGH)),
+    }
+    flagged = [
+        F.count_if(F.col("anomaly") == -1).alias("n_context_anomalies"),
+        F.count_if(F.col("is_anomaly") == 1).alias("n_price_anomalies"),
+    ]
+    return density_grids(segments.with_anomaly_flags(rows), views, also=flagged)
+
+
 def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the products into five clusters by price level and volatility, with the silhouette."""
     points = segments.cluster_products(keep_ordered_bands(read_history(spark, data_dir)))
@@ -57,6 +86,25 @@ def row_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(LINE, PRODUCT, segments.row_cluster(rows).alias("product_cluster"))
 
 
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the clusters of both clusterings by their size, mean band and mean conditions."""
+    rows = valid_rows(read_history(spark, data_dir))
+    conditions = (STORES, TEMPERATURE, HUMIDITY)
+    keys = ("clustering", "cluster_no")
+    return (
+        segments.Clusterings.fit(rows)
+        .label(rows)
+        .unpivot([PRODUCT, *PRICES, *conditions], ["cluster_id", "product_cluster"], *keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct(PRODUCT).alias("n_products"),
+            *band_means(Band.of()),
+            *(F.avg(name).alias(f"mean_{name}") for name in conditions),
+        )
+    )
+
+
 def group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each management group stands apart in price behaviour.
 

@@ -100,4 +100,4 @@ def week_partition(day: str) -> Column:
 
 def replace_by_key(keys: Sequence[str]) -> Merge:
     """The merge in which a changed row takes the place of the stored row with its key."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+    return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)

@@ -132,7 +132,8 @@ def stream_band_scoring(
         bands = model.transform(batch).withColumns(Band.of(RAW_PRICES).repaired().named())
         return bands.select(LINE, PRODUCT, DAY, *PRICES)
 
-    table = VersionedTable(spark, f"{folder}/bands", score(small_table(spark, [], rows.schema)).schema)
+    layout = score(small_table(spark, [], rows.schema)).schema
+    table = VersionedTable(spark, f"{folder}/bands", layout)
     for_each_batch(rows, lambda batch, number: table.append(score(batch), number), folder, "bands")
     return table.read()
 
@@ -140,7 +141,8 @@ def stream_band_scoring(
 def _keep_current(aggregate: DataFrame, keys: list[str], folder: str, name: str) -> DataFrame:
     """Upsert the groups that each batch changes into a stored copy of a streaming aggregate."""
     table = VersionedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema)
-    for_each_batch(aggregate, lambda rows, n: table.merge(rows, replace_by_key(keys), n), folder, name)
+    upsert = replace_by_key(keys)
+    for_each_batch(aggregate, lambda rows, number: table.merge(rows, upsert, number), folder, name)
     return table.read()
 
 
