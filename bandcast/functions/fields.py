@@ -4,6 +4,8 @@ Spark's CSV reader knows one spelling of null and takes ``1d`` or ``Infinity`` f
 Deliveries use several spellings, and a doubtful value must reject its line instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
@@ -15,12 +17,12 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
 # All quantifiers are possessive, so long junk costs linear time and no stack.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
-_INTEGER = r"\A[+-]?[0-9]++\z"
 _SHAPES = {
-    IntegerType(): _INTEGER,
-    LongType(): _INTEGER,
-    DoubleType(): r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
-    DateType(): r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    IntegerType(): r"[+-]?[0-9]++",
+    LongType(): r"[+-]?[0-9]++",
+    DoubleType(): r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+    DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    StringType(): r"[^\n]++",
 }
 
 
@@ -37,9 +39,18 @@ def field_text(field: Column) -> Column:
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
-def parse_as(text: Column, kind: DataType) -> Column:
-    """The text as a value of the type, or null if it doesn't fit."""
-    if kind == StringType():
-        return text
-    value = F.when(text.rlike(_SHAPES[kind]), text).try_cast(kind.simpleString())
+def is_written_as(texts: Column, kinds: Sequence[DataType]) -> Column:
+    """Whether there is one text per type, and each is missing or spelled like that type."""
+    pattern = r"\n".join(f"(?:{_SHAPES[kind]})?" for kind in kinds)
+    return F.array_join(texts, "\n", "").rlike(rf"\A{pattern}\z")
+
+
+def value_of(text: Column, kind: DataType) -> Column:
+    """The value of a well-spelled text; null if it is out of range or no real date."""
+    value = text.try_cast(kind.simpleString())
     return finite(value) if kind == DoubleType() else value
+
+
+def fits(text: Column, kind: DataType) -> Column:
+    """Whether a single text is a value of the type."""
+    return text.rlike(rf"\A{_SHAPES[kind]}\z") & value_of(text, kind).isNotNull()

@@ -32,8 +32,14 @@ class Block(NamedTuple):
     leaves: np.ndarray
 
 
-Counts = Iterable[tuple[int, np.ndarray]]
-Tally = dict[int, np.ndarray]
+Tally = dict[tuple[str, int], np.ndarray]
+
+
+def add_counts(tally: Tally, more: Tally) -> Tally:
+    """Add integer arrays into a tally, key by key."""
+    for key, counts in more.items():
+        tally[key] = np.add(tally[key], counts, dtype=np.int64) if key in tally else counts
+    return tally
 
 
 class BlockTable:
@@ -55,11 +61,11 @@ class BlockTable:
         changed = self._blocks.map(Block._make).mapPartitions(change).map(tuple)
         self._blocks = changed.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def count(self, counter: Callable[[Iterator[Block]], Counts]) -> Tally:
-        """One Spark job: the totals, by key, of the integer arrays counted in all partitions."""
-        tallies = self._blocks.map(Block._make).mapPartitions(lambda part: [_total(counter(part))])
+    def count(self, counter: Callable[[Iterator[Block]], Tally]) -> Tally:
+        """One Spark job: the sum of the tallies of all partitions."""
+        tallies = self._blocks.map(Block._make).mapPartitions(lambda b: [_narrowed(counter(b))])
         depth = max(math.ceil(math.log(tallies.getNumPartitions(), MAX_FAN_IN)), 1)
-        tally = tallies.treeReduce(lambda a, b: _total([*a.items(), *b.items()]), depth)
+        tally = tallies.treeReduce(add_counts, depth)
         while self._superseded:
             self._superseded.pop().unpersist()
         return tally
@@ -80,13 +86,9 @@ class BlockTable:
             self._checkpoints.pop().remove()
 
 
-def _total(counts: Counts) -> Tally:
-    """Add the arrays up by key. Each total travels in the narrowest integer type that holds it."""
-    totals = {}
-    for key, array in counts:
-        totals[key] = np.add(totals[key], array, dtype=np.int64) if key in totals else array
-    return {key: _narrowed(a) if a.dtype == np.int64 else a for key, a in totals.items()}
-
-
-def _narrowed(array: np.ndarray) -> np.ndarray:
-    return array.astype(np.min_scalar_type(min(array.min(), ~array.max())))
+def _narrowed(tally: Tally) -> Tally:
+    """Each array in the narrowest integer type that holds it."""
+    return {
+        key: counts.astype(np.min_scalar_type(min(counts.min(initial=0), ~counts.max(initial=0))))
+        for key, counts in tally.items()
+    }

@@ -33,16 +33,19 @@ class TreeEnsemble:
 
     @classmethod
     def from_table(cls, nodes: DataFrame, features: Sequence[str] | None = None) -> "TreeEnsemble":
-        """Load a node table. Trees come in order of their number, then of their output.
+        """Load a stored node table, after checking that it is small enough to ship."""
+        if (n_nodes := nodes.count()) > MAX_MODEL_NODES:
+            raise ValueError(f"A model may have {MAX_MODEL_NODES} nodes, not {n_nodes}.")
+        return cls.from_arrow(nodes.toArrow(), features)
+
+    @classmethod
+    def from_arrow(cls, nodes: pa.Table, features: Sequence[str] | None = None) -> "TreeEnsemble":
+        """Link the nodes up. Trees come in order of their number, then of their output.
 
         A branch that leads to no node, and a leaf without a value, contribute nothing. A node
         without a threshold sends every present input right.
         """
-        if (n_nodes := nodes.count()) > MAX_MODEL_NODES:
-            raise ValueError(f"A model may have {MAX_MODEL_NODES} nodes, not {n_nodes}.")
-        table = nodes.toArrow().sort_by(
-            [(name, "ascending") for name in ("tree_no", "bound_name", "node_id")]
-        )
+        table = nodes.sort_by([(key, "ascending") for key in ("tree_no", "bound_name", "node_id")])
         if features is None:
             features = sorted(pc.drop_null(table["feature"]).unique().to_pylist())
 

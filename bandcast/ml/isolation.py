@@ -55,8 +55,9 @@ class IsolationForest(Estimator):
             points = drawn.sort_by("ticket")["inputs"][:size]
             return _grow_tree(as_matrix(points, len(names)), names, seed, key[0].as_py())
 
-        nodes = self._deal(dataset, n_rows).groupBy("tree_no").applyInArrow(grow, TREE_NODES)
-        forest = TreeEnsemble.from_table(materialize(nodes), names)
+        tasks = min(self.n_trees, dataset.sparkSession.sparkContext.defaultParallelism)
+        samples = self._deal(dataset, n_rows).repartition(tasks, "tree_no").groupBy("tree_no")
+        forest = TreeEnsemble.from_arrow(samples.applyInArrow(grow, TREE_NODES).toArrow(), names)
         return IsolationModel(self.inputs, forest, self.n_trees * expected_path_length(size))
 
     def _deal(self, rows: DataFrame, n_rows: int) -> DataFrame:

@@ -47,6 +47,8 @@ def estimated_silhouettes(
     points: DataFrame, names: Sequence[str], key: str, group: str, weight: str, seed: int = 42
 ) -> DataFrame:
     """Like ``exact_silhouettes``, from samples of the groups that are too large to use whole."""
+    if points.count() <= PROBES_PER_GROUP:
+        return exact_silhouettes(points, names, key, group, weight)
     points = _canonical(points, names, key, group, weight)
     # Far points dominate mean distances, so they are likelier to become anchors.
     reach = 1 + F.sqrt(sum(F.col("point")[i] ** 2 for i in range(len(names))))

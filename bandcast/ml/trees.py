@@ -125,6 +125,12 @@ class Bins:
     def __len__(self) -> int:
         return len(self.feature)
 
+    @property
+    def upper_edges(self) -> np.ndarray:
+        """Per bin, the threshold that sends it and all lower bins of its input to the left."""
+        beyond_all = [np.finfo(float).max] * 2
+        return np.concatenate([np.append(points, beyond_all) for points in self.cuts])
+
     def locate(self, inputs: np.ndarray) -> np.ndarray:
         """Turn a rows-by-inputs matrix, in which NaN is missing, into bins: inputs by rows."""
         found = np.empty(inputs.T.shape, np.int64)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandcast.functions.numeric import indicator
@@ -13,6 +13,8 @@ from bandcast.sources.workspace import materialize
 
 # A missing id is a category of its own, under this text.
 MISSING_ID = "nan"
+# Up to this many ids, one task ranks each level.
+MAX_WINDOWED_IDS = 100_000
 
 
 def code_column(level: str) -> str:
@@ -31,7 +33,11 @@ def stack_levels(rows: DataFrame, keep: Sequence[str], levels: Sequence[str] = L
 def fit_vocabulary(rows: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     """Number each level's ids from 0 in text order, in which '10' comes before '2'."""
     ids = materialize(_ids(stack_levels(rows, [], levels), F.count("*").alias("n_rows")))
-    ranked = number_rows(ids, ["id_text"], "category_code", within=["level_name"])
+    if ids.count() <= MAX_WINDOWED_IDS:
+        in_level = Window.partitionBy("level_name").orderBy("id_text")
+        ranked = ids.withColumn("category_code", F.row_number().over(in_level) - 1)
+    else:
+        ranked = number_rows(ids, ["id_text"], "category_code", within=["level_name"])
     return ranked.select("level_name", "id_text", F.col("category_code").cast("int"), "n_rows")
 
 
@@ -39,14 +45,18 @@ def encode_categories(
     rows: DataFrame, vocabulary: DataFrame, levels: Sequence[str] = LEVELS
 ) -> DataFrame:
     """Add each level's code from a stored vocabulary, and ``n_unseen``. Unseen ids get code 0."""
-    n_entries = vocabulary.count()
-    for level in levels:
-        codes = vocabulary.where(F.col("level_name") == level).select(
-            F.col("id_text").alias("_id_text"), F.col("category_code").alias(code_column(level))
-        )
-        keyed = rows.withColumn("_id_text", id_text(F.col(level)))
-        rows = lookup_join(keyed, codes, ["_id_text"], n_entries)
     names = [code_column(level) for level in levels]
+    level_name, text, code = map(F.col, ("level_name", "id_text", "category_code"))
+    of_missing = [F.max(F.when((level_name == n) & (text == MISSING_ID), code)) for n in levels]
+    n_entries, *missing_codes = vocabulary.agg(F.count("*"), *of_missing).first()
+    # Joining on the ids themselves spares every row four conversions to text.
+    for level, name, missing_code in zip(levels, names, missing_codes):
+        codes = vocabulary.where((level_name == level) & (text != MISSING_ID)).select(
+            text.try_cast(rows.schema[level].dataType).alias(level), code.alias(name)
+        )
+        rows = lookup_join(rows, codes, [level], n_entries).withColumn(
+            name, F.when(F.isnull(level), missing_code).otherwise(F.col(name))
+        )
     unseen = sum(indicator(F.col(name).isNull()) for name in names)
     filled = {name: F.coalesce(name, F.lit(0)) for name in names}
     return rows.withColumns({"n_unseen": unseen, **filled}).drop("_id_text")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandcast.operators.ranges import SAMPLES_PER_RANGE, sample_fraction
+from bandcast.operators.ranges import HOT_PIECES_PER_CORE, SAMPLES_PER_RANGE, sample_fraction
 from bandcast.schema import LINE
 from bandcast.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFra
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
     hot_keys = materialize(
         rows.select("_key")
-        .sample(sample_fraction(rows), seed=0)
+        .sample(sample_fraction(rows, HOT_PIECES_PER_CORE), seed=0)
         .groupBy("_key")
         .agg(F.floor(F.count("*") / SAMPLES_PER_RANGE).alias("_salts"))
         .where(F.col("_salts") > 1)

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandcast.functions.numeric import equal_width_bin, number
-from bandcast.operators.quantiles import SKETCH_ACCURACY, Quantile, exact_quantiles
+from bandcast.operators.quantiles import Quantile, exact_quantiles
 from bandcast.session import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# A KLL sketch of this size errs by less than 0.02% in rank, 99 times out of 100.
+_SKETCH_SIZE = 16_384
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: the table's shape, and exact counts of missing and distinct values.
@@ -100,10 +103,11 @@ def describe(rows: DataFrame, value: Column, prefix: str) -> DataFrame:
 
 
 def sketch_quartiles(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Per value: exact count and extremes, and quartiles within 0.05% in rank, from one pass."""
+    """Per value: exact count and extremes, and estimated quartiles, from one pass."""
     summaries = []
     for name, value in values.items():
-        marks = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
+        sketch, levels = F.kll_sketch_agg_double(value, _SKETCH_SIZE), list(QUARTILES.values())
+        marks = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(levels)))
         summaries.append(
             {
                 "column_name": F.lit(name),

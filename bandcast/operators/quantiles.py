@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from bandcast.operators.joins import lookup_join
 from bandcast.sources.workspace import materialize
 
-MAX_GATHERED_VALUES = 500_000
-# For the one-pass estimates that other operators offer: they err by at most 0.05% in rank.
-SKETCH_ACCURACY = 2_000
+MAX_GATHERED_VALUES = 300_000
 
 # The significant bits that each pass tells apart. A double has 53.
 _BITS_PER_PASS = (9, 19, 29, 39, 49)

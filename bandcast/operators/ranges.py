@@ -23,22 +23,26 @@ MIN_RANGE_ROWS = 2_048
 TARGET_RANGE_ROWS = 4_000_000
 # Bounds what is collected: about a million sample keys, and one offset per range.
 MAX_RANGES = 32_768
+# Pieces of a hot key share hashed partitions with other keys, so they are cut finer than ranges
+# that each get a partition of their own.
+RANGES_PER_CORE = 2
+HOT_PIECES_PER_CORE = 8
 
 SortOrder = Sequence[Column | str]
 
 
-def sample_fraction(rows: DataFrame) -> float:
+def sample_fraction(rows: DataFrame, per_core: int) -> float:
     """The share of rows to sample so that every range gets ``SAMPLES_PER_RANGE`` of them."""
     n_rows = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(2 * cores, n_rows / TARGET_RANGE_ROWS)
+    wanted = max(per_core * cores, n_rows / TARGET_RANGE_ROWS)
     n_ranges = math.ceil(min(wanted, n_rows / MIN_RANGE_ROWS, MAX_RANGES))
     return min(n_ranges * SAMPLES_PER_RANGE / n_rows, 1.0)
 
 
-def sample_keys(rows: DataFrame, order: SortOrder) -> list[Row]:
+def sample_keys(rows: DataFrame, order: SortOrder, per_core: int) -> list[Row]:
     """A sorted, bounded sample of the sort keys, which must be unique and never null."""
-    drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows))
+    drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows, per_core))
     return sorted(row[0] for row in drawn.select(_key(order)).collect())
 
 
@@ -68,7 +72,7 @@ def number_rows(
     groups. The partitions of the result follow each other in sort order.
     """
     full_order = [*within, *order]
-    cuts = sample_keys(rows, full_order)[::SAMPLES_PER_RANGE]
+    cuts = sample_keys(rows, full_order, RANGES_PER_CORE)[::SAMPLES_PER_RANGE]
     ranged = assign_ranges(rows, full_order, cuts)
     numbered = ranged.repartitionById(len(cuts) + 1, RANGE)
     for name, group in [(overall_position, []), (position, list(within))]:

@@ -15,6 +15,7 @@ from bandcast.functions.bands import Band
 from bandcast.functions.calendar import day_order
 from bandcast.functions.numeric import indicator
 from bandcast.operators.ranges import (
+    HOT_PIECES_PER_CORE,
     RANGE,
     SAMPLES_PER_RANGE,
     assign_ranges,
@@ -64,8 +65,8 @@ def over_series(
 def _cuts_in_hot_products(rows: DataFrame, order: list[Column], reach: int) -> list[Row]:
     """Cut points that leave more than ``reach`` rows in every piece of a cut product."""
     stride = max(SAMPLES_PER_RANGE, reach + 1)
-    cuts = []
-    for _, keys in groupby(sample_keys(rows, [PRODUCT, *order]), key=itemgetter(0)):
+    sample, cuts = sample_keys(rows, [PRODUCT, *order], HOT_PIECES_PER_CORE), []
+    for _, keys in groupby(sample, key=itemgetter(0)):
         cuts += list(keys)[stride:-stride:stride]
     return cuts
 

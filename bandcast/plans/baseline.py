@@ -1,28 +1,21 @@
 """Jobs on last known prices: the frozen snapshot, and the baseline forecast that carries it on."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandcast.functions.bands import Band
-from bandcast.functions.numeric import number
 from bandcast.ml.forecaster import BandForecaster, CarriedBands
 from bandcast.operators.cleaning import split_at
-from bandcast.operators.joins import lookup_join
 from bandcast.operators.last_prices import COLD_START, LastPrices, last_observation
-from bandcast.operators.quantiles import exact_medians
+from bandcast.operators.rolling import Origins, backtest_origins
 from bandcast.operators.series import usable_rows
 from bandcast.operators.snapshots import StoredSnapshot
-from bandcast.schema import CUTOFF, DAY, LAST_PRICES, LINE, PRICES, PRODUCT
-from bandcast.session import concurrently, small_table
+from bandcast.schema import CUTOFF, LAST_PRICES, LINE, PRODUCT
 from bandcast.sources.submission import read_submission, write_submission_parts
 from bandcast.sources.tables import read_history, read_scoring
-from bandcast.sources.workspace import materialize, output_folder, store
-
-# The rolling backtest tries this many cutoffs on either side of the usual one, this far apart.
-ORIGINS_PER_SIDE = 4
-HORIZON_DAYS = 14
+from bandcast.sources.workspace import output_folder, store
 
 
 def last_price_snapshot(
@@ -56,7 +49,8 @@ def last_price_backtest(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
     earlier, later = split_at(read_history(spark, data_dir), cutoff)
     cohort = F.when(F.col(COLD_START), "cold").otherwise("known").alias("cohort")
     predicted = LastPrices().fit(earlier).transform(later)
-    return predicted.groupBy(cohort).agg(F.count("*").alias("n_rows"), *_overlap())
+    overlap = Band.of().iou_summary(Band.of(LAST_PRICES))
+    return predicted.groupBy(cohort).agg(F.count("*").alias("n_rows"), *overlap)
 
 
 def last_price_forecast(
@@ -69,55 +63,5 @@ def last_price_forecast(
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Score last bands over the fortnight after each of nine cutoffs, to see how stable that is.
-
-    The cutoffs share their passes over the history: each test row belongs to exactly one.
-    """
-    steps = range(-ORIGINS_PER_SIDE, ORIGINS_PER_SIDE + 1)
-    cutoffs = [cutoff + timedelta(days=HORIZON_DAYS * step) for step in steps]
-    origin = F.floor(F.datediff(DAY, F.lit(cutoffs[0])) / HORIZON_DAYS).cast("int")
-    history = read_history(spark, data_dir).select(LINE, PRODUCT, DAY, *PRICES)
-
-    usable = materialize(usable_rows(split_at(history, cutoffs[-1])[0]))
-    earlier_prices = {
-        f"{last}_{place}": F.when(F.col(DAY) < day, F.col(price))
-        for price, last in zip(PRICES, LAST_PRICES)
-        for place, day in enumerate(cutoffs)
-    }
-    snapshots, medians = concurrently(
-        spark,
-        lambda: materialize(_snapshots_by_origin(usable, origin, len(cutoffs))),
-        lambda: exact_medians(usable, earlier_prices),
-    )
-
-    last_day = cutoffs[-1] + timedelta(days=HORIZON_DAYS - 1)
-    tested = history.where(F.col(DAY).between(cutoffs[0], last_day)).withColumn("origin", origin)
-    predicted = lookup_join(tested, snapshots, [PRODUCT, "origin"])
-    for last in LAST_PRICES:
-        stand_ins = F.array(*(number(medians[f"{last}_{i}"]) for i in range(len(cutoffs))))
-        predicted = predicted.withColumn(last, F.coalesce(last, F.get(stand_ins, "origin")))
-    scores = predicted.groupBy("origin").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.isnull("known")).alias("n_cold"), *_overlap()
-    )
-    return (
-        small_table(spark, enumerate(cutoffs), "origin int, cutoff_dt date")
-        .join(F.broadcast(scores), "origin", "left")
-        .fillna(0, ["n_rows", "n_cold", "n_scored"])
-        .drop("origin")
-    )
-
-
-def _snapshots_by_origin(usable: DataFrame, origin: Column, n_origins: int) -> DataFrame:
-    """Each product's last band before every cutoff. Only the last row of a fortnight fans out."""
-    first_use = usable.withColumn("first_use", F.greatest(origin + 1, F.lit(0)))
-    candidates = (
-        last_observation(first_use, [PRODUCT, "first_use"])
-        .withColumnsRenamed(dict(zip(LAST_PRICES, PRICES)))
-        .withColumn("origin", F.explode(F.sequence("first_use", F.lit(n_origins - 1))))
-    )
-    snapshots = last_observation(candidates, [PRODUCT, "origin"])
-    return snapshots.select(PRODUCT, "origin", *LAST_PRICES, F.lit(True).alias("known"))
-
-
-def _overlap() -> list[Column]:
-    return Band.of().iou_summary(Band.of(LAST_PRICES))
+    """Score last bands over the fortnight after each of nine cutoffs, to see how stable that is."""
+    return backtest_origins(read_history(spark, data_dir), Origins.around(cutoff))

@@ -3,37 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from bandcast.functions.bands import Band, pinball_loss
-from bandcast.functions.numeric import indicator
-from bandcast.operators.calibration import (
-    SHIFT,
-    WIDTH,
-    Calibration,
-    apply_calibration,
-    choose_candidate,
-    score_candidates,
-)
-from bandcast.operators.cleaning import split_at
-from bandcast.operators.coverage import IS_NEW, distinct_products
-from bandcast.operators.joins import lookup_join
-from bandcast.operators.ranges import number_rows
-from bandcast.schema import (
-    CUTOFF,
-    DAY,
-    FINEST_CATEGORY,
-    HIGH,
-    LINE,
-    LOW,
-    MANAGEMENT_GROUP,
-    PREDICTED_PRICES,
-    PRICES,
-    PRODUCT,
-    QUANTILE_LEVELS,
-    RUN,
-)
-from bandcast.session import concurrently
+
+from bandcast.functions.bands import Band
+from bandcast.operators import grading
+from bandcast.operators.calibration import apply_choices, choose_candidate, score_candidates
+from bandcast.schema import CUTOFF, LINE, MANAGEMENT_GROUP, PREDICTED_PRICES, PRICES, RUN
 from bandcast.sources.submission import write_run_submissions
 from bandcast.sources.tables import read_history, read_run_bands
 from bandcast.sources.workspace import materialize, output_folder
@@ -41,27 +15,17 @@ from bandcast.sources.workspace import materialize, output_folder
 
 def run_scores(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Rank the runs by the mean IoU of their raw bands, and count what each one missed."""
-    history = read_history(spark, data_dir)
-    matches = read_run_bands(spark, data_dir).join(history, LINE, "left")
-    totals = matches.groupBy(RUN).agg(
-        F.count("*").alias("n_bands"),
-        F.count_if(F.isnull(PRODUCT)).alias("n_unmatched"),
-        F.count_if(F.col(DAY) >= cutoff).alias("n_delivered"),
-        *Band.of().iou_summary(Band.of(PREDICTED_PRICES)),
-    )
-    runs, n_due = concurrently(
-        spark, lambda: materialize(totals), split_at(history, cutoff)[1].count
-    )
-    best_first = [F.coalesce(-F.round("mean_iou", 12), F.lit(1.0)), RUN]
-    return number_rows(runs, best_first, "place").select(
-        RUN,
-        "n_bands",
-        "n_unmatched",
-        "n_scored",
-        (n_due - F.col("n_delivered")).alias("n_skipped"),
-        "mean_iou",
-        (F.col("place") + 1).cast("int").alias("run_rank"),
-    )
+    return grading.rank_runs(*_bands_and_history(spark, data_dir), cutoff)
+
+
+def iou_by_segment(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Break each run's IoU and band widths down by finest category and by new or known product."""
+    return grading.overlap_by_segment(*_bands_and_history(spark, data_dir), cutoff)
+
+
+def quantile_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each run's pinball losses and hit rates over the days of the horizon."""
+    return grading.losses_by_day(*_bands_and_history(spark, data_dir))
 
 
 def repair_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,74 +37,26 @@ def repair_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each run under all 451 pairs of midpoint shift and width multiplier."""
-    return score_candidates(_scored_matches(spark, data_dir), Band.of(PREDICTED_PRICES), [RUN])
+    return _grid(spark, data_dir, [RUN])
 
 
 def calibration_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each run's mildest calibration among those that score about as well as its best."""
-    return choose_candidate(calibration_grid(spark, data_dir), [RUN]).drop("n_scored")
+    return choose_candidate(_grid(spark, data_dir, [RUN]), [RUN]).drop("n_scored")
 
 
 def calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a calibration per run and management group, to see if one per run is enough."""
     groups = [RUN, MANAGEMENT_GROUP]
-    matches = _scored_matches(spark, data_dir).where(F.col(MANAGEMENT_GROUP).isNotNull())
-    grid = score_candidates(matches, Band.of(PREDICTED_PRICES), groups)
-    return choose_candidate(grid, groups).drop("best_iou")
+    return choose_candidate(_grid(spark, data_dir, groups), groups).drop("best_iou")
 
 
 def calibrated_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each run's chosen calibration to all its bands, and score them one by one."""
-    choices = materialize(calibration_choice(spark, data_dir).select(RUN, SHIFT, WIDTH))
-    bands = lookup_join(read_run_bands(spark, data_dir), choices, [RUN])
-    calibrated = apply_calibration(
-        bands.fillna(Calibration()._asdict()), Band.of(PREDICTED_PRICES), F.col(SHIFT), F.col(WIDTH)
-    )
-    observed = ("observed_low", "observed_high")
-    truth = read_history(spark, data_dir).select(LINE, *PRICES).toDF(LINE, *observed)
-    iou = Band.of(observed).iou(Band.of()).alias("iou")
-    return calibrated.join(truth, LINE, "left").select(RUN, LINE, *PRICES, iou)
-
-
-def iou_by_segment(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Break each run's IoU and band widths down by finest category and by new or known product."""
-    truth, repaired = Band.of(), Band.of(PREDICTED_PRICES).repaired()
-    measures = {
-        "mean_iou": truth.iou(repaired),
-        "mean_true_width": truth.width,
-        "mean_pred_width": repaired.width,
-    }
-    # Summing per product first leaves no large product to skew the join below.
-    by_product = (
-        _scored_matches(spark, data_dir)
-        .where(F.col(FINEST_CATEGORY).isNotNull())
-        .groupBy(RUN, FINEST_CATEGORY, PRODUCT)
-        .agg(F.count("*").alias("n"), *(F.sum(v).alias(name) for name, v in measures.items()))
-    )
-    earlier, _ = split_at(read_history(spark, data_dir), cutoff)
-    known = distinct_products(earlier).withColumn("known", F.lit(True))
-    return (
-        by_product.join(known, PRODUCT, "left")
-        .groupBy(RUN, FINEST_CATEGORY, F.isnull("known").alias(IS_NEW))
-        .agg(F.sum("n").alias("n_scored"), *((F.sum(m) / F.sum("n")).alias(m) for m in measures))
-    )
-
-
-def quantile_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each run's pinball losses and hit rates over the days of the horizon."""
-    truth, raw = Band.of(), Band.of(PREDICTED_PRICES)
-    return (
-        _scored_matches(spark, data_dir)
-        .where(F.col(DAY).isNotNull())
-        .groupBy(RUN, DAY)
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.avg(pinball_loss(truth.low, raw.low, QUANTILE_LEVELS[LOW])).alias("loss_p05"),
-            F.avg(pinball_loss(truth.high, raw.high, QUANTILE_LEVELS[HIGH])).alias("loss_p95"),
-            F.avg(indicator(truth.low < raw.low)).alias("share_below_p05"),
-            F.avg(indicator(truth.high < raw.high)).alias("share_below_p95"),
-        )
-    )
+    bands, history = _bands_and_history(spark, data_dir)
+    choices = calibration_choice(spark, data_dir)
+    calibrated = apply_choices(bands, Band.of(PREDICTED_PRICES), choices, [RUN])
+    return grading.with_overlap(calibrated.select(RUN, LINE, *PRICES), history)
 
 
 def write_submission_files(
@@ -151,7 +67,10 @@ def write_submission_files(
     return write_run_submissions(materialize(bands), output_folder(spark, output_dir))
 
 
-def _scored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's complete bands, joined to the fully priced history rows that they predict."""
-    bands = read_run_bands(spark, data_dir).where(Band.of(PREDICTED_PRICES).complete)
-    return bands.join(read_history(spark, data_dir).where(Band.of().complete), LINE)
+def _bands_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_run_bands(spark, data_dir), read_history(spark, data_dir)
+
+
+def _grid(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    matches = grading.scored_matches(*_bands_and_history(spark, data_dir)).dropna(subset=by)
+    return score_candidates(matches, Band.of(PREDICTED_PRICES), by)

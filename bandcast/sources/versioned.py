@@ -1,12 +1,13 @@
 """A partitioned Parquet table that can be updated safely.
 
-An update writes the partitions that it touches into a new version folder, and then publishes a
-small manifest that says which version holds each partition. Until then readers see the old table,
-and an update that is repeated under the same version number does nothing.
+An update writes the partitions that it touches into a new folder, and then publishes a small
+manifest that says which folder holds each partition. Until then readers see the old table, and an
+update that is repeated under the same version number does nothing.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from bandcast.session import small_table
 from bandcast.sources.files import Files
-from bandcast.sources.workspace import scratch_folder, store
+from bandcast.sources.workspace import staged
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,11 +25,16 @@ _PART = "part"
 class VersionedTable:
     """``partition`` maps a row to a whole number, the same for all rows with one key.
 
-    One writer at a time. Superseded versions are kept, since readers may still be using them.
+    Readers need only the folder; ``schema`` gives a table without rows its columns. There may be
+    one writer at a time. Superseded folders are kept, since readers may still be using them.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | None = None,
+        partition: Column | None = None,
     ):
         self._spark, self._files, self._folder = spark, Files(spark), folder
         self._schema, self._partition = schema, F.lit(0) if partition is None else partition
@@ -39,53 +45,49 @@ class VersionedTable:
         return max(map(int, self._files.names_in(f"{self._folder}/manifests")), default=-1)
 
     def read(self) -> DataFrame:
-        manifest = self._manifest()
-        return self._read(manifest, manifest)
+        return self._read(self._manifest())
 
     def replace(self, rows: DataFrame) -> None:
         """Publish the rows as the whole table."""
-        self._publish(self.version + 1, rows, self._partition, kept={})
+        self._publish(self.version + 1, self._partitioned(rows), kept={})
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add the rows as a partition of their own; for tables that are never merged into."""
         if version > self.version:
-            self._publish(version, rows, F.lit(version), self._manifest())
+            self._publish(version, rows.withColumn(_PART, F.lit(version)), self._manifest())
 
     def merge(self, changes: DataFrame, combine: Merge, version: int | None = None) -> None:
         """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``."""
-        staging = scratch_folder(self._spark)
-        try:
-            # Changes are consumed even on a repeat: a stream commits its state only that way.
-            changes = store(changes, staging.path)
-            latest, manifest = self.version, self._manifest()
-            version = latest + 1 if version is None else version
-            if version <= latest:
-                return
-            numbers = changes.select(self._partition).distinct().collect()
-            touched = {f"{_PART}={number}" for (number,) in numbers}
-            kept = {part: holder for part, holder in manifest.items() if part not in touched}
-            merged = combine(self._read(manifest, touched), changes)
-            self._publish(version, merged, self._partition, kept)
-        finally:
-            staging.remove()
-
-    def _manifest(self) -> dict[str, int]:
+        latest, kept = self.version, self._manifest()
+        version = latest + 1 if version is None else version
+        # Changes are consumed even on a repeat: a stream commits its state only that way.
+        with staged(changes) as new:
+            if version > latest:
+                touched = new.select(self._partition).distinct().collect()
+                parts = [f"{_PART}={number}" for (number,) in touched]
+                stored = self._read({part: kept.pop(part) for part in parts if part in kept})
+                self._publish(version, self._partitioned(combine(stored, new)), kept)
+
+    def _manifest(self) -> dict[str, str]:
         if (version := self.version) < 0:
             return {}
         return json.loads(self._files.read_text(f"{self._folder}/manifests/{version}"))
 
-    def _read(self, manifest: dict[str, int], parts: Collection[str]) -> DataFrame:
-        paths = [f"{self._folder}/v{manifest[part]}/{part}" for part in parts if part in manifest]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _publish(self, version: int, rows: DataFrame, part: Column, kept: dict[str, int]) -> None:
-        path = f"{self._folder}/v{version}"
-        placed = rows.select(*self._schema.names, part.alias(_PART))
-        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path, mode="overwrite")
-        manifest = kept | dict.fromkeys(self._files.names_in(path), version)
+    def _read(self, manifest: dict[str, str]) -> DataFrame:
+        if not manifest:
+            return small_table(self._spark, [], self._schema or StructType())
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*(f"{self._folder}/{at}/{part}" for part, at in manifest.items()))
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small partition in one file and spreads a large one over many."""
+        return rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+
+    def _publish(self, version: int, rows: DataFrame, kept: dict[str, str]) -> None:
+        # Each attempt has its own folder, so what a stopped one left behind is never in the way.
+        holder = f"v{version}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(_PART).parquet(f"{self._folder}/{holder}")
+        manifest = kept | dict.fromkeys(self._files.names_in(f"{self._folder}/{holder}"), holder)
         self._files.publish(f"{self._folder}/manifests/{version}", json.dumps(manifest))
 
 

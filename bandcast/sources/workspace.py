@@ -6,6 +6,8 @@ executor, their size is known, and each step reads only the columns that it need
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return store(table, scratch_folder(table.sparkSession).path)
 
 
+@contextmanager
+def staged(table: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the copy is removed again."""
+    folder = scratch_folder(table.sparkSession)
+    try:
+        yield store(table, folder.path)
+    finally:
+        folder.remove()
+
+
 def store_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """``store`` several tables side by side, each under its name in the folder."""
     spark = next(iter(tables.values())).sparkSession

@@ -11,19 +11,11 @@ from pyspark.sql import functions as F
 from bandcast.functions.bands import Band
 from bandcast.ml.features import LAGS, TRAILING_MEANS
 from bandcast.ml.forecaster import ImportedBandModel
+from bandcast.operators.grading import overlap_by_day
+from bandcast.operators.ranges import spread
 from bandcast.operators.series import TRAILING_ROWS, is_rare
 from bandcast.operators.summaries import band_means
-from bandcast.schema import (
-    DAY,
-    HISTORY_RECORD,
-    LINE,
-    PREDICTED_PRICES,
-    PRICES,
-    PRODUCT,
-    RAW_PRICES,
-    RUN,
-    STORES,
-)
+from bandcast.schema import DAY, HISTORY_RECORD, LINE, PRICES, PRODUCT, RAW_PRICES, RUN, STORES
 from bandcast.session import concurrently, small_table
 from bandcast.sources.csv_lines import accepted_records, parse_lines, rejected_lines
 from bandcast.sources.tables import read_history, read_run_bands, read_table
@@ -33,7 +25,7 @@ from bandcast.sources.versioned import (
     replace_by_key,
     week_partition,
 )
-from bandcast.sources.workspace import output_folder
+from bandcast.sources.workspace import output_folder, staged
 from bandcast.streaming.runner import append_to_files, for_each_batch, read_stream
 
 
@@ -41,14 +33,18 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append arriving history lines to the typed ``records``, and damaged ones to ``rejected``."""
-    folder = output_folder(spark, output_dir)
-    parsed = parse_lines(read_stream(spark, data_dir, "history_csv"), HISTORY_RECORD)
-    records, _ = concurrently(
-        spark,
-        lambda: append_to_files(accepted_records(parsed), folder, "records"),
-        lambda: append_to_files(rejected_lines(parsed), folder, "rejected"),
-    )
-    return records.select(LINE, "file_name", PRODUCT, DAY, *PRICES, STORES)
+    folder, lines = output_folder(spark, output_dir), read_stream(spark, data_dir, "history_csv")
+    layout = accepted_records(parse_lines(lines, HISTORY_RECORD)).schema
+    records = VersionedTable(spark, f"{folder}/records", layout)
+    rejected = VersionedTable(spark, f"{folder}/rejected", lines.schema)
+
+    def ingest(batch: DataFrame, number: int) -> None:
+        with staged(parse_lines(spread(batch), HISTORY_RECORD)) as parsed:
+            rejected.append(rejected_lines(parsed), number)
+            records.append(accepted_records(parsed), number)
+
+    for_each_batch(lines, ingest, folder, "records")
+    return records.read().select(LINE, "file_name", PRODUCT, DAY, *PRICES, STORES)
 
 
 def stream_panel_upsert(
@@ -108,14 +104,8 @@ def stream_daily_means(
 
 def stream_run_iou(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep in ``run_iou`` each run's daily mean IoU as the true prices come in."""
-    truth, raw = Band.of(), Band.of(PREDICTED_PRICES)
-    scores = (
-        read_stream(spark, data_dir, "price_history")
-        .where(truth.complete & F.col(DAY).isNotNull())
-        .join(read_run_bands(spark, data_dir).where(raw.complete), LINE)
-        .groupBy(RUN, DAY)
-        .agg(*truth.iou_summary(raw.repaired()))
-    )
+    truth = read_stream(spark, data_dir, "price_history")
+    scores = overlap_by_day(read_run_bands(spark, data_dir), truth)
     return _keep_current(scores, [RUN, DAY], output_folder(spark, output_dir), "run_iou")
 
 
@@ -129,7 +119,7 @@ def stream_band_scoring(
     )
 
     def score(batch: DataFrame) -> DataFrame:
-        bands = model.transform(batch).withColumns(Band.of(RAW_PRICES).repaired().named())
+        bands = model.transform(spread(batch)).withColumns(Band.of(RAW_PRICES).repaired().named())
         return bands.select(LINE, PRODUCT, DAY, *PRICES)
 
     layout = score(small_table(spark, [], rows.schema)).schema

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bandcast.sources.files import Files
+from bandcast.sources.versioned import VersionedTable
 from bandcast.streaming import jobs, jobs_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import write_table
@@ -39,7 +40,7 @@ def test_stream_of_one_file(spark, small_dir, job):
     assert_same_rows(job(spark, small_dir), run_sql(small_dir, STREAMS[job][1]))
 
 
-@pytest.mark.parametrize("job", list(STREAMS)[1:], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_stops_around_a_commit_lose_and_repeat_nothing(spark, awkward, tmp_path, monkeypatch, job):
     streamed, statement = STREAMS[job]
     deliveries, publish = Deliveries(tmp_path, awkward, streamed), Files.publish
@@ -69,7 +70,7 @@ def test_ingest_takes_each_line_once_across_restarts(spark, awkward, tmp_path):
     assert_same_rows(records, run_sql(deliveries.data_dir, jobs_sql.INGESTED_RECORDS))
 
     lines = [line["line_text"] for line in awkward["history_csv"]]
-    rejected = spark.read.parquet(f"{deliveries.output_dir}/rejected")
+    rejected = VersionedTable(spark, f"{deliveries.output_dir}/rejected").read()
     assert rejected.count() + records.count() == sum(line not in ("", lines[0]) for line in lines)
 
 
