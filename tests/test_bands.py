@@ -71,7 +71,7 @@ def test_pinball_loss_weighs_the_two_sides_by_the_level(spark):
     assert evaluate(spark, (1, 3), under, over) == pytest.approx((0.1, 1.9))
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(ordered_band, ordered_band), min_size=10))
 def test_iou_is_symmetric_and_between_zero_and_one(spark, pairs):
     table = small_table(spark, [(*a, *b) for a, b in pairs], TWO_BANDS)
@@ -81,7 +81,7 @@ def test_iou_is_symmetric_and_between_zero_and_one(spark, pairs):
         assert 0 <= one <= 1 + 1e-12
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(prices, prices), min_size=10))
 def test_repaired_bands_are_valid_and_stay_as_they_are(spark, bands):
     once = small_table(spark, bands, "price_p05 double, price_p95 double").withColumns(
