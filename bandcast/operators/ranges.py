@@ -8,13 +8,14 @@ import json
 import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from bandcast.functions.numeric import uniform_hash
-from bandcast.session import small_table
+from bandcast.session import concurrently, small_table
 
 RANGE = "_range"
 
@@ -71,20 +72,31 @@ def number_rows(
     A large group simply spans several ranges. ``overall_position`` also numbers the rows across
     groups. The partitions of the result follow each other in sort order.
     """
-    full_order = [*within, *order]
-    cuts = sample_keys(rows, full_order, RANGES_PER_CORE)[::SAMPLES_PER_RANGE]
-    ranged = assign_ranges(rows, full_order, cuts)
+    keys = {f"_order_{place}": _column(part) for place, part in enumerate(order)}
+    keyed, full_order = rows.withColumns(keys), [*within, *keys]
+    cuts = sample_keys(keyed, full_order, RANGES_PER_CORE)[::SAMPLES_PER_RANGE]
+    ranged = assign_ranges(keyed, full_order, cuts)
+
+    groups = ({overall_position: []} if overall_position else {}) | {position: list(within)}
+    counts = [partial(_offsets, ranged, group) for group in groups.values()]
+    offsets = concurrently(rows.sparkSession, *counts)
     numbered = ranged.repartitionById(len(cuts) + 1, RANGE)
-    for name, group in [(overall_position, []), (position, list(within))]:
-        if name is None:
-            continue
-        in_range = F.row_number().over(Window.partitionBy(RANGE, *group).orderBy(*full_order))
+    for (name, group), before in zip(groups.items(), offsets):
+        # Both windows need the same order, so they share one sort.
+        in_range = Window.partitionBy(RANGE, *group).orderBy(*full_order[len(group) :])
         numbered = (
-            numbered.join(F.broadcast(_offsets(ranged, group)), [RANGE, *group], "left")
-            .withColumn(name, F.coalesce("_offset", F.lit(0)) + in_range - 1)
+            numbered.withColumn(name, F.row_number().over(in_range) - 1)
+            .join(F.broadcast(before), [RANGE, *group], "left")
+            .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name))
             .drop("_offset")
         )
-    return numbered.select(*rows.columns, *filter(None, [overall_position, position]))
+    return numbered.select(*rows.columns, *groups)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits; large inputs stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def _offsets(ranged: DataFrame, group: list[str]) -> DataFrame:
@@ -99,13 +111,8 @@ def _offsets(ranged: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _key(order: SortOrder) -> Column:
-    parts = [F.col(part) if isinstance(part, str) else part for part in order]
-    return F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
+    return F.struct(*(_column(part).alias(f"part_{place}") for place, part in enumerate(order)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; large inputs stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+def _column(part: Column | str) -> Column:
+    return F.col(part) if isinstance(part, str) else part

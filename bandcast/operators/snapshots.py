@@ -43,7 +43,7 @@ class StoredSnapshot:
         fresh = lookup_join(_dated(later), seen, [PRODUCT]).where(is_new).drop("last_seen")
         continued = materialize(fresh.unionByName(seen.select(PRODUCT, "last_seen.*")))
         moved_on = _series_ends(continued).join(seen, [PRODUCT, "last_seen"], "left_anti")
-        self._table.merge(moved_on, _upsert)
+        self._table.merge(materialize(moved_on), _upsert)
 
     def read(self) -> DataFrame:
         """The snapshot, with how each row has changed since ``write``."""

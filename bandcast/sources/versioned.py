@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from bandcast.session import small_table
 from bandcast.sources.files import Files
-from bandcast.sources.workspace import staged
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -57,16 +56,17 @@ class VersionedTable:
             self._publish(version, rows.withColumn(_PART, F.lit(version)), self._manifest())
 
     def merge(self, changes: DataFrame, combine: Merge, version: int | None = None) -> None:
-        """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``."""
+        """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``.
+
+        The changes are read twice, so stage them if they are costly to compute.
+        """
         latest, kept = self.version, self._manifest()
         version = latest + 1 if version is None else version
-        # Changes are consumed even on a repeat: a stream commits its state only that way.
-        with staged(changes) as new:
-            if version > latest:
-                touched = new.select(self._partition).distinct().collect()
-                parts = [f"{_PART}={number}" for (number,) in touched]
-                stored = self._read({part: kept.pop(part) for part in parts if part in kept})
-                self._publish(version, self._partitioned(combine(stored, new)), kept)
+        if version > latest:
+            touched = changes.select(self._partition).distinct().collect()
+            parts = [f"{_PART}={number}" for (number,) in touched]
+            stored = self._read({part: kept.pop(part) for part in parts if part in kept})
+            self._publish(version, self._partitioned(combine(stored, changes)), kept)
 
     def _manifest(self) -> dict[str, str]:
         if (version := self.version) < 0:

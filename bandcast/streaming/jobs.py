@@ -77,7 +77,8 @@ def stream_recent_prices(
     table = VersionedTable(spark, f"{folder}/recent_prices", layout, hash_partition(PRODUCT))
 
     def update(batch: DataFrame, number: int) -> None:
-        table.merge(_recent_prices(batch), _merge_recent_prices, number)
+        with staged(_recent_prices(batch)) as arrived:
+            table.merge(arrived, _merge_recent_prices, number)
 
     for_each_batch(dated, update, folder, "recent_prices")
     return table.read().drop("recent_rows")
@@ -131,8 +132,13 @@ def stream_band_scoring(
 def _keep_current(aggregate: DataFrame, keys: list[str], folder: str, name: str) -> DataFrame:
     """Upsert the groups that each batch changes into a stored copy of a streaming aggregate."""
     table = VersionedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema)
-    upsert = replace_by_key(keys)
-    for_each_batch(aggregate, lambda rows, number: table.merge(rows, upsert, number), folder, name)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        # Staging also consumes a repeated batch, without which its state wouldn't be committed.
+        with staged(batch) as changed:
+            table.merge(changed, replace_by_key(keys), number)
+
+    for_each_batch(aggregate, upsert, folder, name)
     return table.read()
 
 
