@@ -36,6 +36,7 @@ _OPTIONS = {
     "history_location": ("--history", {"help": "history CSV file, folder or glob"}),
     "scoring_location": ("--scoring", {"help": "scoring CSV file, folder or glob"}),
     "model_dir": ("--model", {"help": "the model folder written by quantile_boost_fit"}),
+    "calibration_dir": ("--calibration", {"help": "the table written by backtest_calibration"}),
     "output_dir": ("--output", {"help": "folder for the tables that the job writes"}),
     "cutoff": ("--cutoff", {"help": "first validation day", "type": date.fromisoformat}),
 }
@@ -57,9 +58,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bandcast", description="Run a price-band job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        summary = job.__doc__.splitlines()[0].replace("``", "").replace("%", "%%")
+        description = job.__doc__.replace("``", "'")
+        summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
-            name, help=summary, description=job.__doc__, argument_default=argparse.SUPPRESS
+            name, help=summary, description=description, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
         command.add_argument("--result", help="new folder for the result, which is otherwise shown")

@@ -1,7 +1,7 @@
 """The working table of a training run: blocks of rows that every pass updates and counts.
 
-This is the library's one RDD. The blocks are NumPy arrays that Catalyst can't look into, and as a
-DataFrame they would be planned, converted and copied again in each of the many passes.
+Only here does the library compute on an RDD. The blocks are NumPy arrays that Catalyst can't look
+into, and as a DataFrame they would be planned, converted and copied again in every pass.
 """
 
 import math

@@ -8,9 +8,10 @@ import pytest
 from bandcast import cli
 from bandcast.ml.boosting import BoostingSettings
 from bandcast.ml.boosting.curves import loss_curves
-from bandcast.ml.forecaster import BoostedBandModel, band_targets
+from bandcast.ml.forecaster import BoostedBandModel, BoostedBands, band_targets
 from bandcast.plans import features, forecast, ingest_sql
 from bandcast.schema import CUTOFF
+from bandcast.sources.tables import read_history, read_scoring
 from tests.compare import assert_same_rows, rows_of, run_sql, sorted_frame
 from tests.tables import write_tables
 
@@ -50,7 +51,7 @@ def test_full_models_beat_a_constant_band_on_held_out_rows(spark, medium_dir):
     assert mean_iou(bands, bands.raw_p05, bands.raw_p95) > mean_iou(bands, *medians) + 0.15
 
 
-def test_full_training_halves_the_loss_and_stores_a_usable_model(spark, small_dir, tmp_path):
+def test_full_training_halves_the_loss_and_stores_its_model(spark, small_dir, backtest, tmp_path):
     curves = forecast.quantile_boost_fit(spark, small_dir, str(tmp_path)).toArrow()
     usable = rows_of(small_dir, "usable")
     for (bound, curve), level in zip(curves.to_pandas().groupby("bound_name"), (0.05, 0.95)):
@@ -65,8 +66,23 @@ def test_full_training_halves_the_loss_and_stores_a_usable_model(spark, small_di
     reloaded = BoostedBandModel.load(spark, f"{tmp_path}/model")
     table = features.training_features(spark, small_dir)
     assert_same_rows(loss_curves(table, reloaded.trees, band_targets()), curves)
-    bands = forecast.saved_model_bands(spark, small_dir, f"{tmp_path}/model")
-    assert bands.dropna().count() == len(rows_of(small_dir, "scoring"))
+
+    grid, folder = backtest
+    stored = (f"{tmp_path}/model", f"{folder}/calibration")
+    bands = sorted_frame(forecast.saved_model_forecast(spark, small_dir, *stored).dropna())
+    (chosen,) = grid.loc[grid.chosen, ["shift_pct", "width_pct"]].to_numpy()
+    assert len(bands) == len(rows_of(small_dir, "scoring"))
+    np.testing.assert_allclose([bands.price_p05, bands.price_p95], calibrated(bands, *chosen))
+
+
+def test_reloaded_model_predicts_the_very_same(spark, awkward_dir, tmp_path):
+    fitted = BoostedBands(BRIEF).fit(read_history(spark, awkward_dir))
+    fitted.save(str(tmp_path))
+    first, second = (
+        sorted_frame(model.transform(read_scoring(spark, awkward_dir)))
+        for model in (fitted, BoostedBandModel.load(spark, str(tmp_path)))
+    )
+    assert first.equals(second)
 
 
 def test_later_prices_change_no_prediction(spark, awkward, awkward_dir, holdout, tmp_path):

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -27,6 +28,7 @@ from bandcast.sources import workspace
 from bandcast.sources.csv_lines import load_delivery, parse_lines, read_lines, read_panel_csv
 from bandcast.sources.files import Files
 from bandcast.sources.tables import read_history
+from bandcast.sources.versioned import VersionedTable, replace_by_key
 from tests.compare import assert_same_rows, run_sql, sorted_frame
 from tests.tables import write_tables
 
@@ -181,3 +183,25 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))
     root = workspace.shared_root(spark).removeprefix("file:")
     assert all(root in path for path in stored.inputFiles())
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(cluster)
+
+
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    def rows(*pairs):
+        return small_table(spark, pairs, "key int, value string")
+
+    table = VersionedTable(spark, str(tmp_path), rows().schema, partition=F.col("key") % 2)
+    table.replace(rows((1, "old"), (2, "old"), (3, "old")))
+    before = table.read()
+    table.merge(rows((1, "new"), (5, "new")), replace_by_key(["key"]))
+
+    after = VersionedTable(spark, str(tmp_path)).read()
+    assert sorted(after.collect()) == [(1, "new"), (2, "old"), (3, "old"), (5, "new")]
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert {row.value for row in before.collect()} == {"old"}
