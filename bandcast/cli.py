@@ -55,6 +55,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="bandcast", description="Run a price-band job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
@@ -81,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result", None)
     logging.basicConfig(format="%(asctime)s %(message)s")

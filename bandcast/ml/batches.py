@@ -21,5 +21,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def as_list_array(matrix: np.ndarray) -> pa.Array:
+    """The reverse of ``as_matrix``."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())

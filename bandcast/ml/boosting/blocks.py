@@ -80,6 +80,7 @@ class BlockTable:
         self._checkpoints.append(folder)
 
     def close(self) -> None:
+        """Release the cached blocks and remove their last checkpoint."""
         for blocks in [*self._superseded, self._blocks]:
             blocks.unpersist()
         while self._checkpoints:

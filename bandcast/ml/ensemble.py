@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType
 
 from bandcast.functions.numeric import number
 from bandcast.ml.batches import as_list_array, as_matrix, vector
@@ -122,8 +123,10 @@ class TreeEnsemble:
                     sums[:, place] += own_masks.total(own_bins.locate(inputs))
                 yield as_list_array(sums)
 
-        present = set(rows.columns)
-        return sum_trees(vector([n if n in present else number(None) for n in self.features]))
+        present = {f.name for f in rows.schema if isinstance(f.dataType, NumericType)}
+        inputs = vector([name if name in present else number(None) for name in self.features])
+        # The sums are repeatable. The mark only stops Spark from computing them again for a filter.
+        return sum_trees.asNondeterministic()(inputs)
 
     def _parts(self, chosen: np.ndarray) -> list[Trees]:
         trees, _ = self.trees.take(chosen)

@@ -165,6 +165,7 @@ class FeatureModel(Model):
         return encode_categories(rows.withColumns(stand_ins | model_cycles()), self.vocabulary)
 
     def save(self, folder: str) -> None:
+        """Write each lookup as a table in the folder."""
         spark = self.widths.sparkSession
         median = small_table(spark, [(self.median_width,)], "median_width double")
         concurrently(

@@ -31,6 +31,15 @@ def lookup_join(
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
+def with_totals(listed: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A fixed list of groups with their totals; counts are 0 for a group without rows.
+
+    The totals are grouped by the listed keys, so the list bounds what is broadcast.
+    """
+    counts = [name for name, kind in totals.dtypes if kind == "bigint"]
+    return listed.join(F.broadcast(totals), list(keys), "left").fillna(0, counts)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """Spread each hot key over as many tasks as it fills, and copy its lookup row to each."""
     # Keys are hashed so that a frequent null is spread like any other key.

@@ -68,6 +68,7 @@ class LastPriceModel(Model):
         )
 
     def save(self, folder: str) -> None:
+        """Write the snapshot and the medians as tables in the folder."""
         spark = self.snapshot.sparkSession
         medians = small_table(spark, self.medians.items(), "price string, median double")
         concurrently(

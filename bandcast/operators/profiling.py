@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandcast.functions.numeric import equal_width_bin, number
+from bandcast.functions.reshape import as_rows
+from bandcast.operators.joins import with_totals
 from bandcast.operators.quantiles import Quantile, exact_quantiles
 from bandcast.session import small_table
 
@@ -43,10 +45,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         [(name, place, len(cells)) for place, name in enumerate(table.columns, start=1)],
         "column_name string, column_no int, n_columns int",
     )
-    return (
-        columns.join(F.broadcast(counts), "column_no", "left")
-        .fillna(0)
-        .select("column_name", "column_no", "n_rows", "n_columns", "n_missing", "n_distinct")
+    return with_totals(columns, counts, ["column_no"]).select(
+        "column_name", "column_no", "n_rows", "n_columns", "n_missing", "n_distinct"
     )
 
 
@@ -65,11 +65,9 @@ def histograms(rows: DataFrame, measures: Mapping[str, tuple[Column, int]]) -> D
     cells = rows.select(F.posexplode(F.array(*placed).cast("array<int>")).alias("place", "bin_no"))
     counts = cells.groupBy("place", "bin_no").agg(F.count("*").alias("n_rows"))
     layout = "place int, measure_name string, bin_no int, bin_low double, bin_high double"
-    return (
-        small_table(rows.sparkSession, edges, layout)
-        .join(F.broadcast(counts), ["place", "bin_no"], "left")
-        .fillna({"n_rows": 0})
-        .select("measure_name", "bin_no", "bin_low", "bin_high", "n_rows")
+    every_bin = small_table(rows.sparkSession, edges, layout)
+    return with_totals(every_bin, counts, ["place", "bin_no"]).select(
+        "measure_name", "bin_no", "bin_low", "bin_high", "n_rows"
     )
 
 
@@ -141,11 +139,5 @@ def compare_columns(history: DataFrame, scoring: DataFrame, names: Sequence[str]
     return scoring.select(as_rows(summaries))
 
 
-def as_rows(records: Sequence[Mapping[str, Column]]) -> Column:
-    """A generator that turns each record of named expressions into an output row."""
-    structs = [F.struct(*(v.alias(name) for name, v in record.items())) for record in records]
-    return F.inline(F.array(*structs))
-
-
 def _extremes(rows: DataFrame, values: Sequence[Column]) -> list[list[float | None]]:
     return list(rows.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first())

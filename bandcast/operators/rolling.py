@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bandcast.functions.bands import Band
 from bandcast.functions.numeric import number
 from bandcast.operators.cleaning import split_at
-from bandcast.operators.joins import lookup_join
+from bandcast.operators.joins import lookup_join, with_totals
 from bandcast.operators.last_prices import last_observation
 from bandcast.operators.quantiles import exact_medians
 from bandcast.operators.series import usable_rows
@@ -64,12 +64,8 @@ def backtest_origins(history: DataFrame, origins: Origins) -> DataFrame:
         )
     )
     cutoffs = [(origin, origins.cutoff(origin)) for origin in range(origins.count)]
-    return (
-        small_table(spark, cutoffs, f"{_ORIGIN} int, cutoff_dt date")
-        .join(F.broadcast(scores), _ORIGIN, "left")
-        .fillna(0, ["n_rows", "n_cold", "n_scored"])
-        .drop(_ORIGIN)
-    )
+    listed = small_table(spark, cutoffs, f"{_ORIGIN} int, cutoff_dt date")
+    return with_totals(listed, scores, [_ORIGIN]).drop(_ORIGIN)
 
 
 def _snapshots(usable: DataFrame, origins: Origins) -> DataFrame:

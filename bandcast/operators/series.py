@@ -110,4 +110,5 @@ def usable_rows(history: DataFrame) -> DataFrame:
 
 
 def follows_priced_row(series: WindowSpec) -> Column:
+    """Whether the previous row has both prices. Needs a reach of 1."""
     return F.lag(Band.of().complete, 1, False).over(series)

@@ -46,10 +46,12 @@ def means_by_each(rows: DataFrame, columns: Sequence[str], label: str) -> DataFr
 
 
 def flag_means(rows: DataFrame) -> DataFrame:
+    """The mean band by promotion flag and by holiday flag."""
     return means_by_each(rows, FLAGS, "flag")
 
 
 def day_means(rows: DataFrame) -> DataFrame:
+    """The mean band of each day."""
     return means_by(rows, DAY)
 
 

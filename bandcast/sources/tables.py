@@ -22,6 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables, in its declared layout."""
     return null_non_finite(spark.read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name)))
 
 

@@ -44,6 +44,7 @@ class VersionedTable:
         return max(map(int, self._files.names_in(f"{self._folder}/manifests")), default=-1)
 
     def read(self) -> DataFrame:
+        """The latest version, which later updates leave as it is."""
         return self._read(self._manifest())
 
     def replace(self, rows: DataFrame) -> None:
@@ -92,6 +93,7 @@ class VersionedTable:
 
 
 def hash_partition(key: str, count: int = 8) -> Column:
+    """An even split by key. The count is part of a table's layout and must not change."""
     return F.pmod(F.xxhash64(key), F.lit(count))
 
 

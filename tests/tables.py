@@ -129,7 +129,8 @@ def _run_bands(chance: random.Random, history: list[dict]) -> list[dict]:
 
 def _tree_nodes(chance: random.Random) -> list[dict]:
     """Trees from a lone leaf to a chain and a bush that each have more than 64 leaves."""
-    features = ["price_p05_lag1", "price_p95_lag1", "dow_sin", "holiday_flag", "no_such", *WEATHER]
+    unknown = ["no_such_input", "price_p05_last", "is_cold_start"]
+    features = ["price_p05_lag1", "price_p95_lag1", "dow_sin", "holiday_flag", *WEATHER, *unknown]
     nodes = []
 
     def grow(tree: dict, n_leaves: int, chain: bool, is_root: bool = False) -> int:

@@ -15,7 +15,7 @@ from bandcast.ml.ensemble import TreeEnsemble
 from bandcast.schema import TREE_NODES
 from bandcast.session import small_table
 from bandcast.sources.workspace import materialize
-from tests.compare import assert_same_rows, sorted_frame
+from tests.compare import assert_same_rows, physical_plan, sorted_frame
 
 INPUTS = ("signal", "noise", "flat", "gappy")
 TARGETS = [Target(name, "label", PinballLoss(q), INPUTS) for name, q in [("lo", 0.1), ("hi", 0.9)]]
@@ -92,6 +92,11 @@ def test_trees_keep_their_limits_and_predict_what_a_walk_gives(spark, rows, mode
     assert with_signal / QUICK.rounds == pytest.approx(QUICK.feature_fraction, abs=0.15)
 
 
+def test_filtering_on_a_prediction_evaluates_the_trees_once(rows, model):
+    kept = model.predict(rows, {"lo": "lo", "hi": "hi"}).where("lo < hi")
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+
+
 def test_loss_never_rises(rows, model):
     curves = sorted_frame(loss_curves(rows, model, TARGETS, every=5), "bound_name", "round_no")
     for _, curve in curves.groupby("bound_name"):
