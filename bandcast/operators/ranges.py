@@ -18,6 +18,7 @@ from bandcast.functions.numeric import uniform_hash
 from bandcast.session import concurrently, small_table
 
 RANGE = "_range"
+OFFSET = "_offset"
 
 SAMPLES_PER_RANGE = 32
 MIN_RANGE_ROWS = 2_048
@@ -32,19 +33,27 @@ HOT_PIECES_PER_CORE = 8
 SortOrder = Sequence[Column | str]
 
 
-def sample_fraction(rows: DataFrame, per_core: int) -> float:
+def sample_fraction(rows: DataFrame, per_core: int, range_rows: int = TARGET_RANGE_ROWS) -> float:
     """The share of rows to sample so that every range gets ``SAMPLES_PER_RANGE`` of them."""
     n_rows = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(per_core * cores, n_rows / TARGET_RANGE_ROWS)
+    wanted = max(per_core * cores, n_rows / range_rows)
     n_ranges = math.ceil(min(wanted, n_rows / MIN_RANGE_ROWS, MAX_RANGES))
     return min(n_ranges * SAMPLES_PER_RANGE / n_rows, 1.0)
 
 
-def sample_keys(rows: DataFrame, order: SortOrder, per_core: int) -> list[Row]:
-    """A sorted, bounded sample of the sort keys, which must be unique and never null."""
-    drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows, per_core))
-    return sorted(row[0] for row in drawn.select(_key(order)).collect())
+def sample_keys(
+    rows: DataFrame, order: SortOrder, per_core: int, range_rows: int = TARGET_RANGE_ROWS
+) -> list[Row]:
+    """A sorted, bounded sample of the sort keys, which must be unique. Nulls come first."""
+    drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows, per_core, range_rows))
+    keys = (row[0] for row in drawn.select(_key(order)).collect())
+    return sorted(keys, key=lambda key: [(part is not None, part) for part in key])
+
+
+def cut_points(rows: DataFrame, order: SortOrder, range_rows: int = TARGET_RANGE_ROWS) -> list[Row]:
+    """Keys that cut the order into ranges of up to about ``range_rows`` rows."""
+    return sample_keys(rows, order, RANGES_PER_CORE, range_rows)[::SAMPLES_PER_RANGE]
 
 
 def assign_ranges(rows: DataFrame, order: SortOrder, cuts: Sequence[Row]) -> DataFrame:
@@ -74,11 +83,11 @@ def number_rows(
     """
     keys = {f"_order_{place}": _column(part) for place, part in enumerate(order)}
     keyed, full_order = rows.withColumns(keys), [*within, *keys]
-    cuts = sample_keys(keyed, full_order, RANGES_PER_CORE)[::SAMPLES_PER_RANGE]
+    cuts = cut_points(keyed, full_order)
     ranged = assign_ranges(keyed, full_order, cuts)
 
     groups = ({overall_position: []} if overall_position else {}) | {position: list(within)}
-    counts = [partial(_offsets, ranged, group) for group in groups.values()]
+    counts = [partial(range_offsets, ranged, group) for group in groups.values()]
     offsets = concurrently(rows.sparkSession, *counts)
     numbered = ranged.repartitionById(len(cuts) + 1, RANGE)
     for (name, group), before in zip(groups.items(), offsets):
@@ -87,8 +96,8 @@ def number_rows(
         numbered = (
             numbered.withColumn(name, F.row_number().over(in_range) - 1)
             .join(F.broadcast(before), [RANGE, *group], "left")
-            .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name))
-            .drop("_offset")
+            .withColumn(name, F.coalesce(OFFSET, F.lit(0)) + F.col(name))
+            .drop(OFFSET)
         )
     return numbered.select(*rows.columns, *groups)
 
@@ -99,10 +108,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def _offsets(ranged: DataFrame, group: list[str]) -> DataFrame:
+def range_offsets(ranged: DataFrame, group: list[str]) -> DataFrame:
     """For each range, the rows in earlier ranges of the one group that can continue into it."""
-    pieces = ranged.groupBy(RANGE, *group).agg(F.count("*").alias("_offset"))
-    last_pieces = pieces.groupBy(RANGE).agg(F.max(F.struct(*group, "_offset")))
+    pieces = ranged.groupBy(RANGE, *group).agg(F.count("*").alias(OFFSET))
+    last_pieces = pieces.groupBy(RANGE).agg(F.max(F.struct(*group, OFFSET)))
     seen, offsets = Counter(), []
     for index, (*values, size) in sorted(last_pieces.collect()):
         seen[tuple(values)] += size
