@@ -27,7 +27,7 @@ def lookup_join(
     if lookup_rows * len(lookup.columns) <= MAX_BROADCAST_VALUES:
         joined = rows.join(F.broadcast(lookup), keys, "left")
     else:
-        joined = _salted_join(rows, lookup, keys)
+        joined = salted_join(rows, lookup, keys)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
@@ -40,8 +40,10 @@ def with_totals(listed: DataFrame, totals: DataFrame, keys: Sequence[str]) -> Da
     return listed.join(F.broadcast(totals), list(keys), "left").fillna(0, counts)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread each hot key over as many tasks as it fills, and copy its lookup row to each."""
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join by shuffle. A hot key is spread over as many tasks as it fills, and its lookup
+    row is copied to each.
+    """
     # Keys are hashed so that a frequent null is spread like any other key.
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
     hot_keys = materialize(
@@ -57,4 +59,5 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFra
     identity = [LINE] if LINE in rows.columns else rows.columns
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.drop("_key", "_salts"), [*keys, "_salt"], "left")
+    joined = salted.join(copies.drop("_key", "_salts"), [*keys, "_salt"], "left")
+    return joined.drop("_key", "_salts", "_salt")

@@ -33,17 +33,17 @@ HOT_PIECES_PER_CORE = 8
 SortOrder = Sequence[Column | str]
 
 
-def sample_fraction(rows: DataFrame, per_core: int, range_rows: int = TARGET_RANGE_ROWS) -> float:
+def sample_fraction(rows: DataFrame, per_core: int, range_rows: int | None = None) -> float:
     """The share of rows to sample so that every range gets ``SAMPLES_PER_RANGE`` of them."""
     n_rows = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(per_core * cores, n_rows / range_rows)
+    wanted = max(per_core * cores, n_rows / (range_rows or TARGET_RANGE_ROWS))
     n_ranges = math.ceil(min(wanted, n_rows / MIN_RANGE_ROWS, MAX_RANGES))
     return min(n_ranges * SAMPLES_PER_RANGE / n_rows, 1.0)
 
 
 def sample_keys(
-    rows: DataFrame, order: SortOrder, per_core: int, range_rows: int = TARGET_RANGE_ROWS
+    rows: DataFrame, order: SortOrder, per_core: int, range_rows: int | None = None
 ) -> list[Row]:
     """A sorted, bounded sample of the sort keys, which must be unique. Nulls come first."""
     drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows, per_core, range_rows))
@@ -51,8 +51,8 @@ def sample_keys(
     return sorted(keys, key=lambda key: [(part is not None, part) for part in key])
 
 
-def cut_points(rows: DataFrame, order: SortOrder, range_rows: int = TARGET_RANGE_ROWS) -> list[Row]:
-    """Keys that cut the order into ranges of up to about ``range_rows`` rows."""
+def cut_points(rows: DataFrame, order: SortOrder, range_rows: int | None = None) -> list[Row]:
+    """Keys that cut the order into ranges of up to about ``range_rows``, or the usual size."""
     return sample_keys(rows, order, RANGES_PER_CORE, range_rows)[::SAMPLES_PER_RANGE]
 
 

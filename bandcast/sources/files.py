@@ -19,6 +19,10 @@ class Files:
         self._hadoop = self._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._locate(path)[1].toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -49,6 +53,10 @@ class Files:
                 with closing(system.open(location)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
 
+    def default_temporary_root(self) -> str:
+        """Hadoop's folder for temporary data, on the session's default file system."""
+        return self.qualified(self._conf.get("hadoop.tmp.dir"))
+
     def make_temporary(self, parent: str) -> "TemporaryFolder":
         """Create a new, uniquely named folder that is removed when the application ends."""
         path = f"{parent}/{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ Results that several steps read are written out rather than cached: they survive
 executor, their size is known, and each step reads only the columns that it needs.
 """
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,15 +17,17 @@ from bandcast.sources.files import Files, TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one on the default file system.
+
+    A machine's own disk is accepted as the default only if the session runs on that one machine.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bandcast-"))
-    return context.getCheckpointDir()
+    if not root:
+        root = Files(spark).default_temporary_root()
+        if root.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:

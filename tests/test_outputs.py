@@ -2,7 +2,6 @@
 
 import csv
 from datetime import date
-from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -185,11 +184,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in stored.inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(cluster)
+        workspace.shared_root(spark)
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
