@@ -24,6 +24,7 @@ _SHAPES = {
     DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     StringType(): r"[^\n]++",
 }
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def split_fields(line: Column) -> Column:
@@ -34,11 +35,27 @@ def split_fields(line: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """A field without its enclosing quotes and then its outer spaces; null if it is missing."""
-    unquoted = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    text = F.trim(F.when(field.startswith('"'), unquoted).otherwise(field))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.trim(F.when(is_quoted, unquoted).otherwise(field))
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
+def field_texts(line: Column) -> Column:
+    return F.transform(split_fields(line), field_text)
+
+
+def day_of(text: Column) -> Column:
+    """The real date that a text spells, with or without a time of day; else null."""
+    spelled = text.rlike(rf"\A{_SHAPES[DateType()]}(?:[ T]{_TIME})?\z")
+    return F.when(spelled, value_of(F.left(text, F.lit(len("yyyy-MM-dd"))), DateType()))
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_written_as(texts: Column, kinds: Sequence[DataType]) -> Column:
     """Whether there is one text per type, and each is missing or spelled like that type."""
     pattern = r"\n".join(f"(?:{_SHAPES[kind]})?" for kind in kinds)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandcast.schema import HISTORY_RECORD, SCORING_RECORD
-from bandcast.sources.csv_lines import audit_files, infer_types, load_records, read_lines
+from bandcast.session import concurrently
+from bandcast.sources.csv_inferred import cells, infer_types, load_inferred
+from bandcast.sources.csv_lines import audit_files, load_records, read_lines
 from bandcast.sources.tables import table_path
 from bandcast.sources.workspace import output_folder
 
@@ -14,7 +16,7 @@ def load_history_csv(
 ) -> DataFrame:
     """Load the history files into the typed table ``records``; damaged lines go to ``rejected``."""
     lines = read_lines(spark, table_path(data_dir, "history_csv"))
-    return load_records(lines, HISTORY_RECORD, output_folder(spark, output_dir))
+    return load_records(lines, HISTORY_RECORD, output_folder(spark, output_dir)).records
 
 
 def load_scoring_csv(
@@ -22,7 +24,25 @@ def load_scoring_csv(
 ) -> DataFrame:
     """Load the scoring files likewise, and give each record the row id of its forecast."""
     lines = read_lines(spark, table_path(data_dir, "scoring_csv"))
-    return load_records(lines, SCORING_RECORD, output_folder(spark, output_dir), with_row_ids=True)
+    folder = output_folder(spark, output_dir)
+    return load_records(lines, SCORING_RECORD, folder, with_row_ids=True).records
+
+
+def load_inferred_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load both deliveries under their own headers and inferred types, and list the stored cells.
+
+    Each delivery gets a folder with its typed ``records`` and its ``rejected`` lines.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def load(name: str) -> DataFrame:
+        stored = load_inferred(read_lines(spark, table_path(data_dir, name)), f"{folder}/{name}")
+        return cells(stored.records).select(F.lit(name).alias("table_name"), "*")
+
+    history, scoring = concurrently(spark, lambda: load("history_csv"), lambda: load("scoring_csv"))
+    return history.union(scoring)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
