@@ -13,7 +13,7 @@ from bandcast.operators.rolling import Origins, backtest_origins
 from bandcast.operators.series import usable_rows
 from bandcast.operators.snapshots import StoredSnapshot
 from bandcast.schema import CUTOFF, LAST_PRICES, LINE, PRODUCT
-from bandcast.sources.submission import read_submission, write_submission_parts
+from bandcast.sources.submission import PARTS_NAME, read_submission, write_submission_parts
 from bandcast.sources.tables import read_history, read_scoring
 from bandcast.sources.workspace import output_folder, store
 
@@ -59,7 +59,9 @@ def last_price_forecast(
     """Write a ``submission`` of calibrated last bands: the baseline that a model has to beat."""
     model = BandForecaster(CarriedBands(), cutoff).fit(read_history(spark, data_dir))
     bands = model.transform(read_scoring(spark, data_dir))
-    return read_submission(spark, write_submission_parts(bands, output_folder(spark, output_dir)))
+    folder = output_folder(spark, output_dir)
+    write_submission_parts(bands, folder)
+    return read_submission(spark, f"{folder}/{PARTS_NAME}")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -1,13 +1,23 @@
 """File operations through Hadoop, so that they work on any storage that Spark can write to."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
+
+def open_storage(path: str) -> tuple[FileSystem, str]:
+    """For tasks, which can't call Hadoop: the storage of a qualified path, and the path in it."""
+    uri = quote(path.replace("s3a://", "s3://", 1), safe="/:@")
+    return FileSystem.from_uri(path if path.startswith("/") else uri)
+
+
+def draft_beside(path: str) -> str:
+    """A new hidden name in the folder of a file, for writing what will replace it."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
 
 class Files:
@@ -44,35 +54,44 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish(self, path: str, text: str, followed_by: Sequence[str] = ()) -> None:
-        """Write the text and then the bytes of other files. Readers never see half a file."""
-        with self._staged(path) as target:
-            target.write(text.encode())
-            for part in followed_by:
-                system, location = self._locate(part)
-                with closing(system.open(location)) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-
-    def default_temporary_root(self) -> str:
-        """Hadoop's folder for temporary data, on the session's default file system."""
-        return self.qualified(self._conf.get("hadoop.tmp.dir"))
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
 
-    def make_temporary(self, parent: str) -> "TemporaryFolder":
-        """Create a new, uniquely named folder that is removed when the application ends."""
-        path = f"{parent}/{uuid.uuid4().hex}"
-        return TemporaryFolder(path, *self._locate(path))
+    def modified_at(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getModificationTime()
 
-    @contextmanager
-    def _staged(self, path: str) -> Iterator[JavaObject]:
+    def touch(self, path: str) -> None:
         system, location = self._locate(path)
-        draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-        with closing(system.create(draft)) as stream:
-            yield stream
+        system.createNewFile(location)
+
+    def publish(self, path: str, text: str) -> None:
+        """Write a small text file. Readers never see half of it."""
+        draft = draft_beside(self.qualified(path))
+        system, location = self._locate(draft)
+        with closing(system.create(location)) as stream:
+            stream.write(text.encode())
+        self.put_in_place(draft, path)
+
+    def put_in_place(self, draft: str, path: str) -> None:
+        """Rename a finished draft, replacing an earlier file in a single step."""
+        (system, source), (_, target) = self._locate(draft), self._locate(path)
         rename = getattr(self._hadoop.fs, "Options$Rename").OVERWRITE
         options = self._jvm.java.lang.reflect.Array.newInstance(rename.getClass(), 1)
         options[0] = rename
         context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._conf)
-        context.rename(draft, location, options)
+        context.rename(source, target, options)
+
+    def default_temporary_root(self) -> str:
+        """Hadoop's folder for temporary data, on the session's default file system."""
+        return self.qualified(self._conf.get("hadoop.tmp.dir"))
+
+    def make_folder(self, prefix: str) -> "OwnFolder":
+        """Create a new folder whose path is the prefix and a unique ending."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        return OwnFolder(path, *self._locate(path))
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
@@ -80,14 +99,16 @@ class Files:
         return system, system.makeQualified(location)
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder made by this application, and so the only kind that the library ever removes."""
 
     def __init__(self, path: str, system: JavaObject, location: JavaObject):
         self.path = path
         self._system, self._location = system, location
         system.mkdirs(location)
-        system.deleteOnExit(location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bandcast.session import concurrently
-from bandcast.sources.files import Files, TemporaryFolder
+from bandcast.sources.files import Files, OwnFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,9 +30,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new shared folder that lasts as long as the application."""
-    return Files(spark).make_temporary(f"{shared_root(spark)}/bandcast-scratch")
+    folder = Files(spark).make_folder(f"{shared_root(spark)}/bandcast-scratch/")
+    folder.remove_at_exit()
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
