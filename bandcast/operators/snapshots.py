@@ -1,6 +1,6 @@
 """A stored last-price snapshot that later deliveries bring up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,8 +9,11 @@ from bandcast.operators.joins import lookup_join
 from bandcast.operators.last_prices import last_in_series, observation
 from bandcast.operators.series import follows_priced_row, over_series, series_order
 from bandcast.schema import DAY, LINE, PRICES, PRODUCT
-from bandcast.sources.versioned import VersionedTable, hash_partition
-from bandcast.sources.workspace import materialize
+from bandcast.sources.versioned import LayeredTable
+from bandcast.sources.workspace import staged
+
+# Up to this many products of a delivery are looked up by a filter that reaches the scan.
+MAX_LISTED_PRODUCTS = 10_000
 
 _ROW = (LINE, DAY, *PRICES)
 # Beside its last usable row, a product keeps its very last row. That one tells whether the next
@@ -28,7 +31,7 @@ class StoredSnapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         layout = StructType.fromDDL(_LAYOUT)
-        self._table = VersionedTable(spark, folder, layout, hash_partition(PRODUCT))
+        self._table = LayeredTable(spark, folder, layout, PRODUCT, _newest)
 
     def write(self, history: DataFrame) -> None:
         """Start over from a history; all its products count as 'unchanged'."""
@@ -36,20 +39,42 @@ class StoredSnapshot:
         self._table.replace(ends.withColumn("change_kind", F.lit("unchanged")))
 
     def merge(self, later: DataFrame) -> None:
-        """Continue each series with the rows that come after its last seen row."""
-        seen = self._table.read().select(PRODUCT, "last_seen")
-        seen_up_to = F.struct(day_order(F.col("last_seen.dt")), "last_seen.line_no")
-        is_new = F.col("last_seen").isNull() | (F.struct(*series_order()) > seen_up_to)
-        fresh = lookup_join(_dated(later), seen, [PRODUCT]).where(is_new).drop("last_seen")
-        continued = materialize(fresh.unionByName(seen.select(PRODUCT, "last_seen.*")))
-        moved_on = _series_ends(continued).join(seen, [PRODUCT, "last_seen"], "left_anti")
-        self._table.merge(materialize(moved_on), _upsert)
+        """Continue each series with the rows that come after its last seen row.
+
+        Only the products of the delivery are read and written.
+        """
+        later = _dated(later)
+        with staged(self._stored_rows(later)) as stored:
+            seen = stored.select(PRODUCT, "last_seen")
+            is_new = F.col("last_seen").isNull() | (F.struct(*series_order()) > _seen_up_to())
+            fresh = lookup_join(later, seen, [PRODUCT]).where(is_new).drop("last_seen")
+            with staged(fresh.unionByName(seen.select(PRODUCT, "last_seen.*"))) as continued:
+                moved_on = _series_ends(continued).join(seen, [PRODUCT, "last_seen"], "left_anti")
+                with staged(_updated(stored, moved_on)) as changes:
+                    self._table.add(changes)
 
     def read(self) -> DataFrame:
         """The snapshot, with how each row has changed since ``write``."""
         known = self._table.read().where(F.col("last_usable").isNotNull())
         return known.select(PRODUCT, "last_usable.*", "change_kind")
 
+    def _stored_rows(self, later: DataFrame) -> DataFrame:
+        products, stored = later.select(PRODUCT).distinct(), self._table.read()
+        listed = [row[0] for row in products.limit(MAX_LISTED_PRODUCTS + 1).collect()]
+        if len(listed) <= MAX_LISTED_PRODUCTS:
+            return stored.where(F.col(PRODUCT).isin(listed))
+        return stored.join(products, PRODUCT, "left_semi")
+
+
+def _seen_up_to() -> Column:
+    return F.struct(day_order(F.col("last_seen.dt")), "last_seen.line_no")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    state = F.struct("last_usable", "last_seen", "change_kind")
+    newest = rows.groupBy(PRODUCT).agg(F.max_by(state, _seen_up_to()).alias("state"))
+    return newest.select(PRODUCT, "state.*")
+
 
 def _dated(history: DataFrame) -> DataFrame:
     return history.where(F.col(DAY).isNotNull()).select(PRODUCT, *_ROW)
@@ -63,16 +88,14 @@ def _series_ends(rows: DataFrame) -> DataFrame:
     )
 
 
-def _upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    old, new = stored["last_usable"], changes["last_usable"]
+def _updated(stored: DataFrame, moved_on: DataFrame) -> DataFrame:
+    old, new = F.col("old_usable"), F.col("last_usable")
     kind = (
         F.when(new.isNull(), F.col("change_kind"))
         .when(old.isNull() | (F.col("change_kind") == "inserted"), "inserted")
         .otherwise("updated")
     )
-    return stored.join(changes, PRODUCT, "full").select(
-        PRODUCT,
-        F.coalesce(new, old).alias("last_usable"),
-        F.coalesce(changes["last_seen"], stored["last_seen"]).alias("last_seen"),
-        kind.alias("change_kind"),
+    before = stored.select(PRODUCT, new.alias("old_usable"), "change_kind")
+    return moved_on.join(before, PRODUCT, "left").select(
+        PRODUCT, F.coalesce(new, old).alias("last_usable"), "last_seen", kind.alias("change_kind")
     )

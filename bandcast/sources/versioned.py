@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that can be updated safely.
+"""Parquet tables that can be updated safely.
 
 An update writes the partitions that it touches into a new folder, and then publishes a small
 manifest that says which folder holds each partition. Until then readers see the old table, and an
@@ -6,18 +6,21 @@ update that is repeated under the same version number does nothing.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandcast.session import small_table
-from bandcast.sources.files import Files
+from bandcast.sources.files import Files, OwnFolder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Readers of a superseded version may finish until this many newer ones have been published.
+RETAINED_VERSIONS = 2
+
 _PART = "part"
 
 
@@ -25,7 +28,8 @@ class VersionedTable:
     """``partition`` maps a row to a whole number, the same for all rows with one key.
 
     Readers need only the folder; ``schema`` gives a table without rows its columns. There may be
-    one writer at a time. Superseded folders are kept, since readers may still be using them.
+    one writer at a time. It removes the folders that it wrote once they are superseded and no
+    longer retained. Those of earlier writers are only listed, by ``superseded_folders``.
     """
 
     def __init__(
@@ -37,6 +41,8 @@ class VersionedTable:
     ):
         self._spark, self._files, self._folder = spark, Files(spark), folder
         self._schema, self._partition = schema, F.lit(0) if partition is None else partition
+        # The folders of this writer, each with the last version that uses it.
+        self._written: dict[OwnFolder, int] = {}
 
     @property
     def version(self) -> int:
@@ -69,6 +75,11 @@ class VersionedTable:
             stored = self._read({part: kept.pop(part) for part in parts if part in kept})
             self._publish(version, self._partitioned(combine(stored, changes)), kept)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the latest version doesn't use."""
+        used = {"manifests", *self._manifest().values()}
+        return [f"{self._folder}/{n}" for n in self._files.names_in(self._folder) if n not in used]
+
     def _manifest(self) -> dict[str, str]:
         if (version := self.version) < 0:
             return {}
@@ -86,15 +97,69 @@ class VersionedTable:
 
     def _publish(self, version: int, rows: DataFrame, kept: dict[str, str]) -> None:
         # Each attempt has its own folder, so what a stopped one left behind is never in the way.
-        holder = f"v{version}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(_PART).parquet(f"{self._folder}/{holder}")
-        manifest = kept | dict.fromkeys(self._files.names_in(f"{self._folder}/{holder}"), holder)
+        holder = self._files.make_folder(f"{self._folder}/v{version}-")
+        rows.write.mode("append").partitionBy(_PART).parquet(holder.path)
+        manifest = kept | dict.fromkeys(self._files.names_in(holder.path), basename(holder.path))
         self._files.publish(f"{self._folder}/manifests/{version}", json.dumps(manifest))
 
+        self._written[holder] = version
+        for folder, last_used in list(self._written.items()):
+            if basename(folder.path) in manifest.values():
+                self._written[folder] = version
+            elif version - last_used > RETAINED_VERSIONS:
+                folder.remove()
+                del self._written[folder]
+
+
+class LayeredTable(VersionedTable):
+    """A table by key whose updates cost what they hold, wherever their keys lie.
+
+    An update is written as a layer of its own, and reading applies ``combine``, which reduces the
+    rows of each key to one in any order. The newest layers are compacted once they have grown to
+    half the size of the one below, so there are few layers, and a row is seldom rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, folder, schema)
+        self._key, self._combine = key, combine
+
+    def read(self) -> DataFrame:
+        """The combined rows. Layers are sorted, so a filter on the key skips most of the data."""
+        layers = self._manifest()
+        return self._combine(self._read(layers)) if len(layers) > 1 else self._read(layers)
 
-def hash_partition(key: str, count: int = 8) -> Column:
-    """An even split by key. The count is part of a table's layout and must not change."""
-    return F.pmod(F.xxhash64(key), F.lit(count))
+    def replace(self, rows: DataFrame) -> None:
+        self._publish_layer(self.version + 1, rows, kept={})
+
+    def add(self, changes: DataFrame, version: int | None = None) -> None:
+        """Publish changes, which hold one row per key."""
+        latest, layers = self.version, self._manifest()
+        version = latest + 1 if version is None else version
+        if version > latest:
+            if compacted := {name: layers.pop(name) for name in self._due_for_compaction(layers)}:
+                changes = self._combine(self._read(compacted).unionByName(changes))
+            self._publish_layer(version, changes, layers)
+
+    def _due_for_compaction(self, layers: dict[str, str]) -> list[str]:
+        due, due_bytes = [], 0
+        for name, holder in reversed(layers.items()):
+            size = self._files.size(f"{self._folder}/{holder}")
+            if due and size > 2 * due_bytes:
+                break
+            due.append(name)
+            due_bytes += size
+        return due if len(due) > 1 else []
+
+    def _publish_layer(self, version: int, rows: DataFrame, kept: dict[str, str]) -> None:
+        layer = rows.repartitionByRange(self._key).withColumn(_PART, F.lit(version))
+        self._publish(version, layer.sortWithinPartitions(_PART, self._key), kept)
 
 
 def week_partition(day: str) -> Column:

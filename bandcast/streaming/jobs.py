@@ -18,14 +18,10 @@ from bandcast.operators.summaries import band_means
 from bandcast.schema import DAY, HISTORY_RECORD, LINE, PRICES, PRODUCT, RAW_PRICES, RUN, STORES
 from bandcast.session import concurrently, small_table
 from bandcast.sources.csv_lines import accepted_records, parse_lines, rejected_lines
-from bandcast.sources.tables import read_history, read_run_bands, read_table
-from bandcast.sources.versioned import (
-    VersionedTable,
-    hash_partition,
-    replace_by_key,
-    week_partition,
-)
-from bandcast.sources.workspace import output_folder, staged
+from bandcast.sources.files import Files
+from bandcast.sources.tables import read_history, read_run_bands, read_table, table_path
+from bandcast.sources.versioned import LayeredTable, VersionedTable, replace_by_key, week_partition
+from bandcast.sources.workspace import output_folder, staged, store
 from bandcast.streaming.runner import append_to_files, for_each_batch, read_stream
 
 
@@ -74,11 +70,11 @@ def stream_recent_prices(
     folder, rows = output_folder(spark, output_dir), read_stream(spark, data_dir, "price_history")
     dated = rows.where(F.col(DAY).isNotNull()).select(PRODUCT, DAY, LINE, *PRICES)
     layout = _recent_prices(small_table(spark, [], dated.schema)).schema
-    table = VersionedTable(spark, f"{folder}/recent_prices", layout, hash_partition(PRODUCT))
+    table = LayeredTable(spark, f"{folder}/recent_prices", layout, PRODUCT, _merge_recent_prices)
 
     def update(batch: DataFrame, number: int) -> None:
         with staged(_recent_prices(batch)) as arrived:
-            table.merge(arrived, _merge_recent_prices, number)
+            table.add(arrived, number)
 
     for_each_batch(dated, update, folder, "recent_prices")
     return table.read().drop("recent_rows")
@@ -104,10 +100,22 @@ def stream_daily_means(
 
 
 def stream_run_iou(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep in ``run_iou`` each run's daily mean IoU as the true prices come in."""
-    truth = read_stream(spark, data_dir, "price_history")
-    scores = overlap_by_day(read_run_bands(spark, data_dir), truth)
-    return _keep_current(scores, [RUN, DAY], output_folder(spark, output_dir), "run_iou")
+    """Keep in ``run_iou`` each run's daily mean IoU as the true prices come in.
+
+    The runs' bands are stored once in line order, and a batch reads only its own range of lines.
+    """
+    folder, truth = output_folder(spark, output_dir), read_stream(spark, data_dir, "price_history")
+    bands = _ordered_run_bands(spark, data_dir, f"{folder}/ordered_bands")
+    layout = overlap_by_day(bands, small_table(spark, [], truth.schema)).schema
+    table = VersionedTable(spark, f"{folder}/run_iou", layout)
+
+    def update(batch: DataFrame, number: int) -> None:
+        in_range = bands.where(F.col(LINE).between(*batch.agg(F.min(LINE), F.max(LINE)).first()))
+        with staged(overlap_by_day(in_range, batch)) as scores:
+            table.merge(scores, _pool_scores, number)
+
+    for_each_batch(truth.select(LINE, DAY, *PRICES), update, folder, "run_iou")
+    return table.read()
 
 
 def stream_band_scoring(
@@ -171,7 +179,23 @@ def _recent_prices(rows: DataFrame, counts: DataFrame | None = None) -> DataFram
     return counts.withColumn("is_rare_product", is_rare(F.col("n_rows"))).join(recent, PRODUCT)
 
 
-def _merge_recent_prices(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = stored.unionByName(arrived)
-    counts = both.groupBy(PRODUCT).agg(F.sum("n_rows").alias("n_rows"))
-    return _recent_prices(both.select(PRODUCT, F.inline("recent_rows")), counts)
+def _merge_recent_prices(states: DataFrame) -> DataFrame:
+    counts = states.groupBy(PRODUCT).agg(F.sum("n_rows").alias("n_rows"))
+    return _recent_prices(states.select(PRODUCT, F.inline("recent_rows")), counts)
+
+
+def _ordered_run_bands(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The distinct run bands in line order; they are written again only if their table changes."""
+    files, source = Files(spark), table_path(data_dir, "run_bands")
+    marker = f"{path}/_source-{files.size(source)}-{files.modified_at(source)}"
+    if not files.exists(marker):
+        store(read_run_bands(spark, data_dir).orderBy(LINE), path)
+        files.touch(marker)
+    return spark.read.parquet(path)
+
+
+def _pool_scores(stored: DataFrame, new: DataFrame) -> DataFrame:
+    n_scored = F.sum("n_scored")
+    mean = F.sum(F.col("n_scored") * F.col("mean_iou")) / n_scored
+    days = stored.unionByName(new).groupBy(RUN, DAY)
+    return days.agg(n_scored.alias("n_scored"), mean.alias("mean_iou"))

@@ -24,7 +24,8 @@ from bandcast.plans import (
 from bandcast.schema import HISTORY, SCORING_RECORD
 from bandcast.session import small_table
 from bandcast.sources import workspace
-from bandcast.sources.csv_lines import load_delivery, parse_lines, read_lines, read_panel_csv
+from bandcast.sources.csv_inferred import load_inferred
+from bandcast.sources.csv_lines import load_delivery, parse_lines, read_lines
 from bandcast.sources.files import Files
 from bandcast.sources.tables import read_history
 from bandcast.sources.versioned import VersionedTable, replace_by_key
@@ -122,13 +123,13 @@ def test_columns_are_found_by_their_header(spark, tmp_path):
     path.write_text("row_id,dt,n_stores,product_id,note\n0,2024-07-17,2,31,a\n1,NA,0.5,7,\n")
     expected = [("31", date(2024, 7, 17), 2.0), ("7", None, 0.5)]
 
-    declared = load_delivery(spark, str(path), SCORING_RECORD, str(tmp_path / "loaded"))
+    declared = load_delivery(spark, str(path), SCORING_RECORD, str(tmp_path / "loaded")).records
     assert declared.columns == ["line_no", *SCORING_RECORD.names]
     assert [row[1:] for row in sorted(declared.collect())] == [e + (None,) * 14 for e in expected]
 
-    inferred = read_panel_csv(spark, str(path)).orderBy("line_no")
-    assert [kind for _, kind in inferred.dtypes[2:]] == "bigint date double string string".split()
-    assert inferred.select("product_id", "dt", "n_stores").collect() == expected
+    inferred, _ = load_inferred(read_lines(spark, str(path)), str(tmp_path / "inferred"))
+    assert [kind for _, kind in inferred.dtypes[1:]] == "bigint date double string string".split()
+    assert inferred.orderBy("line_no").select("product_id", "dt", "n_stores").collect() == expected
 
 
 def test_run_submissions_round_trip_exactly_and_repeat(spark, tmp_path):
@@ -186,6 +187,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch, master):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "master", master)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
