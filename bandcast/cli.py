@@ -38,6 +38,7 @@ _OPTIONS = {
     "model_dir": ("--model", {"help": "the model folder written by quantile_boost_fit"}),
     "calibration_dir": ("--calibration", {"help": "the table written by backtest_calibration"}),
     "output_dir": ("--output", {"help": "folder for the tables that the job writes"}),
+    "tolerant": ("--tolerant", {"help": "accept any ids and dated times", "action": "store_true"}),
     "cutoff": ("--cutoff", {"help": "first validation day", "type": date.fromisoformat}),
 }
 

@@ -1,4 +1,4 @@
-"""The working table of a training run: blocks of rows that every pass updates and counts.
+"""The working table of a training run: blocks of rows that every pass counts.
 
 Only here does the library compute on an RDD. The blocks are NumPy arrays that Catalyst can't look
 into, and as a DataFrame they would be planned, converted and copied again in every pass.
@@ -6,11 +6,12 @@ into, and as a DataFrame they would be planned, converted and copied again in ev
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.storagelevel import StorageLevel
 
@@ -21,62 +22,61 @@ MAX_FAN_IN = 32
 
 
 class Block(NamedTuple):
-    """Some thousand rows of one fold. In each array, a column is a row of the data."""
+    """Some ten thousand rows. In each array, a column is a row of the data."""
 
-    fold: int
     # Per input: the row's bin, counted within that input.
     bins: np.ndarray
     # Per target: label minus prediction, or NaN where the row lacks the label.
     residuals: np.ndarray
-    # Per tree that awaits its leaf values: the leaf that the row reaches.
-    leaves: np.ndarray
 
 
-Tally = dict[tuple[str, int], np.ndarray]
-
-
-def add_counts(tally: Tally, more: Tally) -> Tally:
-    """Add integer arrays into a tally, key by key."""
-    for key, counts in more.items():
-        tally[key] = np.add(tally[key], counts, dtype=np.int64) if key in tally else counts
-    return tally
+Tally = TypeVar("Tally")
 
 
 class BlockTable:
     """Blocks stay cached on the executors. A lost one is rebuilt from the last checkpoint."""
 
-    def __init__(self, rows: DataFrame, to_blocks: Callable[[pa.RecordBatch], Iterable[Block]]):
+    def __init__(
+        self, rows: DataFrame, to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
+    ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed = [pickle.dumps(tuple(block)) for block in to_blocks(batch)]
-                yield pa.record_batch({"block": pa.array(packed, pa.binary())})
+            for block in to_blocks(batches):
+                yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
         self._spark = rows.sparkSession
-        self._blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda r: pickle.loads(r[0]))
+        blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_partitions = blocks.getNumPartitions()
         self._superseded, self._checkpoints = [], []
 
     def update(self, change: Callable[[Iterator[Block]], Iterator[Block]]) -> None:
         """Replace the blocks. The work is done by the next ``count``, in the same tasks."""
         self._superseded.append(self._blocks)
-        changed = self._blocks.map(Block._make).mapPartitions(change).map(tuple)
+        changed = self._blocks.mapPartitions(lambda part: map(tuple, change(_as_blocks(part))))
         self._blocks = changed.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def count(self, counter: Callable[[Iterator[Block]], Tally]) -> Tally:
-        """One Spark job: the sum of the tallies of all partitions."""
-        tallies = self._blocks.map(Block._make).mapPartitions(lambda b: [_narrowed(counter(b))])
-        depth = max(math.ceil(math.log(tallies.getNumPartitions(), MAX_FAN_IN)), 1)
-        tally = tallies.treeReduce(add_counts, depth)
+    def count(
+        self, counter: Callable[[Iterator[Block]], Tally], merge: Callable[[list[Tally]], Tally]
+    ) -> Tally:
+        """One Spark job: the merged tallies of all partitions."""
+        tallies = self._blocks.mapPartitionsWithIndex(lambda n, p: [(n, counter(_as_blocks(p)))])
+        n_tallies = self._n_partitions
+        while n_tallies > MAX_FAN_IN:
+            n_tallies = math.ceil(n_tallies / MAX_FAN_IN)
+            tallies = _merge_level(tallies, n_tallies, merge)
+        tally = merge([tally for _, tally in tallies.collect()])
         while self._superseded:
             self._superseded.pop().unpersist()
         return tally
 
     def checkpoint(self) -> None:
         """Cut the lineage with a copy in the shared folder, which takes the last copy's place."""
-        folder, n_partitions = scratch_folder(self._spark), self._blocks.getNumPartitions()
+        folder = scratch_folder(self._spark)
         path = f"{folder.path}/blocks"
         self._blocks.saveAsPickleFile(path, batchSize=1)
         self.close()
-        self._blocks = self._spark.sparkContext.pickleFile(path, 1).coalesce(n_partitions)
+        stored = self._spark.sparkContext.pickleFile(path, 1).coalesce(self._n_partitions)
+        self._blocks = stored.persist(StorageLevel.MEMORY_AND_DISK)
         self._checkpoints.append(folder)
 
     def close(self) -> None:
@@ -87,9 +87,11 @@ class BlockTable:
             self._checkpoints.pop().remove()
 
 
-def _narrowed(tally: Tally) -> Tally:
-    """Each array in the narrowest integer type that holds it."""
-    return {
-        key: counts.astype(np.min_scalar_type(min(counts.min(initial=0), ~counts.max(initial=0))))
-        for key, counts in tally.items()
-    }
+def _as_blocks(stored: Iterator[tuple]) -> Iterator[Block]:
+    """Blocks are stored as plain tuples, which executors can read without this package."""
+    return map(Block._make, stored)
+
+
+def _merge_level(tallies: RDD, n_merged: int, merge: Callable[[list[Tally]], Tally]) -> RDD:
+    regrouped = tallies.map(lambda numbered: (numbered[0] % n_merged, numbered[1]))
+    return regrouped.reduceByKey(lambda left, right: merge([left, right]), n_merged)

@@ -15,7 +15,7 @@ from bandcast.ml.batches import as_list_array, as_matrix, vector
 from bandcast.ml.trees import LEAF, Bins, LeafMasks, Trees
 from bandcast.schema import TREE_NODES
 
-# The bound on what is shipped to every executor: about 140 MB, or 40,000 trees of 63 leaves.
+# The usual bound on what is shipped to executors: about 140 MB, or 40,000 trees of 63 leaves.
 MAX_MODEL_NODES = 5_000_000
 # Masks grow with trees times thresholds, so a large model is evaluated in parts of this size.
 _NODES_PER_PART = 32_768
@@ -33,10 +33,15 @@ class TreeEnsemble:
         self.numbers = np.asarray(numbers, np.int32)
 
     @classmethod
-    def from_table(cls, nodes: DataFrame, features: Sequence[str] | None = None) -> "TreeEnsemble":
+    def from_table(
+        cls,
+        nodes: DataFrame,
+        features: Sequence[str] | None = None,
+        max_nodes: int = MAX_MODEL_NODES,
+    ) -> "TreeEnsemble":
         """Load a stored node table, after checking that it is small enough to ship."""
-        if (n_nodes := nodes.count()) > MAX_MODEL_NODES:
-            raise ValueError(f"A model may have {MAX_MODEL_NODES} nodes, not {n_nodes}.")
+        if (n_nodes := nodes.count()) > max_nodes:
+            raise ValueError(f"A model may have {max_nodes} nodes, not {n_nodes}.")
         return cls.from_arrow(nodes.toArrow(), features)
 
     @classmethod
@@ -75,14 +80,17 @@ class TreeEnsemble:
         compact, _ = trees.take(slice(None))
         return cls(compact, features, roots["bound_name"].to_pylist(), roots["tree_no"].to_numpy())
 
-    def to_table(self, spark: SparkSession, first_id: int = 0) -> DataFrame:
+    def to_table(self, spark: SparkSession) -> DataFrame:
         """The node table that ``from_table`` reads."""
+        return spark.createDataFrame(self.to_arrow(), TREE_NODES)
+
+    def to_arrow(self) -> pa.Table:
         trees = self.trees
         tree, _, _ = trees.layout()
         place, leaf = np.arange(len(tree)), trees.feature == LEAF
-        left, right = trees.children.T.astype(np.int64) + first_id
+        left, right = trees.children.T.astype(np.int64)
         columns = [
-            place + first_id,
+            place,
             pa.array(self.outputs, pa.string()).take(tree),
             self.numbers[tree],
             trees.roots[tree] == place,
@@ -90,8 +98,7 @@ class TreeEnsemble:
             *(pa.array(v, mask=leaf) for v in (trees.threshold, trees.missing_left, left, right)),
             pa.array(trees.value, mask=~leaf),
         ]
-        table = pa.table(columns, TREE_NODES.names).cast(to_arrow_schema(TREE_NODES))
-        return spark.createDataFrame(table, TREE_NODES)
+        return pa.table(columns, TREE_NODES.names).cast(to_arrow_schema(TREE_NODES))
 
     def split_counts(self) -> dict[str, int]:
         """How many nodes test each feature."""
@@ -115,7 +122,7 @@ class TreeEnsemble:
 
         @F.arrow_udf("array<double>")
         def sum_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bins = [_bins_at_thresholds(trees, n_features) for _, trees in parts]
+            bins = [Bins.at_thresholds(trees, n_features) for _, trees in parts]
             masks = [LeafMasks(trees, own) for (_, trees), own in zip(parts, bins)]
             for batch in batches:
                 inputs, sums = as_matrix(batch, n_features), np.zeros((len(batch), n_sums))
@@ -132,7 +139,3 @@ class TreeEnsemble:
         trees, _ = self.trees.take(chosen)
         count = min(len(chosen), len(trees.feature) // _NODES_PER_PART + 1)
         return [trees.take(slice(start, None, count))[0] for start in range(count)]
-
-
-def _bins_at_thresholds(trees: Trees, n_features: int) -> Bins:
-    return Bins([np.unique(trees.threshold[trees.feature == f]) for f in range(n_features)])

@@ -7,6 +7,7 @@ takes one table lookup per input, however deep the tree is, and vectorises acros
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -40,6 +41,16 @@ class Trees:
             value=np.zeros(count),
         )
 
+    @classmethod
+    def concatenate(cls, parts: Sequence["Trees"]) -> "Trees":
+        """The trees of all parts. Their nodes keep their order."""
+        sizes = [len(part.feature) for part in parts]
+        shifts = np.cumsum(sizes) - sizes
+        joined = cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
+        joined.roots += np.repeat(shifts, [len(part.roots) for part in parts])
+        joined.children += np.repeat(shifts, sizes)[:, None]
+        return joined
+
     def split(
         self,
         leaves: np.ndarray,
@@ -122,15 +133,28 @@ class Bins:
         self.first = self.missing - sizes + 1
         self.feature = np.repeat(np.arange(len(cuts)), sizes)
 
+    @classmethod
+    def at_thresholds(cls, trees: Trees, n_features: int) -> "Bins":
+        """The fewest bins that tell apart all the paths through the trees."""
+        return cls([np.unique(trees.threshold[trees.feature == f]) for f in range(n_features)])
+
     def __len__(self) -> int:
         return len(self.feature)
 
-    @property
+    @cached_property
     def upper_edges(self) -> np.ndarray:
         """Per bin, the threshold that sends it and all lower bins of its input to the left."""
         beyond_all = [np.finfo(float).max] * 2
         return np.concatenate([np.append(points, beyond_all) for points in self.cuts])
 
+    def holding(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The bin of each value of the given input, counted across all inputs."""
+        found = self.first[features]
+        for feature in np.unique(features):
+            own = features == feature
+            found[own] += np.searchsorted(self.cuts[feature], values[own])
+        return found
+
     def locate(self, inputs: np.ndarray) -> np.ndarray:
         """Turn a rows-by-inputs matrix, in which NaN is missing, into bins: inputs by rows."""
         found = np.empty(inputs.T.shape, np.int64)
@@ -152,27 +176,31 @@ class LeafMasks:
         words = -(-self.n_leaves // _WORD_BITS)
         first = first + (np.cumsum(words) - words)[tree] * _WORD_BITS
 
-        # One more column, of zeros, stands for the words of a large tree in which no leaf is left.
+        # One more column, without nodes, stands for a large tree's words in which no leaf is left.
         leaves = np.flatnonzero(trees.feature == LEAF)
-        self.values = np.zeros((words.sum(), _WORD_BITS + 1))
-        self.values[np.divmod(first[leaves], _WORD_BITS)] = trees.value[leaves]
-
-        self._masks = {}
-        for feature in np.unique(trees.feature[trees.feature != LEAF]).tolist():
-            nodes, points = np.flatnonzero(trees.feature == feature), bins.cuts[feature]
-            last_left_bin = np.searchsorted(points, trees.threshold[nodes])
-            # A left child is barred from the bin above the threshold upwards, a right child from
-            # the threshold's own bin downwards.
-            left, right = barred = np.zeros((2, len(points) + 2, len(self.values)), np.uint64)
-            missing = np.zeros(len(self.values), np.uint64)
-            for side, child in enumerate(trees.children[nodes].T):
-                which, word, bits = _word_masks(first[child], size[child])
-                np.bitwise_or.at(barred[side], (last_left_bin[which] + 1 - side, word), bits)
-                shunned = trees.missing_left[nodes[which]] == side
-                np.bitwise_or.at(missing, word[shunned], bits[shunned])
-            ruled_out = np.bitwise_or.accumulate(left) | np.bitwise_or.accumulate(right[::-1])[::-1]
-            ruled_out[-1] = missing
-            self._masks[feature] = ~ruled_out
+        self.nodes = np.full((words.sum(), _WORD_BITS + 1), -1)
+        self.nodes[np.divmod(first[leaves], _WORD_BITS)] = leaves
+        self.values = np.append(trees.value, 0.0)[self.nodes]
+
+        # A left child is barred from the bin above the threshold upwards, a right child from the
+        # threshold's own bin downwards.
+        nodes = np.flatnonzero(trees.feature != LEAF)
+        feature = trees.feature[nodes]
+        last_left_bin = bins.holding(feature, trees.threshold[nodes])
+        left, right = barred = np.zeros((2, len(bins), len(self.values)), np.uint64)
+        missing = np.zeros((len(bins.cuts), len(self.values)), np.uint64)
+        for side, child in enumerate(trees.children[nodes].T):
+            which, word, bits = _word_masks(first[child], size[child])
+            np.bitwise_or.at(barred[side], (last_left_bin[which] + 1 - side, word), bits)
+            shunned = trees.missing_left[nodes[which]] == side
+            np.bitwise_or.at(missing, (feature[which[shunned]], word[shunned]), bits[shunned])
+
+        self._masks, accumulate = {}, np.bitwise_or.accumulate
+        for tested in np.unique(feature).tolist():
+            own = slice(bins.first[tested], bins.missing[tested] + 1)
+            ruled_out = accumulate(left[own]) | accumulate(right[own][::-1])[::-1]
+            ruled_out[-1] = missing[tested]
+            self._masks[tested] = ~ruled_out
 
     def reached(self, bins: np.ndarray) -> np.ndarray:
         """Words by rows: the place in the word of the leaf that the row reaches, or else 64."""

@@ -34,18 +34,19 @@ def exact_quantiles(
     wanted: Mapping[str, Quantile],
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per group, with the aggregates in ``also`` and a column per wanted quantile.
 
     Rows with a null group key are left out. The input is scanned several times, so it should be
-    a stored table or cheap to derive from one.
+    a stored table or cheap to derive from one. Passing its ``n_rows`` saves counting them.
     """
     if by:
         rows = rows.dropna(subset=list(by))
     values, levels = zip(*wanted.values())
     bracketed, clamped = rows, values
 
-    undecided = _largest_group(rows, by)
+    undecided = _largest_group(rows, by, rows.count() if n_rows is None else n_rows)
     for bits in _BITS_PER_PASS:
         if undecided <= MAX_GATHERED_VALUES:
             break
@@ -62,8 +63,7 @@ def exact_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, fl
     return exact_quantiles(rows, wanted).first().asDict()
 
 
-def _largest_group(rows: DataFrame, by: Sequence[str]) -> int:
-    n_rows = rows.count()
+def _largest_group(rows: DataFrame, by: Sequence[str], n_rows: int) -> int:
     if not by or n_rows <= MAX_GATHERED_VALUES:
         return n_rows
     return rows.groupBy(*by).count().agg(F.max("count")).first()[0]
@@ -76,7 +76,7 @@ def _brackets(
     buckets = (
         rows.select(*by, F.posexplode(F.array(*values).cast("array<double>")))
         .where(F.col("col").isNotNull())
-        .groupBy(*by, "pos", _rounded(F.col("col"), bits))
+        .groupBy(*by, "pos", leading_bits(F.col("col"), bits))
         .agg(F.count("*").alias("n"), F.min("col").alias("least"), F.max("col").alias("most"))
     )
     n, least, most = F.col("n"), F.col("least"), F.col("most")
@@ -122,7 +122,7 @@ def _clamp(value: Column, bracket: Column) -> Column:
     return F.when(value.isNotNull(), F.greatest(bracket[0], F.least(value, bracket[1])))
 
 
-def _rounded(value: Column, bits: int) -> Column:
+def leading_bits(value: Column, bits: int) -> Column:
     """A key that keeps only the leading bits of a value (Veltkamp's splitting), in order."""
     small = value * 2.0**-53
     widened = small * (2.0 ** (53 - bits) + 1)

@@ -23,13 +23,39 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def passes_in_process(monkeypatch):
+    """Run boosting's passes without Spark, for tests that need a thousand of them on few rows."""
+
+    class LocalBlocks:
+        def __init__(self, rows, to_blocks):
+            self.blocks = list(to_blocks(iter(rows.toArrow().to_batches())))
+
+        def update(self, change):
+            self.blocks = list(change(iter(self.blocks)))
+
+        def count(self, counter, merge):
+            return merge([counter(iter(self.blocks))])
+
+        checkpoint = close = lambda self: None
+
+    monkeypatch.setattr("bandcast.ml.boosting.binning.BlockTable", LocalBlocks)
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -10,11 +10,13 @@ from pyspark import TaskContext
 from bandcast.ml.boosting import BoostingSettings, PinballLoss, Target, binning, blocks, boost
 from bandcast.ml.boosting.blocks import BlockTable
 from bandcast.ml.boosting.curves import loss_curves
+from bandcast.ml.boosting.export import audited_nodes
 from bandcast.ml.diagnostics import IMPORTANCE_SETTINGS, importance_table
 from bandcast.ml.ensemble import TreeEnsemble
 from bandcast.schema import TREE_NODES
 from bandcast.session import small_table
 from bandcast.sources.workspace import materialize
+from tests import plain_booster
 from tests.compare import assert_same_rows, physical_plan, sorted_frame
 
 INPUTS = ("signal", "noise", "flat", "gappy")
@@ -24,7 +26,7 @@ QUICK = BoostingSettings(
     learning_rate=0.15,
     max_leaves=13,
     feature_fraction=0.75,
-    rounds_per_pass=5,
+    lookahead=5,
     rounds_per_checkpoint=20,
 )
 
@@ -92,6 +94,66 @@ def test_trees_keep_their_limits_and_predict_what_a_walk_gives(spark, rows, mode
     assert with_signal / QUICK.rounds == pytest.approx(QUICK.feature_fraction, abs=0.15)
 
 
+def test_every_leaf_follows_from_all_rows_and_all_earlier_trees(rows, model):
+    nodes = sorted_frame(audited_nodes(rows, model, TARGETS), "node_id").set_index("node_id")
+    labelled = sorted_frame(rows).dropna(subset="label")
+    for target in TARGETS:
+        roots = nodes[nodes.is_root & (nodes.bound_name == target.name)].sort_values("tree_no")
+        assert roots.tree_no.tolist() == list(range(QUICK.rounds))
+        assert set(roots.n_rows) == {len(labelled)}
+        start = labelled.label.quantile(target.loss.level)
+        residual = labelled.label - start
+        for root in roots.index:
+            for leaf, reached in walk(nodes, root, labelled):
+                step = leaf.leaf_value - start * (leaf.tree_no == 0)
+                exact = QUICK.learning_rate * residual[reached.index].quantile(target.loss.level)
+                assert leaf.n_rows == len(reached) and abs(step - exact) <= QUICK.leaf_tolerance
+                residual[reached.index] -= step
+
+
+def predictions_by_learner(spark, rows, settings, lookaheads):
+    """Predictions for the training rows and for as many whose ``known`` label is withheld."""
+    target = Target("lo", "known", PinballLoss(0.1), ("signal", "noise", "gappy"))
+    held_out = draw(spark, 13_000, seed=2).selectExpr("*", "double(null) AS known")
+    table = materialize(rows.selectExpr("*", "label AS known").union(held_out).fillna(2, "gappy"))
+    predicted = table
+    for lookahead in lookaheads:
+        trees = boost(table, [target], replace(settings, lookahead=lookahead))
+        predicted = trees.predict(predicted, {"lo": f"ahead_{lookahead}"})
+    frame = predicted.toArrow().to_pandas()
+    bins = binning.Binning.fit(table, [target], settings.max_bins).bins
+    binned = bins.locate(frame[list(target.features)].to_numpy())
+    return frame.assign(plain=plain_booster.predictions(binned, frame.known.values, 0.1, settings))
+
+
+def test_without_lookahead_the_trees_are_those_of_strict_best_first_growth(spark, rows):
+    exact = BoostingSettings(3, 0.5, feature_fraction=1.0, leaf_tolerance=1e-12)
+    frame = predictions_by_learner(spark, rows, exact, [1])
+    np.testing.assert_allclose(frame.ahead_1, frame.plain, atol=1e-9)
+
+
+@pytest.mark.usefixtures("passes_in_process")
+def test_what_lookahead_costs_in_held_out_loss(spark, rows):
+    limits = {8: 1.02, 16: 1.04}
+    frame = predictions_by_learner(spark, rows, BoostingSettings(feature_fraction=1.0), limits)
+
+    def loss(learner):
+        error = (frame.label - frame[learner])[frame.known.isna()]
+        return np.maximum(0.1 * error, -0.9 * error).mean()
+
+    for lookahead, limit in limits.items():
+        assert loss(f"ahead_{lookahead}") / loss("plain") < limit
+
+
+def test_bins_come_from_all_rows(spark):
+    table = spark.range(100_000).selectExpr(
+        "double(id = 77) AS rare", "if(id % 2 = 0, 0, id / 7) AS half_zero", "1.0D AS label"
+    )
+    target = Target("out", "label", PinballLoss(0.5), ("rare", "half_zero"))
+    rare, half_zero = binning.Binning.fit(table, [target], 255).bins.cuts
+    assert rare.tolist() == [0] and half_zero[0] == 0 and len(half_zero) == 254
+
+
 def test_filtering_on_a_prediction_evaluates_the_trees_once(rows, model):
     kept = model.predict(rows, {"lo": "lo", "hi": "hi"}).where("lo < hi")
     assert physical_plan(kept).count("ArrowEvalPython") == 1
@@ -108,10 +170,10 @@ def test_loss_never_rises(rows, model):
 def test_partitioning_lost_blocks_and_failed_tasks_change_nothing(spark, rows, model, monkeypatch):
     count, passes = BlockTable.count, []
 
-    def unreliable_count(table, counter):
+    def unreliable_count(table, counter, merge):
         passes.append(counter)
         if len(passes) != 6:
-            return count(table, counter)
+            return count(table, counter, merge)
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
 
@@ -120,38 +182,39 @@ def test_partitioning_lost_blocks_and_failed_tasks_change_nothing(spark, rows, m
                 raise OSError("a failure made up for the test")
             return counter(part)
 
-        return count(table, failing_once)
+        return count(table, failing_once, merge)
 
     monkeypatch.setattr(BlockTable, "count", unreliable_count)
-    monkeypatch.setattr(binning, "MAX_PARTITION_ROWS", 1_700)
+    monkeypatch.setattr(binning, "MAX_PARTITION_ROWS", 3_500)
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 3)
     again = boost(rows.repartition(5), TARGETS, QUICK)
     assert again.to_table(spark).toArrow().equals(model.to_table(spark).toArrow())
 
 
 def test_stopped_training_continues_to_the_same_trees(spark, rows, model, tmp_path, monkeypatch):
-    count, passes = BlockTable.count, []
+    count, passes, stops = BlockTable.count, [], [InterruptedError]
 
-    def count_until_stopped(table, counter):
+    def count_until_stopped(table, counter, merge):
         passes.append(counter)
-        if len(passes) == 14:
-            raise InterruptedError
-        return count(table, counter)
+        if stops and list(tmp_path.glob("*/finished/40")):
+            raise stops.pop()
+        return count(table, counter, merge)
 
     monkeypatch.setattr(BlockTable, "count", count_until_stopped)
     with pytest.raises(InterruptedError):
         boost(rows, TARGETS, QUICK, str(tmp_path))
-    for _ in range(2):
+    for rounds_left in (20, 0):
+        passes.clear()
         resumed = boost(rows, TARGETS, QUICK, str(tmp_path))
-        assert len(passes) == 14 + 4
-        assert resumed.to_table(spark).toArrow().equals(model.to_table(spark).toArrow())
+        assert sum(len(census.leaf_rows) for census in passes) == 2 * rounds_left
+        assert resumed.to_arrow().equals(model.to_arrow())
 
-    boost(rows.where("line_no < 300"), TARGETS, QUICK, str(tmp_path))
-    assert len(passes) == 14 + 4 + 16, "progress made on other rows must not be picked up"
+    boost(rows.where("line_no < 30"), TARGETS, QUICK, str(tmp_path))
+    assert len(passes) == QUICK.rounds, "progress made on other rows must not be picked up"
 
 
 def test_planted_signal_is_the_most_important_feature(rows):
-    one_by_one = replace(IMPORTANCE_SETTINGS, rounds=10, learning_rate=0.4, rounds_per_pass=1)
+    one_by_one = replace(IMPORTANCE_SETTINGS, rounds=10, learning_rate=0.4, lookahead=1)
     ranked = sorted_frame(importance_table(rows, INPUTS, "label", one_by_one), "importance_rank")
     assert ranked.feature.iloc[[0, -1]].tolist() == ["signal", "flat"]
     assert ranked.split_count.iloc[-1] == 0
@@ -160,7 +223,7 @@ def test_planted_signal_is_the_most_important_feature(rows):
 
 def test_steps_that_could_raise_the_loss_are_refused():
     with pytest.raises(ValueError, match="at most 1"):
-        BoostingSettings(learning_rate=0.1, rounds_per_pass=11)
+        BoostingSettings(learning_rate=1.1)
 
 
 def test_incomplete_stored_trees_score_what_they_can(spark):

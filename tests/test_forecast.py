@@ -6,17 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from bandcast import cli
-from bandcast.ml.boosting import BoostingSettings
+from bandcast.ml.ablation import VARIANTS
+from bandcast.ml.boosting import BoostingSettings, boost
 from bandcast.ml.boosting.curves import loss_curves
+from bandcast.ml.ensemble import TreeEnsemble
 from bandcast.ml.forecaster import BoostedBandModel, BoostedBands, band_targets
 from bandcast.plans import features, forecast, ingest_sql
-from bandcast.schema import CUTOFF
+from bandcast.schema import CUTOFF, TREE_NODES
 from bandcast.sources.tables import read_history, read_scoring
 from tests.compare import assert_same_rows, rows_of, run_sql, sorted_frame
 from tests.tables import write_tables
 
 # Tests of how the jobs fit together train briefly. Accuracy is tested with the real settings.
-BRIEF = BoostingSettings(rounds=12, learning_rate=0.5, max_leaves=16, rounds_per_pass=2)
+BRIEF = BoostingSettings(rounds=12, learning_rate=0.5, max_leaves=16, lookahead=3)
 
 
 def mean_iou(truth, low, high):
@@ -51,6 +53,7 @@ def test_full_models_beat_a_constant_band_on_held_out_rows(spark, medium_dir):
     assert mean_iou(bands, bands.raw_p05, bands.raw_p95) > mean_iou(bands, *medians) + 0.15
 
 
+@pytest.mark.usefixtures("passes_in_process")
 def test_full_training_halves_the_loss_and_stores_its_model(spark, small_dir, backtest, tmp_path):
     curves = forecast.quantile_boost_fit(spark, small_dir, str(tmp_path)).toArrow()
     usable = rows_of(small_dir, "usable")
@@ -69,7 +72,7 @@ def test_full_training_halves_the_loss_and_stores_its_model(spark, small_dir, ba
 
     grid, folder = backtest
     stored = (f"{tmp_path}/model", f"{folder}/calibration")
-    bands = sorted_frame(forecast.saved_model_forecast(spark, small_dir, *stored).dropna())
+    bands = sorted_frame(forecast.score_saved_model(spark, small_dir, *stored).dropna())
     (chosen,) = grid.loc[grid.chosen, ["shift_pct", "width_pct"]].to_numpy()
     assert len(bands) == len(rows_of(small_dir, "scoring"))
     np.testing.assert_allclose([bands.price_p05, bands.price_p95], calibrated(bands, *chosen))
@@ -146,7 +149,7 @@ def test_command_turns_csv_files_into_one_submission(spark, awkward, awkward_dir
             f"--history={tmp_path}/history_csv",
             f"--scoring={tmp_path}/scoring_csv",
             f"--output={output}",
-            "--boosting=rounds=6,learning_rate=0.3,max_leaves=4,rounds_per_pass=3",
+            "--boosting=rounds=6,learning_rate=0.3,max_leaves=4,lookahead=3",
         ]
     )
     submission = pd.read_csv(output / "submission.csv")
@@ -157,11 +160,37 @@ def test_command_turns_csv_files_into_one_submission(spark, awkward, awkward_dir
     assert len(pq.read_table(output / "scoring" / "rejected")) > 0
 
 
-def test_ablation_starts_from_the_plain_backtest(spark, awkward_dir, backtest):
+def test_a_stored_model_forecasts_and_exports_what_a_fresh_one_does(spark, small_dir, tmp_path):
+    fresh = forecast.forecast_submission(spark, small_dir, settings=BRIEF)
+    stored = forecast.saved_model_forecast(spark, small_dir, str(tmp_path), settings=BRIEF)
+    assert_same_rows(stored, fresh)
+
+    nodes = forecast.band_model_trees(spark, small_dir, str(tmp_path), settings=BRIEF)
+    raw = {"price_p05": "raw_p05", "price_p95": "raw_p95"}
+    bands = TreeEnsemble.from_table(nodes).predict(features.scoring_features(spark, small_dir), raw)
+    assert nodes.columns == [*TREE_NODES.names, "n_rows"]
+    assert_same_rows(*(table.select("line_no", *raw.values()) for table in (bands, fresh)))
+
+
+def test_line_tables_give_one_band_per_accepted_record(spark, small_dir):
+    bands = sorted_frame(forecast.forecast_from_csv(spark, small_dir, settings=BRIEF), "row_id")
+    assert bands.row_id.tolist() == list(range(len(run_sql(small_dir, ingest_sql.SCORING_RECORDS))))
+    assert bands.price_p05.between(0.01, bands.price_p95 - 0.01 + 1e-12).all()
+
+
+def test_ablation_starts_from_the_plain_backtest(spark, awkward_dir, backtest, monkeypatch):
+    models = []
+
+    def recorded_boost(*arguments):
+        models.append(boost(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr("bandcast.ml.ablation.boost", recorded_boost)
     ablation = forecast.feature_ablation(spark, awkward_dir, settings=BRIEF)
     variants, grid = sorted_frame(ablation, "variant").set_index("variant"), backtest[0]
     assert variants.n_inputs.to_dict() == {
         "all_inputs": 23,
+        "last_price": 0,
         "without_cycles": 19,
         "without_flags": 21,
         "without_lags": 19,
@@ -170,6 +199,17 @@ def test_ablation_starts_from_the_plain_backtest(spark, awkward_dir, backtest):
     lost = variants.mean_iou["all_inputs"] - variants.mean_iou
     np.testing.assert_allclose(variants.iou_lost, lost)
 
+    nodes = models[0].to_arrow().to_pandas()
+    for variant, dropped in VARIANTS.items():
+        assert not nodes.feature[nodes.bound_name.str.startswith(variant)].isin(dropped).any()
+    assert nodes.feature.isin(VARIANTS["without_lags"]).any()
+
+    later = sorted_frame(features.validation_features(spark, awkward_dir))
+    carried = later.assign(raw_p05=later.price_p05_lag1, raw_p95=later.price_p95_lag1)
+    baseline = variants.loc["last_price"]
+    bands = calibrated(carried, baseline.shift_pct, baseline.width_pct)
+    assert baseline.mean_iou == pytest.approx(mean_iou(rows_of(awkward_dir, "validation"), *bands))
+
 
 def test_every_job_has_a_command(capsys):
     with pytest.raises(SystemExit):
