@@ -1,9 +1,10 @@
 """The Euclidean silhouette (Rousseeuw, 1987) of weighted points.
 
 A point's silhouette needs its mean distance to every group, so the exact value takes quadratic
-work. Points are dealt into blocks, and each task reduces one block of probes against one block of
-anchors to sums per group: pairs of points are never emitted or shuffled. The estimate does the
-same on weighted samples of bounded size, so its cost stops growing with the number of points.
+work. Points are dealt into large blocks, and each unordered pair of blocks meets in one task,
+which reduces their distances to sums per point and group, for both blocks at once. Pairs of points
+are never emitted or shuffled. The estimate does the same on a weighted sample whose size follows
+from a tolerance, so its cost stops growing with the number of points.
 """
 
 import math
@@ -11,25 +12,24 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandcast.functions.numeric import uniform_hash
-from bandcast.ml.batches import as_matrix, vector
+from bandcast.ml.batches import as_list_array, as_matrix, vector
 from bandcast.operators.joins import lookup_join
-from bandcast.session import concurrently
-from bandcast.sources.workspace import materialize
+from bandcast.sources.workspace import materialize, staged
 
-# Sample sizes per group. Silhouettes spread by about 0.3, which leaves a standard error of 0.004.
-PROBES_PER_GROUP = 8_192
-ANCHORS_PER_GROUP = 32_768
-
-PROBES_PER_BLOCK = 1_024
-ANCHORS_PER_BLOCK = 16_384
-_PAIRS_PER_STEP = 1 << 16
+POINTS_PER_BLOCK = 32_768
+# The tolerance is this many standard errors of a mean of silhouettes that spread by this much.
+_STANDARD_ERRORS, _SPREAD = 5, 0.5
+_PAIRS_PER_STEP = 1 << 17
 _MAX_TASKS = 100_000
 
-_SUMS = "key long, own long, weight double, other long, distance double, size double"
+_SUMS = (
+    "key long, own long, weight double, "
+    "other array<long>, distance array<double>, size array<double>"
+)
 
 
 def exact_silhouettes(
@@ -40,24 +40,37 @@ def exact_silhouettes(
     A point of weight n stands for n equal rows. The silhouette is null if there is only one group.
     """
     points = _canonical(points, names, key, group, weight)
-    return _by_group(points, _point_silhouettes(points, points), group)
+    return _by_group(points, _point_silhouettes(points), group)
 
 
 def estimated_silhouettes(
-    points: DataFrame, names: Sequence[str], key: str, group: str, weight: str, seed: int = 42
+    points: DataFrame,
+    names: Sequence[str],
+    key: str,
+    group: str,
+    weight: str,
+    tolerance: float = 0.02,
+    seed: int = 42,
 ) -> DataFrame:
-    """Like ``exact_silhouettes``, from samples of the groups that are too large to use whole."""
-    if points.count() <= PROBES_PER_GROUP:
-        return exact_silhouettes(points, names, key, group, weight)
+    """Like ``exact_silhouettes``, to within the tolerance, from a sample of each group.
+
+    Heavy points and those far from the origin, which dominate mean distances, are likelier to be
+    drawn. Drawn points are reweighted so that all sums stay unbiased.
+    """
     points = _canonical(points, names, key, group, weight)
-    # Far points dominate mean distances, so they are likelier to become anchors.
+    sample_size = (_STANDARD_ERRORS * _SPREAD / tolerance) ** 2
     reach = 1 + F.sqrt(sum(F.col("point")[i] ** 2 for i in range(len(names))))
-    probes, anchors = concurrently(
-        points.sparkSession,
-        lambda: _draw(points, F.col("weight"), PROBES_PER_GROUP, seed),
-        lambda: _draw(points, F.col("weight") * reach, ANCHORS_PER_GROUP, seed + 1),
-    )
-    return _by_group(points, _point_silhouettes(probes, anchors), group)
+    importance = F.col("weight") * reach
+    share = F.greatest(importance / F.col("total"), 1 / F.col("n_points"))
+    chance = F.least(sample_size * share, F.lit(1.0))
+    sizes = [F.sum(importance).alias("total"), F.count("*").alias("n_points")]
+    with staged(points.groupBy("own").agg(*sizes)) as totals:
+        sample = materialize(
+            lookup_join(points, totals, ["own"])
+            .where(uniform_hash(seed, "key") < chance)
+            .select("key", "own", (F.col("weight") / chance).alias("weight"), "point")
+        )
+    return _by_group(points, _point_silhouettes(sample), group)
 
 
 def _canonical(
@@ -71,34 +84,21 @@ def _canonical(
     )
 
 
-def _draw(points: DataFrame, importance: Column, size: int, seed: int) -> DataFrame:
-    """Sample each group in proportion to importance, reweighting so that sums stay unbiased."""
-    totals = points.groupBy("own").agg(F.count("*").alias("n"), F.sum(importance).alias("total"))
-    proportional = F.least(size * importance / F.col("total"), F.lit(1.0))
-    chance = F.when(F.col("n") <= size, 1.0).otherwise(proportional)
-    return materialize(
-        lookup_join(points, materialize(totals), ["own"])
-        .where(uniform_hash(seed, "key") < chance)
-        .select("key", "own", (F.col("weight") / chance).alias("weight"), "point")
-    )
-
-
-def _point_silhouettes(probes: DataFrame, anchors: DataFrame) -> DataFrame:
-    down = max(math.ceil(probes.count() / PROBES_PER_BLOCK), 1)
-    across = max(math.ceil(anchors.count() / ANCHORS_PER_BLOCK), 1)
-
-    def tiled(points: DataFrame, blocks: int, stride: int, copies: int, step: int) -> DataFrame:
-        first = F.pmod(F.xxhash64("key"), F.lit(blocks)) * stride
-        tiles = F.sequence(first, first + (copies - 1) * step, F.lit(step))
-        copied = points.withColumn("tile", F.explode(tiles))
-        return copied.repartition(min(down * across, _MAX_TASKS), "tile")
-
-    rows = tiled(probes, blocks=down, stride=across, copies=across, step=1)
-    columns = tiled(anchors, blocks=across, stride=1, copies=down, step=across)
+def _point_silhouettes(points: DataFrame) -> DataFrame:
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(points.count() / POINTS_PER_BLOCK), math.isqrt(2 * cores))
+    block, partner = F.col("block"), F.col("partner")
+    low, high = F.least(block, partner), F.greatest(block, partner)
     sums = (
-        rows.groupBy("tile")
-        .cogroup(columns.toDF(*columns.columns).groupBy("tile"))
+        points.withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .repartitionById(min(math.comb(n_blocks + 1, 2), _MAX_TASKS), "tile")
+        .groupBy("tile")
         .applyInArrow(_distance_sums, _SUMS)
+        # One row per point and tile is shuffled, and only then split into its groups.
+        .repartition("key")
+        .select("key", "own", "weight", F.inline(F.arrays_zip("other", "distance", "size")))
         .groupBy("key", "own", "weight", "other")
         .agg(F.sum("distance").alias("distance"), F.sum("size").alias("size"))
     )
@@ -111,29 +111,42 @@ def _point_silhouettes(probes: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def _distance_sums(probes: pa.Table, anchors: pa.Table) -> pa.Table:
-    """For each probe and group of anchors: the weighted sum of distances, and the total weight."""
-    anchors = anchors.sort_by([("own", "ascending"), ("key", "ascending")])
-    groups, starts = np.unique(anchors["own"].to_numpy(), return_index=True)
-    weights = anchors["weight"].to_numpy()
-    sums = np.zeros((len(probes), len(groups)))
-    if sums.size:
-        width = len(probes["point"][0])
-        here = as_matrix(probes["point"], width)
-        there = as_matrix(anchors["point"], width).T.copy()
-        step = _PAIRS_PER_STEP // len(anchors) + 1
-        for start in range(0, len(here), step):
-            some = slice(start, start + step)
-            squares = sum((here[some, axis, None] - there[axis]) ** 2 for axis in range(width))
-            sums[some] = np.add.reduceat(np.sqrt(squares) * weights, starts, axis=1)
-    probe, group = np.indices(sums.shape).reshape(2, -1)
-    return (
-        probes.select(["key", "own", "weight"])
-        .take(probe)
-        .append_column("other", pa.array(groups[group]))
-        .append_column("distance", pa.array(sums.ravel()))
-        .append_column("size", pa.array(np.add.reduceat(weights, starts)[group]))
-    )
+class _Block:
+    """The points of a block in the order of their groups."""
+
+    def __init__(self, rows: pa.Table, width: int):
+        self.rows = rows.sort_by([("own", "ascending"), ("key", "ascending")])
+        self.axes = as_matrix(self.rows["point"], width).T.copy()
+        self.weights = self.rows["weight"].to_numpy()
+        self.groups, self.starts = np.unique(self.rows["own"].to_numpy(), return_index=True)
+
+    def report(self, sums: np.ndarray, other: "_Block") -> pa.Table:
+        """Each point's summed distances to the other block's groups, with their weights."""
+        sizes = np.add.reduceat(other.weights, other.starts)
+        table = self.rows.select(["key", "own", "weight"])
+        for name, values in {"other": other.groups, "distance": sums, "size": sizes}.items():
+            table = table.append_column(name, as_list_array(np.broadcast_to(values, sums.shape)))
+        return table
+
+
+def _distance_sums(tile: pa.Table) -> pa.Table:
+    block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
+    width = len(tile["point"][0])
+    sides = (block <= partner, block >= partner)
+    here, there = (_Block(tile.filter(side), width) for side in sides)
+    outward = np.zeros((len(here.weights), len(there.groups)))
+    inward = np.zeros((len(here.groups), len(there.weights)))
+    step = _PAIRS_PER_STEP // max(len(there.weights), 1) + 1
+    for group, (first, end) in enumerate(zip(here.starts, [*here.starts[1:], len(outward)])):
+        for start in range(first, end, step):
+            some = slice(start, min(start + step, end))
+            gaps = (mine[some, None] - theirs for mine, theirs in zip(here.axes, there.axes))
+            distances = np.sqrt(sum(map(np.square, gaps)))
+            outward[some] = np.add.reduceat(distances * there.weights, there.starts, axis=1)
+            inward[group] += here.weights[some] @ distances
+    if block[0] == partner[0]:
+        return here.report(outward, there)
+    return pa.concat_tables([here.report(outward, there), there.report(inward.T, here)])
 
 
 def _by_group(points: DataFrame, silhouettes: DataFrame, group: str) -> DataFrame:

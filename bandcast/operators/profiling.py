@@ -76,16 +76,22 @@ def density_grids(
     views: Mapping[str, tuple[Column, Column]],
     bins: int = 100,
     also: Sequence[Column] = (),
+    by: Sequence[str] = (),
+    weight: Column | None = None,
 ) -> DataFrame:
-    """For each ``name: (x, y)``, the rows in every occupied cell of a square grid."""
+    """For each ``name: (x, y)``, the rows in every occupied cell of a square grid.
+
+    The groups of ``by`` are counted apart, on the same grid. A row may stand for ``weight`` rows.
+    """
     axes = [axis for pair in views.values() for axis in pair]
     binned = [equal_width_bin(axis, *ends, bins) for axis, ends in zip(axes, _extremes(rows, axes))]
     cells = [
         {"view_name": F.lit(name), "x_bin": x, "y_bin": y}
         for name, x, y in zip(views, binned[::2], binned[1::2])
     ]
-    grouped = rows.select("*", as_rows(cells)).groupBy(*cells[0])
-    return grouped.agg(F.count("*").alias("n_rows"), *also)
+    grouped = rows.select("*", as_rows(cells)).groupBy("view_name", *by, "x_bin", "y_bin")
+    n_rows = F.count("*") if weight is None else F.sum(weight)
+    return grouped.agg(n_rows.alias("n_rows"), *also)
 
 
 def describe(rows: DataFrame, value: Column, prefix: str) -> DataFrame:

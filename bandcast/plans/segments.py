@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandcast.functions.bands import Band
-from bandcast.functions.numeric import number
+from bandcast.functions.numeric import number, steady_mean
 from bandcast.ml import segments
 from bandcast.ml.features import training_forest
 from bandcast.ml.isolation import SCORE, flag_anomalies
 from bandcast.ml.silhouette import estimated_silhouettes, exact_silhouettes
 from bandcast.operators.cleaning import keep_ordered_bands, valid_rows
+from bandcast.operators.joins import lookup_join
 from bandcast.operators.profiling import density_grids
 from bandcast.operators.sampling import slice_rows
 from bandcast.operators.summaries import band_means
@@ -29,7 +30,7 @@ from bandcast.schema import (
     WEATHER,
 )
 from bandcast.sources.tables import read_history
-from bandcast.sources.workspace import output_folder, store
+from bandcast.sources.workspace import materialize, output_folder, store
 
 
 def training_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +106,22 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the clusters lie, on grids of band bottom against band top.
+
+    ``product_means`` places each valid row at its product's mean band, by product cluster.
+    ``row_prices`` places it at its own band, by row cluster.
+    """
+    rows = valid_rows(read_history(spark, data_dir))
+    clusterings = segments.Clusterings.fit(rows)
+    means = rows.groupBy(PRODUCT).agg(
+        F.count("*").alias("n_rows"), *(steady_mean(F.col(price)).alias(price) for price in PRICES)
+    )
+    products = materialize(lookup_join(means, clusterings.products, [PRODUCT]))
+    own = rows.withColumns({"n_rows": F.lit(1), "cluster_id": clusterings.of_row})
+    return _cluster_grid("product_means", products).union(_cluster_grid("row_prices", own))
+
+
 def group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each management group stands apart in price behaviour.
 
@@ -118,6 +135,18 @@ def approx_group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return _management_groups(read_history(spark, data_dir), estimated_silhouettes)
 
 
+def _cluster_grid(view: str, points: DataFrame) -> DataFrame:
+    """The occupied cells of each cluster, for points that each stand for ``n_rows`` rows."""
+    n_rows = F.col("n_rows")
+    measures = [
+        F.count_distinct(PRODUCT).alias("n_products"),
+        (F.sum(n_rows * F.col(LOW)) / F.sum(n_rows)).alias("mean_p05"),
+        (F.sum(n_rows * F.col(HIGH)) / F.sum(n_rows)).alias("mean_p95"),
+    ]
+    axes = {view: (F.col(LOW), F.col(HIGH))}
+    return density_grids(points, axes, also=measures, by=["cluster_id"], weight=n_rows)
+
+
 def _management_groups(history: DataFrame, measure: Callable[..., DataFrame]) -> DataFrame:
     """A product that moved between groups counts in the one with the least id."""
     group = F.coalesce(F.min(MANAGEMENT_GROUP), F.lit(0)).alias(MANAGEMENT_GROUP)

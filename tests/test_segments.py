@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from bandcast.ml import clustering, silhouette
 from bandcast.ml.isolation import IsolationForest, flag_anomalies
-from bandcast.ml.segments import ROW_PROFILE
+from bandcast.ml.segments import ROW_PROFILE, row_cluster
+from bandcast.operators.cleaning import valid_rows
 from bandcast.plans import diagnostics, enrichment, exploration, segments, segments_sql
 from bandcast.session import small_table
+from bandcast.sources.tables import read_history
 from tests.compare import assert_same_rows, rows_of, run_sql, sorted_frame
 
 
@@ -113,11 +115,38 @@ def test_flagged_rows_are_written_apart(spark, awkward_dir, tmp_path):
     assert_same_rows(written, flagged.select("line_no"))
 
 
-def test_row_clusters_converge_from_a_poor_sample(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(clustering, "SAMPLE_POINTS", 300)
+def test_row_clusters_converge_alike_for_any_partitioning(spark, awkward_dir):
     labels = sorted_frame(segments.row_clusters(spark, awkward_dir)).product_cluster.to_numpy()
     points = rows_of(awkward_dir, "valid", ", ".join(ROW_PROFILE)).to_numpy()
     assert_converged_clusters(points, labels)
+    shuffled = valid_rows(read_history(spark, awkward_dir)).repartition(13)
+    again = sorted_frame(shuffled.select("line_no", row_cluster(shuffled).alias("label")))
+    assert again.label.tolist() == labels.tolist()
+
+
+def test_kmeans_reports_that_it_was_stopped_early(spark, caplog):
+    table = plane(spark, np.random.default_rng(0).uniform(size=(500, 2)))
+    hasty = clustering.KMeansSettings(max_steps=2)
+    clustering.kmeans_labels(table, ["x", "y"], "line_no", settings=hasty)
+    assert "not settled after 2 steps" in caplog.text
+
+
+def test_cluster_grids_count_every_row_in_both_views(spark, small_dir):
+    rows = rows_of(small_dir, "ordered", "product_id, price_p05, price_p95")
+    products = sorted_frame(segments.product_clusters(spark, small_dir), "product_id")
+    of_product = rows.product_id.map(products.set_index("product_id").cluster_id)
+    of_row = sorted_frame(segments.row_clusters(spark, small_dir)).product_cluster
+    views = {
+        "product_means": (rows.groupby("product_id").transform("mean"), of_product),
+        "row_prices": (rows[["price_p05", "price_p95"]], of_row),
+    }
+    found = sorted_frame(segments.cluster_density(spark, small_dir), "cluster_id", "x_bin", "y_bin")
+    for name, (points, clusters) in views.items():
+        bins = np.floor((points - points.min()) / (points.max() - points.min()) * 100).clip(0, 99)
+        cells = points.join(rows.product_id).groupby([clusters, *(bins[axis] for axis in bins)])
+        counts, means = cells.product_id.agg(["size", "nunique"]), cells[list(points)].mean()
+        expected = np.column_stack([counts.reset_index(), means])
+        np.testing.assert_allclose(found[found.view_name == name].iloc[:, 1:], expected, atol=1e-9)
 
 
 def test_product_clusters_weigh_products_by_their_rows(spark, small_dir):
@@ -133,8 +162,7 @@ def test_product_clusters_weigh_products_by_their_rows(spark, small_dir):
 
 
 @pytest.mark.parametrize("n_distinct", [1, 3, 5])
-def test_points_that_the_sample_misses_still_get_clusters(spark, monkeypatch, n_distinct):
-    monkeypatch.setattr(clustering, "SAMPLE_POINTS", 20)
+def test_rare_points_still_get_clusters(spark, n_distinct):
     places = [0] * 3_000 + list(range(n_distinct))
     table = plane(spark, [(place + 0.1, 0.7) for place in places])
     labels = clustering.kmeans_labels(table, ["x", "y"], "line_no")
@@ -142,8 +170,7 @@ def test_points_that_the_sample_misses_still_get_clusters(spark, monkeypatch, n_
 
 
 def test_silhouette_of_weighted_points_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(silhouette, "PROBES_PER_BLOCK", 25)
-    monkeypatch.setattr(silhouette, "ANCHORS_PER_BLOCK", 20)
+    monkeypatch.setattr(silhouette, "POINTS_PER_BLOCK", 10)
     random = np.random.default_rng(2)
     # Three loose groups, a lone point, and two groups that lie on the very same spot.
     groups = np.r_[random.integers(0, 3, 60), 3, 4, 5]
@@ -161,13 +188,11 @@ def test_silhouette_of_weighted_points_across_blocks(spark, monkeypatch):
     assert alone.collect() == [(5, 3, None)]
 
 
-def test_estimated_silhouette_is_close_when_groups_are_sampled(spark, monkeypatch):
-    monkeypatch.setattr(silhouette, "PROBES_PER_GROUP", 3_000)
-    monkeypatch.setattr(silhouette, "ANCHORS_PER_GROUP", 5_000)
+def test_estimated_silhouette_is_close_at_its_real_sample_size(spark):
     random = np.random.default_rng(3)
-    groups = random.choice(3, 20_000, p=[0.55, 0.44, 0.01])
-    points = random.standard_t(3, (20_000, 2)) + 2 * groups[:, None]
-    table = plane(spark, points, groups, np.r_[50_000, random.integers(1, 10, 19_999)])
+    groups = random.choice(3, 70_000, p=[0.7, 0.29, 0.01])
+    points = random.standard_t(3, (70_000, 2)) + 2 * groups[:, None]
+    table = plane(spark, points, groups, np.r_[50_000, random.integers(1, 10, 69_999)])
     exact, estimate = (
         sorted_frame(measure(table, ["x", "y"], "line_no", "g", "w"), "g")
         for measure in (silhouette.exact_silhouettes, silhouette.estimated_silhouettes)
