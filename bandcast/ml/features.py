@@ -9,20 +9,19 @@ not reproduce the training table.
 from datetime import date
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bandcast.functions.bands import Band
 from bandcast.functions.calendar import calendar_parts, cyclic_encode
-from bandcast.functions.numeric import number
-from bandcast.ml.isolation import IsolationForest, anomaly_flag
+from bandcast.functions.numeric import indicator, number
+from bandcast.ml.isolation import CONTAMINATION, SCORE, IsolationForest
 from bandcast.operators import series
-from bandcast.operators.cleaning import drop_incomplete, split_at
 from bandcast.operators.encoding import code_column, encode_categories, fit_vocabulary
 from bandcast.operators.joins import lookup_join
-from bandcast.operators.last_prices import LastPriceModel
-from bandcast.operators.quantiles import exact_medians
-from bandcast.operators.widths import CATEGORY_WIDTH, category_widths
+from bandcast.operators.last_prices import LastPriceModel, last_observation
+from bandcast.operators.quantiles import Quantile, exact_quantiles
+from bandcast.operators.widths import CATEGORY_WIDTH
 from bandcast.schema import (
     COVARIATES,
     CUTOFF,
@@ -37,7 +36,7 @@ from bandcast.schema import (
     TEMPERATURE,
 )
 from bandcast.session import concurrently, small_table
-from bandcast.sources.workspace import materialize, store
+from bandcast.sources.workspace import materialize, staged, store
 
 SEED = 322
 
@@ -69,36 +68,28 @@ class FeatureBuilder(Estimator):
     """Fits the lookups that scoring needs, and builds the training table.
 
     Band widths are fitted on the rows before ``width_cutoff``, so that they stay the ones that a
-    calibration was chosen with; ``None`` fits them on all rows. ``widths_by_code`` files each
-    width under its category's code although scoring looks it up by id. That mixes categories up,
-    and only serves to reproduce forecasts that were made that way.
+    calibration was chosen with; ``None`` fits them on all rows.
     """
 
-    def __init__(
-        self, width_cutoff: date | None = CUTOFF, widths_by_code: bool = False, seed: int = SEED
-    ):
+    def __init__(self, width_cutoff: date | None = CUTOFF, seed: int = SEED):
         super().__init__()
-        self.width_cutoff, self.widths_by_code, self.seed = width_cutoff, widths_by_code, seed
+        self.width_cutoff, self.seed = width_cutoff, seed
 
     def _fit(self, dataset: DataFrame) -> "FeatureModel":
         usable = series.usable_rows(dataset.select(LINE, PRODUCT, DAY, *PRICES, *LEVELS))
-        return self._fit_usable(materialize(usable))
+        with staged(usable) as stored:
+            return self._fit_lookups(stored, is_usable=F.lit(True))[0]
 
     def training_table(self, history: DataFrame) -> tuple[DataFrame, "FeatureModel"]:
         """The labelled inputs of every row that has both lags, and the fitted lookups."""
-        spark, band = history.sparkSession, Band.of()
+        band, has_lags = Band.of(), Band.of(LAGS).complete
         history = history.select(LINE, PRODUCT, DAY, *PRICES, *COVARIATES, *LEVELS)
+        scored = self._score_series(history)
         # Flags and widths are taken over all rows, before those without lags are dropped.
-        scored, widths = concurrently(
-            spark,
-            lambda: self._score_series(history),
-            lambda: materialize(category_widths(history).drop("n_widths")),
-        )
-        usable = drop_incomplete(scored, LAGS)
-        is_anomaly, model = concurrently(
-            spark, lambda: anomaly_flag(scored), lambda: self._fit_usable(usable)
-        )
-        table = lookup_join(usable, widths, [FINEST_CATEGORY]).withColumns(
+        cut = Quantile(F.col(SCORE), 1 - CONTAMINATION)
+        model, widths, found = self._fit_lookups(scored, has_lags, anomaly_cut=cut)
+        is_anomaly = indicator(F.col(SCORE) > number(found["anomaly_cut"]))
+        table = lookup_join(scored.where(has_lags), widths, [FINEST_CATEGORY]).withColumns(
             {RELATIVE_RANGE: band.relative(band.width), "is_anomaly": is_anomaly, **model_cycles()}
         )
         encoded = encode_categories(table, model.vocabulary)
@@ -117,25 +108,39 @@ class FeatureBuilder(Estimator):
         )
         return materialize(forest.transform(windowed))
 
-    def _fit_usable(self, usable: DataFrame) -> "FeatureModel":
-        early = usable if self.width_cutoff is None else split_at(usable, self.width_cutoff)[0]
-        return FeatureModel(
-            *concurrently(
-                usable.sparkSession,
-                lambda: LastPriceModel.of_usable_rows(usable),
-                lambda: materialize(fit_vocabulary(usable)),
-                lambda: materialize(self._widths(early)),
-                lambda: exact_medians(early, {"width": Band.of().width})["width"],
-            )
+    def _fit_lookups(
+        self, rows: DataFrame, is_usable: Column, **more: Quantile
+    ) -> tuple["FeatureModel", DataFrame, Row]:
+        """The lookups of a stored table's usable rows; all quantiles share their passes.
+
+        Also returns the category widths over all rows, and a row with the ``more`` quantiles.
+        """
+        usable, width, n_rows = rows.where(is_usable), Band.of().width, rows.count()
+        is_early = is_usable & (F.col(DAY) < self.width_cutoff) if self.width_cutoff else is_usable
+        early_width = {"early_width": Quantile(F.when(is_early, width))}
+        usable_prices = (Quantile(F.when(is_usable, F.col(price))) for price in PRICES)
+        prices = dict(zip(LAST_PRICES, usable_prices))
+
+        def by_category() -> DataFrame:
+            wanted = {CATEGORY_WIDTH: Quantile(width), **early_width}
+            seen = [F.bool_or(is_early).alias("seen_early")]
+            return materialize(exact_quantiles(rows, wanted, [FINEST_CATEGORY], seen, n_rows))
+
+        snapshot, vocabulary, widths, found = concurrently(
+            rows.sparkSession,
+            lambda: materialize(last_observation(usable)),
+            lambda: materialize(fit_vocabulary(usable)),
+            by_category,
+            lambda: exact_quantiles(rows, prices | early_width | more, n_rows=n_rows).first(),
         )
-
-    def _widths(self, rows: DataFrame) -> DataFrame:
-        if self.widths_by_code:
-            vocabulary = materialize(fit_vocabulary(rows, [FINEST_CATEGORY]))
-            encoded = encode_categories(rows, vocabulary, [FINEST_CATEGORY])
-            code = F.col(code_column(FINEST_CATEGORY)).cast("long")
-            rows = encoded.withColumn(FINEST_CATEGORY, code)
-        return category_widths(rows).drop("n_widths")
+        early = widths.where("seen_early").select(FINEST_CATEGORY, "early_width")
+        model = FeatureModel(
+            LastPriceModel(snapshot, {name: found[name] for name in LAST_PRICES}),
+            vocabulary,
+            early.toDF(FINEST_CATEGORY, CATEGORY_WIDTH),
+            found["early_width"],
+        )
+        return model, widths.select(FINEST_CATEGORY, CATEGORY_WIDTH), found
 
 
 class FeatureModel(Model):

@@ -40,7 +40,10 @@ def keep_ordered_bands(rows: DataFrame) -> DataFrame:
 
 def drop_incomplete(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows that have a value in each of the columns."""
-    return rows.dropna(subset=list(names))
+    # Unlike ``dropna``, these tests reach a Parquet scan.
+    for name in names:
+        rows = rows.where(F.col(name).isNotNull())
+    return rows
 
 
 def fill_constant(

@@ -59,7 +59,7 @@ def encode_categories(
         )
     unseen = sum(indicator(F.col(name).isNull()) for name in names)
     filled = {name: F.coalesce(name, F.lit(0)) for name in names}
-    return rows.withColumns({"n_unseen": unseen, **filled}).drop("_id_text")
+    return rows.withColumns({"n_unseen": unseen, **filled})
 
 
 def find_unseen_ids(rows: DataFrame, fitted_rows: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from bandcast.schema import (
     LINE,
     LOW,
     PREDICTED_PRICES,
-    PRICES,
     PRODUCT,
     QUANTILE_LEVELS,
     RUN,
@@ -28,7 +27,7 @@ from bandcast.sources.workspace import materialize
 
 
 def scored_matches(bands: DataFrame, history: DataFrame) -> DataFrame:
-    """The complete bands, joined to the fully priced history rows. The history may be a stream."""
+    """The complete bands, joined to the fully priced history rows."""
     complete = bands.where(Band.of(PREDICTED_PRICES).complete)
     return history.where(Band.of().complete).join(complete, LINE)
 
@@ -84,7 +83,7 @@ def overlap_by_segment(bands: DataFrame, history: DataFrame, cutoff: date = CUTO
 
 
 def overlap_by_day(bands: DataFrame, history: DataFrame) -> DataFrame:
-    """Mean IoU of the repaired bands per run and day. The history may be a stream."""
+    """Mean IoU of the repaired bands per run and day."""
     days = scored_matches(bands, history).where(F.col(DAY).isNotNull()).groupBy(RUN, DAY)
     return days.agg(*Band.of().iou_summary(Band.of(PREDICTED_PRICES).repaired()))
 
@@ -100,11 +99,3 @@ def losses_by_day(bands: DataFrame, history: DataFrame) -> DataFrame:
         F.avg(indicator(truth.low < raw.low)).alias("share_below_p05"),
         F.avg(indicator(truth.high < raw.high)).alias("share_below_p95"),
     )
-
-
-def with_overlap(bands: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the ``iou`` of each finished band with its history row; null where either is missing."""
-    observed = ("_observed_low", "_observed_high")
-    truth = history.select(LINE, *PRICES).toDF(LINE, *observed)
-    matched = bands.join(truth, LINE, "left")
-    return matched.select(*bands.columns, Band.of(observed).iou(Band.of()).alias("iou"))

@@ -10,7 +10,7 @@ from bandcast.schema import LINE
 from bandcast.sources.workspace import materialize
 
 # Lookups hold numbers and short ids, so this many values take some tens of megabytes.
-MAX_BROADCAST_VALUES = 4_000_000
+MAX_BROADCAST_VALUES = 1_000_000
 
 
 def lookup_join(

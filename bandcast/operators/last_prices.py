@@ -1,6 +1,7 @@
 """Each product's last known band, and the medians that stand in where there is none."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from bandcast.operators.quantiles import exact_medians
 from bandcast.operators.series import series_order, usable_rows
 from bandcast.schema import DAY, LAST_PRICES, LINE, PRICES, PRODUCT
 from bandcast.session import concurrently, small_table
-from bandcast.sources.workspace import materialize, store
+from bandcast.sources.workspace import materialize, staged, store
 
 COLD_START = "is_cold_start"
 
@@ -38,8 +39,13 @@ class LastPrices(Estimator):
     """Freezes the last usable band of every product of a history."""
 
     def _fit(self, dataset: DataFrame) -> "LastPriceModel":
-        usable = usable_rows(dataset.select(LINE, PRODUCT, DAY, *PRICES))
-        return LastPriceModel.of_usable_rows(materialize(usable))
+        with staged(usable_rows(dataset.select(LINE, PRODUCT, DAY, *PRICES))) as usable:
+            snapshot, medians = concurrently(
+                dataset.sparkSession,
+                lambda: materialize(last_observation(usable)),
+                lambda: exact_medians(usable, dict(zip(LAST_PRICES, map(F.col, PRICES)))),
+            )
+        return LastPriceModel(snapshot, medians)
 
 
 class LastPriceModel(Model):
@@ -48,17 +54,10 @@ class LastPriceModel(Model):
     def __init__(self, snapshot: DataFrame, medians: dict[str, float | None]):
         super().__init__()
         self.snapshot, self.medians = snapshot, medians
-        self.n_products = snapshot.count()
 
-    @classmethod
-    def of_usable_rows(cls, usable: DataFrame) -> "LastPriceModel":
-        """Fit on a stored table of usable rows."""
-        snapshot, medians = concurrently(
-            usable.sparkSession,
-            lambda: materialize(last_observation(usable)),
-            lambda: exact_medians(usable, dict(zip(LAST_PRICES, map(F.col, PRICES)))),
-        )
-        return cls(snapshot, medians)
+    @cached_property
+    def n_products(self) -> int:
+        return self.snapshot.count()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         known = self.snapshot.select(PRODUCT, *LAST_PRICES, F.lit(False).alias(COLD_START))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bandcast.functions.bands import Band
 from bandcast.functions.numeric import steady_mean, steady_std
 from bandcast.operators.encoding import stack_levels
+from bandcast.operators.cleaning import drop_incomplete
 from bandcast.schema import DAY, FLAGS, HIGH, LEVELS, LOW, PRICES, PRODUCT, STORES
 
 
@@ -35,7 +36,7 @@ def bad_band_counts() -> list[Column]:
 
 def means_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Row count and mean band for each non-null value of the keys."""
-    grouped = rows.dropna(subset=list(keys)).groupBy(*keys)
+    grouped = drop_incomplete(rows, keys).groupBy(*keys)
     return grouped.agg(F.count("*").alias("n_rows"), *band_means(Band.of()))
 
 

@@ -54,9 +54,12 @@ def calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each run's chosen calibration to all its bands, and score them one by one."""
     bands, history = _bands_and_history(spark, data_dir)
-    choices = calibration_choice(spark, data_dir)
-    calibrated = apply_choices(bands, Band.of(PREDICTED_PRICES), choices, [RUN])
-    return grading.with_overlap(calibrated.select(RUN, LINE, *PRICES), history)
+    matched = materialize(bands.join(history.select(LINE, *PRICES), LINE, "left"))
+    raw, observed = Band.of(PREDICTED_PRICES), ("observed_p05", "observed_p95")
+    grid = score_candidates(matched.where(raw.complete & Band.of().complete), raw, [RUN])
+    renamed = matched.withColumnsRenamed(dict(zip(PRICES, observed)))
+    calibrated = apply_choices(renamed, raw, choose_candidate(grid, [RUN]), [RUN])
+    return calibrated.select(RUN, LINE, *PRICES, Band.of(observed).iou(Band.of()).alias("iou"))
 
 
 def write_submission_files(

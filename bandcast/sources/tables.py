@@ -38,4 +38,6 @@ def read_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_run_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bands predicted by outside runs, one row per run and history line."""
-    return read_table(spark, data_dir, "run_bands").dropDuplicates([schema.RUN, schema.LINE])
+    # Joins with the history need the rows by line, so one shuffle serves both purposes.
+    by_line = read_table(spark, data_dir, "run_bands").repartition(schema.LINE)
+    return by_line.dropDuplicates([schema.RUN, schema.LINE])

@@ -66,8 +66,3 @@ def test_stand_ins_for_what_the_history_lacks(score):
 def test_widths_can_be_refitted_on_all_rows(score):
     widths = score(FeatureBuilder(width_cutoff=None)).category_median_width
     assert widths.tolist() == pytest.approx([0.9, 0.2, 0.3, 0.3])
-
-
-def test_widths_can_be_filed_by_code(score):
-    widths = score(FeatureBuilder(widths_by_code=True)).category_median_width
-    assert widths.tolist() == pytest.approx([0.3, 0.2, 0.2, 0.2])
