@@ -13,7 +13,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from bandcast.llm.archives.records import Record, decode_records, encode_record, http_payload
 from bandcast.operators.joins import lookup_join
-from bandcast.sources.files import Files
+from bandcast.sources.files import Files, open_storage
 from bandcast.sources.workspace import staged, store
 
 # The standard's name for a revisit whose payload has the digest of an earlier record.
@@ -151,7 +150,7 @@ def _record_id(page_id: int | None, digest: str) -> str:
 def _write_archive(records: Iterator[bytes], folder: str, max_bytes: int) -> pa.RecordBatch:
     """Take records into a new file until it is full, and return its row of the manifest."""
     archive = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-    system, path = _locate(archive)
+    system, path = open_storage(archive)
     system.create_dir(path.rpartition("/")[0])
     n_records = n_bytes = 0
     with system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
@@ -164,7 +163,7 @@ def _write_archive(records: Iterator[bytes], folder: str, max_bytes: int) -> pa.
 
 def _read_archive(archive: str) -> Iterator[list[dict]]:
     """The captures of one file, in batches of bounded size."""
-    system, path = _locate(archive)
+    system, path = open_storage(archive)
     rows, n_bytes = [], 0
     with system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         for offset, length, record in decode_records(stream):
@@ -200,8 +199,3 @@ def _capture(record: Record) -> dict:
         "payload_digest": digest,
         "payload": payload,
     }
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Open the storage of a path as Hadoop spells it: with a scheme, but not percent-encoded."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))

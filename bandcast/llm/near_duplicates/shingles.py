@@ -13,15 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from bandcast.llm.arrays import (
-    Strings,
-    Words,
-    enumerate_segments,
-    mix,
-    offsets_of,
-    pair_codes,
-    run_starts,
-)
+from bandcast.llm.arrays import Strings, Words, enumerate_segments, mix, pair_codes, run_starts
 
 _DENSE_COLUMNS = 4_096
 

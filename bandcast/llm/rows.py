@@ -5,11 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bandcast.functions.fields import named
+
 
 def wrap(rows: DataFrame, replaced: Collection[str], **working: Column) -> DataFrame:
     """The working columns, and all input columns that aren't ``replaced`` in a struct ``row``."""
     kept = [name for name in rows.columns if name.lower() not in replaced]
-    row = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in kept))
+    row = F.struct(*map(named, kept))
     return rows.select(row.alias("row"), *(value.alias(name) for name, value in working.items()))
 
 
