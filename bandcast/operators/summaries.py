@@ -10,6 +10,9 @@ from bandcast.functions.numeric import steady_mean, steady_std
 from bandcast.operators.encoding import stack_levels
 from bandcast.operators.cleaning import drop_incomplete
 from bandcast.schema import DAY, FLAGS, HIGH, LEVELS, LOW, PRICES, PRODUCT, STORES
+from bandcast.sources.workspace import materialize
+
+SEASONS = ("dow", "month")
 
 
 def band_means(band: Band) -> list[Column]:
@@ -56,11 +59,30 @@ def day_means(rows: DataFrame) -> DataFrame:
     return means_by(rows, DAY)
 
 
-def seasonal_widths(rows: DataFrame, periods: Sequence[str] = ("dow", "month")) -> DataFrame:
+def seasonal_widths(rows: DataFrame, periods: Sequence[str] = SEASONS) -> DataFrame:
     """Mean width by each of the delivered calendar fields."""
     return means_by_each(rows, periods, "period").drop("mean_p05", "mean_p95")
 
 
+def all_means(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``flag_means``, ``day_means`` and ``seasonal_widths`` from one pass over the rows."""
+    keys = (*FLAGS, DAY, *SEASONS)
+    grouped = rows.groupingSets([[key] for key in keys], *keys)
+    means = materialize(grouped.agg(F.count("*").alias("n_rows"), *band_means(Band.of())))
+    measures = means.columns[len(keys) :]
+
+    def stacked(columns: Sequence[str], label: str) -> DataFrame:
+        name, value = f"{label}_name", f"{label}_value"
+        listed = means.unpivot(measures, list(columns), name, value)
+        return drop_incomplete(listed, [value]).select(name, value, *measures)
+
+    return (
+        stacked(FLAGS, "flag"),
+        drop_incomplete(means, [DAY]).select(DAY, *measures),
+        stacked(SEASONS, "period").drop("mean_p05", "mean_p95"),
+    )
+
+
 def product_statistics(rows: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     """Per product: mean, sample deviation and extremes of bottom, top and width."""
     band = Band.of()

@@ -10,7 +10,6 @@ from bandcast.functions.bands import Band
 from bandcast.operators import profiling, summaries
 from bandcast.operators.cleaning import (
     keep_ordered_bands,
-    keep_positive_prices,
     null_non_finite,
     valid_rows,
 )
@@ -28,8 +27,8 @@ from bandcast.schema import (
     WEATHER,
 )
 from bandcast.session import concurrently
-from bandcast.sources.tables import read_history, read_scoring, table_path
-from bandcast.sources.workspace import output_folder, store
+from bandcast.sources.tables import read_history, read_positive_history, read_scoring, table_path
+from bandcast.sources.workspace import output_folder, store, store_all
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +54,17 @@ def interval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def means_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the positive bands by promotion flag and by holiday flag."""
-    return summaries.flag_means(keep_positive_prices(read_history(spark, data_dir)))
+    return summaries.flag_means(read_positive_history(spark, data_dir))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the positive bands of each day."""
-    return summaries.day_means(keep_positive_prices(read_history(spark, data_dir)))
+    return summaries.day_means(read_positive_history(spark, data_dir))
 
 
 def seasonal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the width of the positive bands by delivered weekday and by delivered month."""
-    return summaries.seasonal_widths(keep_positive_prices(read_history(spark, data_dir)))
+    return summaries.seasonal_widths(read_positive_history(spark, data_dir))
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show one product's bottom price next to its lag, as a check by eye."""
-    return trace_product(keep_positive_prices(read_history(spark, data_dir)))
+    return trace_product(read_positive_history(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +131,13 @@ def exploration_report(
     def write(part: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         return store(part(spark, data_dir), f"{folder}/{part.__name__}")
 
-    parts = [coverage.coverage_report, coverage.store_coverage_cohorts, price_histograms]
-    parts += [means_by_flag, daily_means, seasonal_width, product_trace]
-    products = concurrently(spark, *(partial(write, part) for part in parts))[0].first()
+    def write_means() -> None:
+        flags, days, seasons = summaries.all_means(read_positive_history(spark, data_dir))
+        store_all(folder, means_by_flag=flags, daily_means=days, seasonal_width=seasons)
+
+    parts = [coverage.coverage_report, coverage.store_coverage_cohorts]
+    writes = [partial(write, part) for part in (*parts, price_histograms, product_trace)]
+    products = concurrently(spark, *writes, write_means)[0].first()
 
     band = Band.of()
     kept = band.low > 0

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bandcast import schema
-from bandcast.operators.cleaning import null_non_finite
+from bandcast.operators.cleaning import keep_positive_prices, null_non_finite
 
 LAYOUTS: dict[str, StructType] = {
     "price_history": schema.HISTORY,
@@ -23,7 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, in its declared layout."""
-    return null_non_finite(spark.read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name)))
+    return null_non_finite(_as_stored(spark, data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,13 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_history")
 
 
+def read_positive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed bands that start above zero."""
+    # Only a filter on the stored column reaches the scan, but it lets NaN and infinity through.
+    stored = keep_positive_prices(_as_stored(spark, data_dir, "price_history"))
+    return keep_positive_prices(null_non_finite(stored))
+
+
 def read_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-days to forecast."""
     return read_table(spark, data_dir, "scoring_rows")
@@ -41,3 +48,7 @@ def read_run_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     # Joins with the history need the rows by line, so one shuffle serves both purposes.
     by_line = read_table(spark, data_dir, "run_bands").repartition(schema.LINE)
     return by_line.dropDuplicates([schema.RUN, schema.LINE])
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name))
