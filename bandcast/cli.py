@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ from bandcast.plans import (
 from bandcast.session import build_session
 from bandcast.streaming import jobs as streaming
 
+Job = Callable[..., DataFrame]
+
 _JOB_MODULES = (
     *(forecast, baseline, features, runs),
     *(ingest, panel, exploration, coverage, enrichment, segments, diagnostics),
@@ -43,7 +45,7 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: function
@@ -55,11 +57,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="bandcast", description="Run a price-band job on Spark.")
+    parser = argparse.ArgumentParser(prog="bandcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = job.__doc__.replace("``", "'")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -82,9 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, out of the offered ones or else the usual ``jobs``."""
+    arguments = vars(build_parser(offered or jobs()).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bandcast").setLevel(logging.INFO)

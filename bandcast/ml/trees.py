@@ -7,7 +7,6 @@ takes one table lookup per input, however deep the tree is, and vectorises acros
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -132,6 +131,10 @@ class Bins:
         self.missing = np.cumsum(sizes) - 1
         self.first = self.missing - sizes + 1
         self.feature = np.repeat(np.arange(len(cuts)), sizes)
+        # Per bin, the threshold that sends it and all lower bins of its input to the left.
+        self.upper_edges = np.full(len(self.feature), np.finfo(float).max)
+        for first, points in zip(self.first, cuts):
+            self.upper_edges[first : first + len(points)] = points
 
     @classmethod
     def at_thresholds(cls, trees: Trees, n_features: int) -> "Bins":
@@ -141,12 +144,6 @@ class Bins:
     def __len__(self) -> int:
         return len(self.feature)
 
-    @cached_property
-    def upper_edges(self) -> np.ndarray:
-        """Per bin, the threshold that sends it and all lower bins of its input to the left."""
-        beyond_all = [np.finfo(float).max] * 2
-        return np.concatenate([np.append(points, beyond_all) for points in self.cuts])
-
     def holding(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The bin of each value of the given input, counted across all inputs."""
         found = self.first[features]
