@@ -56,10 +56,10 @@ def write_archives(
     which is also stored as ``<folder>/manifest``. Every task attempt writes files of its own, and
     the manifest lists only those of attempts that succeeded.
 
-    A null ``html`` is an empty payload, a missing time is 1970-01-01, and a null id or URL leaves
-    out its field. Spaces and control characters in URLs are percent-encoded. Rows that tie for
-    the smallest id are all responses, and a page without an id is never referred to. Other
-    columns are ignored, and an empty table gives an empty manifest.
+    A null ``html`` is an empty payload, a missing or unreadable time is 1970-01-01, and a null id
+    or URL leaves out its field. Spaces and control characters in URLs are percent-encoded. Rows
+    that tie for the smallest id are all responses, and a page without an id is never referred to.
+    Other columns are ignored, and an empty table gives an empty manifest.
     """
     folder = Files(pages.sparkSession).qualified(folder)
     fetched_at = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
@@ -67,7 +67,7 @@ def write_archives(
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
-        F.coalesce(F.unix_micros(fetched_at.cast("timestamp")), F.lit(0)).alias("micros"),
+        F.coalesce(F.unix_micros(fetched_at.try_cast("timestamp")), F.lit(0)).alias("micros"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )

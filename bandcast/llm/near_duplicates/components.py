@@ -23,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = store(links.distinct(), folder.path)
         if previous:
             previous.remove()
-        n_links, are_stars = _survey(links)
+        n_links, are_stars = _inspect(links)
         if are_stars:
             return links
         previous, links = folder, _large_star(_small_star(links, n_links), n_links)
 
 
-def _survey(links: DataFrame) -> tuple[int, bool]:
+def _inspect(links: DataFrame) -> tuple[int, bool]:
     """The number of links, and whether every node has either one parent or only children."""
     ends = links.select(F.explode(F.create_map("node", F.lit(1), "parent", F.lit(0))))
     nodes = ends.groupBy("key").agg(F.sum("value").alias("parents"), F.count("*").alias("links"))

@@ -1,7 +1,5 @@
 """Word and line statistics of a batch of texts, and the features of each line."""
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 
@@ -57,13 +55,19 @@ class Lines:
         cells = owners(edges) * _N_KINDS + _byte_kinds()[data]
         kind_counts = np.bincount(cells, minlength=(len(edges) - 1) * _N_KINDS)
 
-        self._lines = Strings(data, edges).to_arrow().take(worded)
         self._word_offsets = np.append(first_words[worded], first_words[-1])
         self._kind_counts = kind_counts.reshape(-1, _N_KINDS)[worded]
         # Text ``i`` has the lines ``offsets[i]:offsets[i + 1]``.
         self.offsets = np.searchsorted(edges[worded], text_offsets)
         self.word_chars = self._kind_counts[:, _PLAIN:].sum(axis=1)
 
+        # These codes are equal for equal lines, or words, of the same text.
+        lines = Strings(data, edges).to_arrow().take(worded).dictionary_encode()
+        line_codes = pair_codes(owners(self.offsets), lines.indices.to_numpy())
+        self._word_codes = pair_codes(owners(self._words.offsets), self._words.codes)
+        self._is_duplicate = _repeats_earlier(line_codes)
+        self._in_repeated_window = _in_repeated_window(self._word_codes)
+
     def text_statistics(self) -> dict[str, np.ndarray]:
         """Counts for each text."""
         return {
@@ -93,28 +97,21 @@ class Lines:
             ]
         )
 
-    @cached_property
-    def _word_codes(self) -> np.ndarray:
-        """Equal for equal words of the same text."""
-        return pair_codes(owners(self._words.offsets), self._words.codes)
-
-    @cached_property
-    def _is_duplicate(self) -> np.ndarray:
-        """Whether each line equals an earlier line of its text."""
-        codes = pair_codes(owners(self.offsets), self._lines.dictionary_encode().indices.to_numpy())
-        duplicate = np.ones(len(codes), bool)
-        duplicate[np.unique(codes, return_index=True)[1]] = False
-        return duplicate
-
-    @cached_property
-    def _in_repeated_window(self) -> np.ndarray:
-        """Whether each word lies in a window of words that its text holds twice or more."""
-        # Codes differ between texts, so a window that spans two of them is unique.
-        windows = words = self._word_codes
-        for step in range(1, REPEAT_WINDOW):
-            windows = pair_codes(windows[:-1], words[step:])
-        repeated = np.flatnonzero(np.bincount(windows)[windows] > 1)
-        covered = np.zeros(len(words), bool)
-        for step in range(REPEAT_WINDOW):
-            covered[repeated + step] = True
-        return covered
+
+def _repeats_earlier(codes: np.ndarray) -> np.ndarray:
+    repeats = np.ones(len(codes), bool)
+    repeats[np.unique(codes, return_index=True)[1]] = False
+    return repeats
+
+
+def _in_repeated_window(words: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a window of words that its text holds twice or more."""
+    # Codes differ between texts, so a window that spans two of them is unique.
+    windows = words
+    for step in range(1, REPEAT_WINDOW):
+        windows = pair_codes(windows[:-1], words[step:])
+    repeated = np.flatnonzero(np.bincount(windows)[windows] > 1)
+    covered = np.zeros(len(words), bool)
+    for step in range(REPEAT_WINDOW):
+        covered[repeated + step] = True
+    return covered
