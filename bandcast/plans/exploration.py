@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from bandcast.functions.bands import Band
 from bandcast.operators import profiling, summaries
-from bandcast.operators.cleaning import (
-    keep_ordered_bands,
-    null_non_finite,
-    valid_rows,
-)
+from bandcast.operators.cleaning import keep_ordered_bands, null_non_finite, valid_rows
 from bandcast.operators.sampling import draw_rows, trace_product
 from bandcast.plans import coverage
 from bandcast.schema import (
