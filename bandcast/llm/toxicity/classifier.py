@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandcast.functions.numeric import uniform_hash
 from bandcast.llm.arrays import text_function
 from bandcast.llm.fitting import minimize
 from bandcast.llm.toxicity.kneser_ney import NGRAM_SLICE_BYTES, ClassModels, count_ngrams, ngrams
-from bandcast.operators.joins import lookup_join
 from bandcast.sources.workspace import staged
 
 # Even a toxic text is mostly ordinary, so its likelihood mixes in only this much of the toxic
@@ -36,24 +36,33 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_entries: int = 2_000_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 200_000,
+    max_entries: int = 2_000_000,
 ) -> ToxicityModel:
-    """Fit both language models on all labelled texts, and calibrate their ratio.
+    """Fit both language models on labelled texts, and calibrate their ratio.
 
-    ``labels`` has one (doc_id, label) row per document, with 1 for toxic. Copies of a text count
-    once. ``max_entries`` bounds the n-grams in the model, which is broadcast, at up to 32 bytes
-    each. If the reserved texts lack a class, a fixed calibration stands in. Without any labels,
-    every text scores near 0.
+    ``labels`` has one (doc_id, label) row per document, with 1 for toxic. Of each class, a hash
+    sample of up to about ``max_documents`` is used, so their ids can be broadcast and the corpus
+    is not shuffled. Copies of a text count once. ``max_entries`` bounds the n-grams in the model,
+    which is broadcast too, at up to 32 bytes each.
+
+    If the texts reserved for calibration lack a class, a fixed calibration stands in. Without any
+    labels, every text scores near 0.
     """
-    with staged(labels) as stored_labels:
-        labelled = lookup_join(documents.select("doc_id", "text"), stored_labels, ["doc_id"])
-        with staged(_distinct_examples(labelled)) as examples:
-            counts = count_ngrams(examples).withColumn("label", F.col("group") % 2)
-            with staged(counts) as counts:
-                is_reserved = F.col("group") >= 2
-                first_fit = ClassModels.estimate(counts.where(~is_reserved), max_entries)
-                calibration = _calibrate(examples.where(is_reserved), first_fit)
-                return ToxicityModel(ClassModels.estimate(counts, max_entries), *calibration)
+    sizes = labels.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    ticket = uniform_hash(0, "doc_id") * F.lit(list(sizes))[F.col("label")]
+    drawn = F.broadcast(labels.select("doc_id", "label").where(ticket < max_documents))
+    labelled = documents.select("doc_id", "text").join(drawn, "doc_id")
+    with (
+        staged(_distinct_examples(labelled)) as examples,
+        staged(count_ngrams(examples).withColumn("label", F.col("group") % 2)) as counts,
+    ):
+        is_reserved = F.col("group") >= 2
+        first_fit = ClassModels.estimate(counts.where(~is_reserved), max_entries)
+        calibration = _calibrate(examples.where(is_reserved), first_fit)
+        return ToxicityModel(ClassModels.estimate(counts, max_entries), *calibration)
 
 
 def score_toxicity(
@@ -80,7 +89,7 @@ def score_toxicity(
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
     """(text, label, group); the group is the label, plus 2 if reserved for calibration."""
-    examples = labelled.where(F.col("label").isNotNull()).select("text", "label").distinct()
+    examples = labelled.select("text", "label").distinct()
     is_reserved = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     return examples.withColumn("group", F.col("label") + 2 * is_reserved.cast("int"))
 
