@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from bandcast.functions.numeric import uniform_hash
 from bandcast.llm.arrays import text_function
 from bandcast.llm.fitting import minimize
-from bandcast.llm.toxicity.kneser_ney import NGRAM_SLICE_BYTES, ClassModels, count_ngrams, ngrams
+from bandcast.llm.toxicity.kneser_ney import (
+    NGRAM_SLICE_BYTES,
+    ClassModels,
+    count_ngrams,
+    ngrams,
+    word_starts,
+)
 from bandcast.sources.workspace import staged
 
-# Even a toxic text is mostly ordinary, so its likelihood mixes in only this much of the toxic
-# model. Harmless passages then cannot outweigh an insult.
-TOXIC_WEIGHT = 0.01
+# Even a toxic text is mostly ordinary, so only this share of its words is taken to come from the
+# toxic model. Harmless passages then cannot outweigh an insult.
+TOXIC_WORD_SHARE = 0.01
+# Neutral words added to every length, so that one odd word doesn't condemn a very short text.
+PRIOR_WORDS = 50
 # One text in so many is left out of a first fit, to calibrate on.
 CALIBRATION_FOLDS = 4
 THRESHOLD = 0.3
@@ -25,8 +33,8 @@ THRESHOLD = 0.3
 # Ratios span orders of magnitude; beyond this one, the calibration sees their logarithm.
 _RATIO_UNIT = 1e-3
 _CALIBRATION_BINS_PER_UNIT = 64
-# Intercept and slope for want of examples: a ratio of 0 scores near 0, and one of 0.01 about half.
-_UNCALIBRATED = (-6.0, 2.0)
+# Intercept and slope for want of examples: a ratio of 0 scores near 0, and one of 0.05 about half.
+_UNCALIBRATED = (-6.0, 1.3)
 
 
 class ToxicityModel(NamedTuple):
@@ -70,7 +78,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity``, a struct computed from the whole ``text`` and nothing else.
 
-    ``log_ratio`` is the toxic less the ordinary log-likelihood per byte, ``score`` the calibrated
+    ``log_ratio`` is the toxic less the ordinary log-likelihood per word, ``score`` the calibrated
     probability of being toxic, and ``toxic`` whether that reaches the threshold. A text that is
     null, empty or without letters has a ratio and a score of 0. Each row is scored by itself, so
     equal texts get equal scores, and ids, repeats and empty tables need no special care.
@@ -102,10 +110,11 @@ def _log_ratio_function(spark: SparkSession, models: ClassModels) -> Callable[[C
         grams, text = ngrams(texts)
         codes, distinct = pd.factorize(grams)
         ordinary, toxic = ClassModels(*shared.value).predict(distinct)
-        mixed = TOXIC_WEIGHT * toxic + (1 - TOXIC_WEIGHT) * ordinary
-        sums = np.bincount(text, np.log(mixed / ordinary)[codes], len(texts))
-        lengths = np.bincount(text, minlength=len(texts))
-        return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
+        firsts = word_starts(grams)
+        by_word = np.add.reduceat(np.log(toxic / ordinary)[codes], firsts)
+        mixed = np.logaddexp(np.log(TOXIC_WORD_SHARE) + by_word, np.log1p(-TOXIC_WORD_SHARE))
+        sums, lengths = (np.bincount(text[firsts], terms, len(texts)) for terms in (mixed, None))
+        return pa.array(sums / (lengths + PRIOR_WORDS), mask=lengths == 0)
 
     function = text_function(log_ratios, "double", NGRAM_SLICE_BYTES)
     return lambda text: function(F.make_valid_utf8(text))

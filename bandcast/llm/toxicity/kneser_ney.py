@@ -52,6 +52,11 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, owners(offsets)
 
 
+def word_starts(grams: np.ndarray) -> np.ndarray:
+    """Where each word begins among ``ngrams``; a word includes the space after it."""
+    return np.flatnonzero((grams >> 8) & 0xFF == _SPACE)
+
+
 def count_ngrams(texts: DataFrame) -> DataFrame:
     """(group, gram, count) over all rows of (group, text), for a handful of integer groups."""
 
