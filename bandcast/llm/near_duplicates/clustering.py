@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandcast.llm.arrays import struct_array, text_function
@@ -24,7 +24,7 @@ from bandcast.llm.near_duplicates.components import connected_components
 from bandcast.llm.near_duplicates.shingles import ShingleSets, band_keys, similar_groups
 from bandcast.llm.rows import unwrap, wrap
 from bandcast.ml.batches import as_list_array
-from bandcast.operators.joins import lookup_join
+from bandcast.operators.joins import lookup_join, salted_join
 from bandcast.sources.workspace import materialize, staged
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -69,16 +69,13 @@ def cluster_near_duplicates(
             .agg(F.min("doc_id").alias("node"))
         )
         members = stage(_neighbourhoods(representatives, settings, stage))
-        wanted = stage(members.select("node", F.lit(True).alias("wanted")).distinct())
-        candidates = lookup_join(documents.toDF("node", "text"), wanted, ["node"])
-        texts = stage(candidates.where("wanted").drop("wanted").distinct())
-        roots = _confirmed_components(members, texts, settings, stage)
+        candidates = documents.toDF("node", "text").join(members, "node", "left_semi")
+        roots = _confirmed_components(members, stage(candidates.distinct()), settings, stage)
 
-        sized = sketches.select("doc_id", "n_shingles", "digest")
-        nodes = lookup_join(sized, representatives.select("digest", "node"), ["digest"])
+        classes = representatives.select("digest", "node").join(roots, "node", "left")
         component = F.coalesce("parent", "node", "doc_id")
         return materialize(
-            lookup_join(nodes, roots, ["node"]).select(
+            salted_join(sketches.drop("buckets"), classes, ["digest"]).select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -134,23 +131,23 @@ def _neighbourhoods(
     The weight is the share of a slice that the node fills.
     """
     entries = representatives.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    crowded = stage(
+    crowded = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("first"), F.max("node").alias("last"))
         .where(F.col("first") < F.col("last"))
         .drop("last")
     )
-    collisions = stage(lookup_join(entries, crowded, ["bucket"]).dropna(subset="first"))
-    nearest = stage(collisions.groupBy("node").agg(F.min("first").alias("anchor")))
-    anchors = stage(
-        lookup_join(collisions, nearest, ["node"])
+    collisions = stage(salted_join(entries, crowded, ["bucket"]).dropna(subset="first"))
+    # A node has one bucket per band, which bounds the window.
+    anchors = (
+        collisions.withColumn("nearest", F.min("first").over(Window.partitionBy("node")))
         .groupBy("bucket")
-        .agg(F.min("anchor").alias("anchor"))
+        .agg(F.min("nearest").alias("anchor"))
     )
     weight = F.greatest(
         F.max("n_shingles") / settings.slice_shingles, F.lit(1 / settings.slice_documents)
     )
-    anchored = lookup_join(collisions, anchors, ["bucket"])
+    anchored = salted_join(collisions, anchors, ["bucket"])
     return anchored.groupBy("anchor", "node").agg(weight.alias("weight"))
 
 
