@@ -182,8 +182,8 @@ def test_ablation_starts_from_the_plain_backtest(spark, awkward_dir, backtest, m
     models = []
 
     def recorded_boost(*arguments):
-        models.append(boost(*arguments))
-        return models[-1]
+        models.append(model := boost(*arguments))
+        return model
 
     monkeypatch.setattr("bandcast.ml.ablation.boost", recorded_boost)
     ablation = forecast.feature_ablation(spark, awkward_dir, settings=BRIEF)
@@ -199,7 +199,7 @@ def test_ablation_starts_from_the_plain_backtest(spark, awkward_dir, backtest, m
     lost = variants.mean_iou["all_inputs"] - variants.mean_iou
     np.testing.assert_allclose(variants.iou_lost, lost)
 
-    nodes = models[0].to_arrow().to_pandas()
+    nodes = pd.concat([model.to_arrow().to_pandas() for model in models], ignore_index=True)
     for variant, dropped in VARIANTS.items():
         assert not nodes.feature[nodes.bound_name.str.startswith(variant)].isin(dropped).any()
     assert nodes.feature.isin(VARIANTS["without_lags"]).any()
