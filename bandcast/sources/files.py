@@ -63,10 +63,6 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def touch(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.createNewFile(location)
-
     def publish(self, path: str, text: str) -> None:
         """Write a small text file. Readers never see half of it."""
         draft = draft_beside(self.qualified(path))

@@ -21,7 +21,7 @@ from bandcast.sources.csv_lines import accepted_records, parse_lines, rejected_l
 from bandcast.sources.files import Files
 from bandcast.sources.tables import read_history, read_run_bands, read_table, table_path
 from bandcast.sources.versioned import LayeredTable, VersionedTable, replace_by_key, week_partition
-from bandcast.sources.workspace import output_folder, staged, store
+from bandcast.sources.workspace import output_folder, staged
 from bandcast.streaming.runner import append_to_files, for_each_batch, read_stream
 
 
@@ -105,11 +105,12 @@ def stream_run_iou(spark: SparkSession, data_dir: str, output_dir: str | None =
     The runs' bands are stored once in line order, and a batch reads only its own range of lines.
     """
     folder, truth = output_folder(spark, output_dir), read_stream(spark, data_dir, "price_history")
-    bands = _ordered_run_bands(spark, data_dir, f"{folder}/ordered_bands")
-    layout = overlap_by_day(bands, small_table(spark, [], truth.schema)).schema
+    no_truth = small_table(spark, [], truth.schema)
+    layout = overlap_by_day(read_run_bands(spark, data_dir), no_truth).schema
     table = VersionedTable(spark, f"{folder}/run_iou", layout)
 
     def update(batch: DataFrame, number: int) -> None:
+        bands = _ordered_run_bands(spark, data_dir, f"{folder}/ordered_bands")
         in_range = bands.where(F.col(LINE).between(*batch.agg(F.min(LINE), F.max(LINE)).first()))
         with staged(overlap_by_day(in_range, batch)) as scores:
             table.merge(scores, _pool_scores, number)
@@ -187,11 +188,12 @@ def _merge_recent_prices(states: DataFrame) -> DataFrame:
 def _ordered_run_bands(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """The distinct run bands in line order; they are written again only if their table changes."""
     files, source = Files(spark), table_path(data_dir, "run_bands")
-    marker = f"{path}/_source-{files.size(source)}-{files.modified_at(source)}"
-    if not files.exists(marker):
-        store(read_run_bands(spark, data_dir).orderBy(LINE), path)
-        files.touch(marker)
-    return spark.read.parquet(path)
+    folder = f"{path}/{files.size(source)}-{files.modified_at(source)}"
+    bands = read_run_bands(spark, data_dir)
+    stored = LayeredTable(spark, folder, bands.schema, LINE, DataFrame.distinct)
+    if stored.version < 0:
+        stored.replace(bands)
+    return stored.read()
 
 
 def _pool_scores(stored: DataFrame, new: DataFrame) -> DataFrame:

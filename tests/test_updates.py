@@ -78,7 +78,7 @@ def test_a_small_batch_rewrites_neither_the_state_nor_the_static_side(spark, tmp
         write_table(data / f"price_history.parquet/{number}.parquet", "price_history", rows)
         recent = jobs.stream_recent_prices(spark, str(data), str(output))
         scores = jobs.stream_run_iou(spark, str(data), str(output))
-        stored_bands.append(set((output / "ordered_bands").iterdir()))
+        stored_bands.append(set((output / "ordered_bands").rglob("*.parquet")))
 
     assert rows_by_version(output / "recent_prices") == [200, 1] and recent.count() == 201
     assert stored_bands[0] == stored_bands[1]
