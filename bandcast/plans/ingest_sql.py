@@ -93,3 +93,48 @@ SELECT *,
             WHEN n_integer + n_decimal THEN 'double' WHEN n_date THEN 'date'
             ELSE 'string' END AS inferred_type
 FROM counts"""
+
+
+def _inferred_cells(table: str) -> str:
+    day = "fields[list_position(names, 'dt')]"
+    timed = "(.{10})([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+    plain_day = _typed(f"regexp_extract({day}, '^{timed}$', 1)", "date")
+    kinds = ("bigint", "double", "date")
+    all_are = {kind: f"count(text) = count({_typed('text', kind)})" for kind in kinds}
+    values = ", ".join(
+        f"CASE WHEN stored_type = '{kind}' THEN TRY_CAST(text AS {kind}) END AS {kind}_value"
+        for kind in (*kinds, "string")
+    )
+    return f"""(
+        WITH lines AS (
+            SELECT *, {_FIELDS} AS fields FROM {table} WHERE line_text <> ''
+        ), headers AS (
+            SELECT file_name, arg_min(line_text, line_no) AS header,
+                   arg_min(fields, line_no) AS names
+            FROM lines GROUP BY file_name
+        ), delivered AS (
+            SELECT line_no, unnest(names) AS column_name, unnest(fields) AS field
+            FROM lines JOIN headers USING (file_name)
+            WHERE line_text <> header AND len(fields) = len(names)
+              AND fields[list_position(names, 'product_id')] NOT IN {_MISSING}
+              AND (coalesce({day}, '') IN {_MISSING} OR {plain_day} IS NOT NULL)
+        ), cells AS (
+            SELECT line_no, column_name,
+                   CASE WHEN field IN {_MISSING} THEN NULL
+                        WHEN column_name = 'dt' THEN field[:10]
+                        ELSE replace(field, '""', '"') END AS text
+            FROM delivered
+        ), types AS (
+            SELECT column_name,
+                   CASE WHEN column_name = 'product_id' THEN 'string'
+                        WHEN column_name = 'dt' THEN 'date'
+                        WHEN count(text) > 0 AND {all_are["bigint"]} THEN 'bigint'
+                        WHEN {all_are["double"]} THEN 'double'
+                        WHEN {all_are["date"]} THEN 'date' ELSE 'string' END AS stored_type
+            FROM cells GROUP BY column_name
+        )
+        SELECT '{table}' AS table_name, line_no, column_name, stored_type, {values}
+        FROM cells JOIN types USING (column_name))"""
+
+
+INFERRED_CELLS = f"{_inferred_cells('history_csv')} UNION ALL {_inferred_cells('scoring_csv')}"

@@ -54,6 +54,7 @@ def test_inferred_types_hold_the_values_of_all_accepted_lines(spark, tmp_path):
         ("b", second),
         ("b", "8,1.0,2020-01-31,2024-05-10T00:00:00"),
         ("b", '8,"1,,'),
+        ("c", "a file without a header"),
     ]
     rows = [{"line_no": n, "file_name": f, "line_text": text} for n, (f, text) in enumerate(lines)]
     data_dir = write_tables(tmp_path / "data", history_csv=rows)
@@ -75,7 +76,7 @@ def test_inferred_types_hold_the_values_of_all_accepted_lines(spark, tmp_path):
         for line_no, value in zip((2, 4, 9), values)
     }
     rejected = pq.read_table(tmp_path / "out/history_csv/rejected").sort_by("line_no")
-    assert rejected.to_pylist() == [rows[line_no] for line_no in (5, 6, 7, 10)]
+    assert rejected.to_pylist() == [rows[line_no] for line_no in (5, 6, 7, 10, 11)]
 
 
 def test_inferred_records_take_the_declared_layout(spark, tmp_path):
