@@ -63,8 +63,11 @@ def text_function(
 ) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` whole texts as bytes, a slice of them at a time."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, slices(texts, slice_bytes))
+            # Workers are reused, and would otherwise hold on to their largest batch's memory.
+            pa.default_memory_pool().release_unused()
 
     # Catalyst would copy a deterministic call into every filter and function that uses its result.
     function = F.arrow_udf(over_slices, result_type).asNondeterministic()
@@ -73,10 +76,13 @@ def text_function(
 
 def slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of about ``slice_bytes``; a text is never cut."""
-    starts = Strings.of(texts).offsets[:-1]
-    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
-    for first, end in pairwise([0, *cuts, len(texts)]):
-        yield texts[first:end].cast(pa.binary())
+    return (texts[part].cast(pa.binary()) for part in spans(Strings.of(texts).offsets, slice_bytes))
+
+
+def spans(offsets: np.ndarray, size: int) -> list[slice]:
+    """Runs of whole segments that hold about ``size`` elements."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
+    return [slice(*ends) for ends in pairwise([0, *cuts, len(offsets) - 1])]
 
 
 def is_ascii_space(data: np.ndarray) -> np.ndarray:

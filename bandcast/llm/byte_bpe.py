@@ -7,7 +7,7 @@ token may hold only part of a UTF-8 character.
 import base64
 import json
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -25,12 +25,15 @@ from bandcast.llm.arrays import (
     list_array,
     offsets_of,
     owners,
+    spans,
     struct_array,
     text_function,
 )
 
-# A word is encoded once per slice, so large slices save most of the tokenizer's work.
-ENCODING_SLICE_BYTES = 16 << 20
+# A word is encoded once per slice, so large slices save work, but take some 25 times their size
+# in memory. Encoding and decoding run in two Python workers of the same task.
+ENCODING_SLICE_BYTES = 4 << 20
+DECODING_SLICE_TOKENS = 1 << 18
 _WORDS_PER_INPUT = 256
 _INPUTS_PER_CALL = 256
 # The bytes that stand for themselves: the visible characters of Latin-1.
@@ -135,12 +138,10 @@ def decode_tokens(rows: DataFrame, bpe: ByteBpe, ids: str = "tokens.ids") -> Dat
     shared = rows.sparkSession.sparkContext.broadcast(pa.array(bpe.token_bytes, pa.binary()))
 
     @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        table, flat = shared.value, id_lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-        tokens = table.take(pc.if_else(known, flat, None)).fill_null(b"")
-        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(list_array(offsets, tokens), b"")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for part in spans(_list_offsets(id_lists), DECODING_SLICE_TOKENS):
+                yield _decode(id_lists[part], shared.value)
 
     decoded = rows.withColumn("decoded_bytes", decode(ids))
     return decoded.withColumn(
@@ -148,6 +149,17 @@ def decode_tokens(rows: DataFrame, bpe: ByteBpe, ids: str = "tokens.ids") -> Dat
     )
 
 
+def _decode(id_lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids = id_lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+    tokens = token_bytes.take(pc.if_else(known, ids, None)).fill_null(b"")
+    return pc.binary_join(list_array(_list_offsets(id_lists), tokens), b"")
+
+
+def _list_offsets(lists: pa.Array) -> np.ndarray:
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """The two parts from which merging by rank builds a token; more if merging can't reach it.
 

@@ -17,7 +17,7 @@ from bandcast.llm.arrays import (
     struct_array,
     text_function,
 )
-from bandcast.llm.byte_bpe import ENCODING_SLICE_BYTES, ByteBpe
+from bandcast.llm.byte_bpe import ByteBpe
 from bandcast.llm.rows import unwrap, wrap
 from bandcast.operators.joins import lookup_join
 from bandcast.sources.workspace import materialize, staged
@@ -26,6 +26,8 @@ from bandcast.sources.workspace import materialize, staged
 MIN_GROUP_ITEMS = 8_192
 MAX_GROUP_ITEMS = 262_144
 FAN_IN = 8
+# Only one Python worker runs per task here, so it can encode in large slices.
+ENCODING_SLICE_BYTES = 16 << 20
 
 _ADDED = ("sequence_id", "offset")
 _PLACEMENT = "group int, item long, sequence_id long, offset long, filled long"

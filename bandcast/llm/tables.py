@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from bandcast.operators.ranges import spread
 from bandcast.sources.tables import table_path
 
+# A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns, in enough partitions to keep every core busy."""
+    """A table with all its columns, in enough partitions to keep every core busy.
+
+    Unless the session has chosen a size for Arrow batches, it gets one that suits long texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
