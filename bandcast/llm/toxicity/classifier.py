@@ -60,7 +60,7 @@ def fit_toxicity(
     labels, every text scores near 0.
     """
     sizes = labels.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    ticket = uniform_hash(0, "doc_id") * F.lit(list(sizes))[F.col("label")]
+    ticket = uniform_hash(0, "doc_id") * F.get(F.lit(list(sizes)), F.col("label").cast("int"))
     drawn = F.broadcast(labels.select("doc_id", "label").where(ticket < max_documents))
     labelled = documents.select("doc_id", "text").join(drawn, "doc_id")
     with (
