@@ -19,15 +19,15 @@ from bandcast.llm.arrays import (
 )
 from bandcast.llm.byte_bpe import ByteBpe
 from bandcast.llm.rows import unwrap, wrap
-from bandcast.operators.joins import lookup_join
 from bandcast.sources.workspace import materialize, staged
 
 # Best fit needs a choice of items to fill bins well, and a task must hold its group.
 MIN_GROUP_ITEMS = 8_192
 MAX_GROUP_ITEMS = 262_144
+MIN_GROUPS = 2
 FAN_IN = 8
-# Only one Python worker runs per task here, so it can encode in large slices.
-ENCODING_SLICE_BYTES = 16 << 20
+# Only one Python worker runs per task here, so it can encode in larger slices.
+ENCODING_SLICE_BYTES = 8 << 20
 
 _ADDED = ("sequence_id", "offset")
 _PLACEMENT = "group int, item long, sequence_id long, offset long, filled long"
@@ -75,10 +75,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) ->
     stored = materialize(wrap(pieces, _ADDED, length=length, item=item))
     items = stored.select("item", "length").where(F.col("length").between(0, capacity))
     n_items, cores = items.count(), pieces.sparkSession.sparkContext.defaultParallelism
-    n_groups = max(min(cores, n_items // MIN_GROUP_ITEMS), math.ceil(n_items / MAX_GROUP_ITEMS), 1)
+    useful = min(cores, n_items // MIN_GROUP_ITEMS)
+    n_groups = max(MIN_GROUPS, useful, math.ceil(n_items / MAX_GROUP_ITEMS))
     dealt = items.withColumn("group", F.pmod(F.hash("item"), F.lit(n_groups)))
     placements = _pack_level(dealt, n_groups, capacity, nearly_full * capacity)
-    return unwrap(lookup_join(stored, placements, ["item"], n_items), _ADDED)
+    return unwrap(stored.join(placements, "item", "left"), _ADDED)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -142,8 +143,7 @@ def _pack_level(items: DataFrame, n_groups: int, capacity: int, enough: float) -
     with staged(packed) as placed:
         is_first = F.col("item") == F.col("sequence_id")
         underfull = placed.where(is_first & (F.col("filled") < enough))
-        n_underfull = underfull.count()
-        n_parents = math.ceil(max(n_groups / FAN_IN, n_underfull / MAX_GROUP_ITEMS))
+        n_parents = math.ceil(max(n_groups / FAN_IN, underfull.count() / MAX_GROUP_ITEMS))
         # All bins of a group but one are over half full. If so many are left that the groups
         # can't be merged, they are too large to share a bin anyway.
         if n_parents > math.ceil(n_groups / 2):
@@ -154,7 +154,7 @@ def _pack_level(items: DataFrame, n_groups: int, capacity: int, enough: float) -
         moves = _pack_level(residuals, n_parents, capacity, enough)
         moves = moves.toDF("sequence_id", "merged_id", "shift")
         return materialize(
-            lookup_join(placed, moves, ["sequence_id"], n_underfull).select(
+            placed.join(moves, "sequence_id", "left").select(
                 "item",
                 F.coalesce("merged_id", "sequence_id").alias("sequence_id"),
                 (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
