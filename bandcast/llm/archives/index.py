@@ -36,6 +36,7 @@ def merge_capture_index(captures: DataFrame, range_rows: int = 250_000) -> DataF
 
     A null URL has the empty key, which comes first; a null time or id comes last. Ties go to the
     smaller page id, and repeated rows get consecutive numbers. An empty table gives no rows.
+    Input columns stay whatever their names, unless an added column replaces them.
     """
     keyed = wrap(
         captures,

@@ -110,8 +110,11 @@ def encode_texts(documents: DataFrame, bpe: ByteBpe, with_offsets: bool = True)
     """Add ``tokens``, a struct with the ``ids`` of the whole ``text``, without special tokens.
 
     With offsets it also has ``starts`` and ``ends``: the code points that each token touches, so
-    the tokens of a split character share it. Null and empty texts have no tokens. Each row is
-    encoded by itself, so nothing is shuffled and repeated rows stay.
+    the tokens of a split character share it. Of equally ranked merges the leftmost comes first.
+
+    Null and empty texts have no tokens, and long ones are never truncated. Each row is encoded by
+    itself, so repeated rows agree and an empty table stays empty. Other columns pass through, null
+    or not; one named ``tokens`` is replaced.
     """
     encode, token_lengths = bpe.encoder(documents.sparkSession), bpe.token_lengths()
     fields = ("ids", "starts", "ends") if with_offsets else ("ids",)

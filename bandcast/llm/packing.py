@@ -39,7 +39,7 @@ def cut_into_pieces(documents: DataFrame, bpe: ByteBpe, capacity: int, end_id: i
     Returns (doc_id, piece, start, length, ids). All pieces of a document but the first are full;
     ``start`` counts its ids in earlier pieces, and ``ids`` holds little-endian 32-bit integers.
     A null or empty text is one piece with just ``end_id``. Every row gives its own pieces, also
-    when its id is null or repeated.
+    when its id is null or repeated. Other columns are ignored.
     """
     encode = bpe.encoder(documents.sparkSession)
 
@@ -69,7 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, nearly_full: float = 0.99) ->
     gapless from 0; sequence ids are unique but not consecutive.
 
     Equal and repeated rows are separate items. A row whose length is null, negative or over the
-    capacity gets a null sequence and offset. An empty table gives an empty result.
+    capacity gets a null sequence and offset. An empty table gives an empty result. Input columns
+    stay whatever their names, unless an added column replaces them.
     """
     length, item = F.col("length").cast("long"), F.monotonically_increasing_id()
     stored = materialize(wrap(pieces, _ADDED, length=length, item=item))

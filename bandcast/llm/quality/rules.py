@@ -75,8 +75,10 @@ def assess_quality(
     - ``base_failed``: too few words, or too many repeated ones;
     - ``kept``: not failed, and with enough content.
 
-    Null and empty texts have counts and a share of 0, and so fail. Each row is judged by itself:
-    nothing is shuffled, and ids, repeated rows and empty tables need no special care.
+    Null and empty texts have counts and a share of 0, and so fail. A long text is decoded as one
+    sequence. Tied paths prefer content, and a share equal to the minimum is enough. Each row is
+    judged by itself, so repeated rows agree and an empty table stays empty. Other columns pass
+    through, null or not; one named ``quality`` is replaced.
     """
 
     def assess(texts: pa.Array) -> pa.Array:

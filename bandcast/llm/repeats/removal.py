@@ -49,7 +49,8 @@ class RepeatSettings:
     min_bytes: int = 50
     # Keep a character unless all its bytes are covered, so that what is left is valid UTF-8.
     whole_characters: bool = False
-    # These two bound the memory of a task, and don't change the result.
+    # These two bound the memory of a task, and don't change the result. Every block writes to
+    # every bucket, so a large corpus shuffles less with blocks as large as memory allows.
     block_bytes: int = 4 << 20
     hot_trigger_count: int = 10_000
 
@@ -63,7 +64,8 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
 
     A null text counts as empty, and a short one loses nothing. Repeats within a document stay,
     and so do repeats between rows that share an id. A null id comes after all others. A long text
-    is parsed whole by one task. An empty table gives an empty result.
+    is parsed whole by one task. An empty table gives an empty result. Other input columns stay
+    whatever their names, unless an added column replaces them.
     """
     if not SHORTEST_DEPTH <= settings.min_bytes <= LONGEST_DEPTH:
         raise ValueError(f"min_bytes must be between {SHORTEST_DEPTH} and {LONGEST_DEPTH}.")

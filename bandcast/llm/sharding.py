@@ -27,6 +27,7 @@ def assign_shards(
     Null keys come first. Rows with equal keys stay separate rows and keep their input order, and
     many of them simply span several partitions. A null or negative size counts as 0. Shards stay
     empty where there are too few rows to fill them, and an empty table gives an empty result.
+    Input columns stay whatever their names, unless an added column replaces them.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be between 1 and {MAX_SHARDS}.")

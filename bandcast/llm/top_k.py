@@ -74,6 +74,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, n_lists: int
     Rows with a null id, vector or component take no part, nor do vectors so long that a score
     could overflow. Shorter vectors count as padded with zeros. A repeated query is answered once,
     and a repeated candidate takes one rank per row. If either table is empty, so is the result.
+    Other columns are ignored.
     """
     if k < 1 or n_lists < 1:
         raise ValueError("k and n_lists must be positive.")

@@ -80,8 +80,9 @@ def score_toxicity(
 
     ``log_ratio`` is the toxic less the ordinary log-likelihood per word, ``score`` the calibrated
     probability of being toxic, and ``toxic`` whether that reaches the threshold. A text that is
-    null, empty or without letters has a ratio and a score of 0. Each row is scored by itself, so
-    equal texts get equal scores, and ids, repeats and empty tables need no special care.
+    null, empty or without letters has a ratio and a score of 0, and every word of a long one
+    counts. Each row is scored by itself, so repeated rows agree and an empty table stays empty.
+    Other columns pass through, null or not; one named ``toxicity`` is replaced.
     """
     ratio = F.col("toxicity")
     logit = model.intercept + model.slope * _evidence(ratio)
