@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the corpus tables, from
 which the two filters learn. All but the last return the columns of the documents they were given.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. Columns
+other than ``doc_id`` and ``text`` may be null and may have any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +22,20 @@ from bandcast.sources.workspace import scratch_folder, store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or mostly boilerplate; null texts are short."""
+    """Drop documents that are short, repetitive or mostly boilerplate.
+
+    Null and empty texts are short. Ids play no part, so repeated rows stay or go together.
+    """
     texts = wrap(docs, (), text=F.col("text"))
     assessed = assess_quality(texts, jobs.train_line_labeller(spark, sf_dir))
     return unwrap(assessed.where("quality.kept"), ())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are likely to be toxic; null and empty texts are not."""
+    """Drop documents whose toxicity score reaches 0.3.
+
+    Null and empty texts stay. Ids play no part, so repeated rows stay or go together.
+    """
     texts = wrap(docs, (), text=F.col("text"))
     scored = score_toxicity(texts, jobs.train_toxicity_model(spark, sf_dir))
     return unwrap(scored.where(~F.col("toxicity.toxic")), ())
@@ -44,7 +53,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that a document with a smaller id holds.
 
     Characters are never split, and ``n_chars`` follows the text. A document that loses all its
-    text goes; null and empty texts stay as they are.
+    text goes; null and empty texts stay as they are. Rows that share an id take nothing from each
+    other, and a null id counts as the largest.
     """
     text = F.col("text")
     texts = wrap(docs, ["text"], doc_id=F.col("doc_id"), text=text, has_text=text.isNotNull())
@@ -63,7 +73,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: one row per piece of a document, with its ids, sequence and offset.
 
-    A null or empty text is one piece that holds only the end-of-document id.
+    A null or empty text is one piece that holds only the end-of-document id. Every row is packed,
+    also if its id is null or repeated.
     """
     return pack_pieces(jobs.document_pieces(docs), jobs.SEQUENCE_TOKENS)
 
