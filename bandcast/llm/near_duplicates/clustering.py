@@ -10,6 +10,7 @@
    component then meet all the others. No candidate is capped or dropped.
 """
 
+import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from bandcast.ml.batches import as_list_array
 from bandcast.operators.joins import lookup_join, salted_join
 from bandcast.sources.workspace import materialize, staged
 
+SLICES_PER_TASK = 16
+
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -207,11 +210,18 @@ def _links_in_tiles(
 
     own, other = F.col("slice"), F.col("other")
     n_met = F.when(own < F.col("n_open"), F.col("n_slices")).otherwise(F.col("n_open"))
-    tile = F.struct("anchor", F.least(own, other), F.greatest(own, other))
+    low, high = F.least(own, other), F.greatest(own, other)
+    # Tasks follow the work, and a large neighbourhood deals its tiles round all of them.
+    work = sliced.agg(F.sum(F.col("weight") * n_met)).first()[0] or 0
+    cores = sliced.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(work / SLICES_PER_TASK), cores)
+    task = F.pmod(F.hash("anchor", low) + high, F.lit(n_tasks)).cast("int")
     return (
         sliced.join(texts, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        .select(tile.alias("tile"), "node", F.col("text").cast("binary"))
-        .groupBy("tile")
+        .withColumns({"task": task, "tile": F.struct("anchor", low, high)})
+        .select("task", "tile", "node", F.col("text").cast("binary"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile")
         .applyInArrow(confirm, "node long, parent long")
     )
