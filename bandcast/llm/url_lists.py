@@ -33,7 +33,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     An entry holds until it expires or its pattern's next entry begins, so a pattern's intervals
     never overlap. Entries without a host, a date or a known action are ignored. A day's entries
-    are reduced to one first, so the calendar bounds the rows that a pattern brings to the window.
+    are reduced to one first, and a pattern's history is split by month, however busy it is.
     """
     pattern = F.col("pattern")
     expiry = F.col("expires_on") if "expires_on" in entries.columns else F.lit(None)
@@ -46,9 +46,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         )
         .agg(F.max(F.struct(strength, _day(expiry).alias("expiry"), "action")).alias("entry"))
     )
-    following = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))
+    daily = daily.withColumn("month", F.trunc("valid_from", "month"))
+    next_first = F.lead(F.min("valid_from")).over(Window.partitionBy("pattern").orderBy("month"))
+    months = daily.groupBy("pattern", "month").agg(next_first.alias("next_month"))
+    in_month = Window.partitionBy("pattern", "month").orderBy("valid_from")
+    following = F.coalesce(F.lead("valid_from").over(in_month), "next_month")
     end = F.nullif(F.least(_day(following), F.col("entry.expiry")), F.lit(_NEVER))
-    intervals = daily.select(
+    intervals = daily.join(months, ["pattern", "month"]).select(
         "pattern", "entry.action", "valid_from", F.date_from_unix_date(end).alias("valid_to")
     )
     lasts = _day(F.col("valid_from")) < _day(F.col("valid_to"))
