@@ -58,6 +58,7 @@ def cluster_near_duplicates(
     A null, empty or blank text is linked with nothing. Rows that share an id are one node, and
     each still gets its row. A row without an id joins the component of a document with an equal
     set; if there is none, it is kept with a null component. An empty table gives an empty result.
+    Long texts are shingled whole, and other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     with ExitStack() as stack:

@@ -67,7 +67,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     and ``valid_to``, which are null if none matched.
 
     A capture without a host or a fetch time matches nothing and is not blocked, and neither is
-    any capture under an empty list. Repeated captures each get their row.
+    any capture under an empty list. Repeated captures each get their row, and no captures give no
+    rows. Input columns stay whatever their names, unless an added column replaces them.
     """
     with staged(validity_intervals(entries)) as intervals:
         # No pattern is deeper than this, so the rest of a URL cannot matter, however long it is.
