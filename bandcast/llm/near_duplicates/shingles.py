@@ -74,7 +74,7 @@ def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
 def similar_groups(texts: pa.Array, size: int, percent: int) -> np.ndarray:
     """For each text, the first one connected to it by exact similarities of ``percent`` or more.
 
-    The shingles are compared themselves, not their hashes. Every text must have a word.
+    The shingles are compared themselves, not their hashes.
     """
     words = _lower_case_words(texts)
     shingle, text = _shingles(words, np.arange(1, len(words.vocabulary) + 1), size, pair_codes)
@@ -82,7 +82,7 @@ def similar_groups(texts: pa.Array, size: int, percent: int) -> np.ndarray:
     sizes = np.bincount(text, minlength=len(texts))
     is_shared = np.bincount(shingle)[shingle] > 1
     common = _co_occurrences(np.cumsum(run_starts(shingle[is_shared])), text[is_shared], len(texts))
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    linked = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common))
     np.fill_diagonal(linked, True)
 
     leaders = np.arange(len(texts))

@@ -51,9 +51,8 @@ def test_sets_and_exact_similarities_match_plain_sets(texts, size):
     sets = ShingleSets.of(pa.array(texts, pa.binary()), size)
     assert list(np.diff(sets.offsets)) == [len(plain_set(text, size)) for text in texts]
     assert len(set(sets.digests())) == len({frozenset(plain_set(text, size)) for text in texts})
-    worded = [f"p q r s {text}" for text in texts] + [text for text in texts if text.split()]
-    leaders = similar_groups(pa.array(worded, pa.binary()), size, 80)
-    assert list(leaders) == brute_force(worded, size)
+    texts = texts + [f"p q r s {text}" for text in texts]
+    assert list(similar_groups(pa.array(texts, pa.binary()), size, 80)) == brute_force(texts, size)
 
 
 def test_minima_and_maxima_estimate_similarity_without_bias():

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from bandcast.llm import jobs
 from bandcast.llm.sharding import assign_shards, write_shards
 from bandcast.session import small_table
-from tests.llm.corpus import keeps_clashing_columns, records, stored_records, with_clashing_columns
+from tests.llm.corpus import (
+    documents_table,
+    keeps_clashing_columns,
+    odd_documents,
+    records,
+    stored_records,
+    with_clashing_columns,
+)
 
 
 def sequential_places(sizes, n_shards):
@@ -66,3 +73,13 @@ def test_the_job_balances_the_documents(spark, medium_dir):
     ]
     places = sequential_places([row["size"] for row in found], 24)
     assert [(row["shard"], row["slot"]) for row in found] == places
+
+
+def test_the_job_sizes_null_empty_long_and_repeated_texts(spark, tmp_path):
+    table = with_clashing_columns(documents_table(spark, odd_documents()), "size", "shard")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = in_shard_order(jobs.document_shards(spark, str(tmp_path)))
+    expected = [(doc_id, len((text or "").encode()) + 8) for doc_id, text in odd_documents()]
+    assert Counter((row["doc_id"], row["size"]) for row in found) == Counter(expected)
+    places = sequential_places([row["size"] for row in found], 24)
+    assert [(row["shard"], row["slot"]) for row in found] == places
