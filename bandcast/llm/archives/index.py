@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from bandcast.llm import urls
 from bandcast.llm.archives.loser_tree import merge_sorted
 from bandcast.llm.arrays import enumerate_segments, run_starts
-from bandcast.llm.rows import unwrap, wrap
+from bandcast.llm.rows import in_layout, unwrap, wrap
 from bandcast.operators.ranges import OFFSET, RANGE, assign_ranges, cut_points, range_offsets
 from bandcast.sources.workspace import materialize
 
@@ -52,8 +52,12 @@ def merge_capture_index(captures: DataFrame, range_rows: int = 250_000) -> DataF
 
     carried = ranged.select("row", RANGE, "url_key").schema
     layout = StructType([*carried, *StructType.fromDDL("position long, capture_no long")])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return in_layout(_merge_range(rows), layout)
+
     ranges = ranged.repartitionById(len(cuts) + 1, RANGE).groupBy(RANGE)
-    merged = ranges.applyInArrow(_merge_range, layout)
+    merged = ranges.applyInArrow(merge, layout)
     for number, group in (("position", []), ("capture_no", ["url_key"])):
         merged = (
             merged.join(F.broadcast(range_offsets(ranged, group)), [RANGE, *group], "left")

@@ -34,7 +34,7 @@ from bandcast.llm.repeats.blocks import HOT, SHARED, TRIGGER_COUNT, UNIQUE, Bloc
 from bandcast.llm.repeats.parcels import PARCEL, pack, unpack
 from bandcast.llm.repeats.parsing import SHORTEST_DEPTH, Geometry
 from bandcast.llm.repeats.suffix_order import find_later_copies
-from bandcast.llm.rows import unwrap, wrap
+from bandcast.llm.rows import in_layout, unwrap, wrap
 
 LONGEST_DEPTH = 1_024
 # Beyond this many blocks, a task takes several in turn.
@@ -139,7 +139,8 @@ class _Plan:
             is_later = unpack(parcels.filter(is_verdict), np.dtype(bool)).records
             starts = shared.repeated_starts(is_later.reshape(-1, self.geometry.gap))
             spans = _covered_spans(block.texts, starts, self.settings)
-            return pa.table({"row": block.documents["row"], **_without(block.texts, *spans)})
+            columns = {"row": block.documents["row"], **_without(block.texts, *spans)}
+            return in_layout(pa.table(columns), layout)
 
         answers = frequencies.withColumn("is_verdict", F.lit(False)).union(
             verdicts.withColumn("is_verdict", F.lit(True))

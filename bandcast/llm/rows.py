@@ -2,8 +2,11 @@
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bandcast.functions.fields import named
 
@@ -18,3 +21,11 @@ def wrap(rows: DataFrame, replaced: Collection[str], **working: Column) -> DataF
 def unwrap(wrapped: DataFrame, added: Collection[str]) -> DataFrame:
     """The caller's columns again, followed by the added ones."""
     return wrapped.select("row.*", *added)
+
+
+def in_layout(table: pa.Table, layout: StructType) -> pa.Table:
+    """A task's result in the types that Spark expects back.
+
+    Carried timestamps arrive in the session's time zone, but are accepted only in UTC.
+    """
+    return table.cast(to_arrow_schema(layout))
