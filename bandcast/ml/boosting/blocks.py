@@ -15,6 +15,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.storagelevel import StorageLevel
 
+from bandcast.ml.boosting.shipping import SharedClasses
 from bandcast.sources.workspace import scratch_folder
 
 # No task, and no final collection, merges many more tallies than this.
@@ -48,6 +49,7 @@ class BlockTable:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._n_partitions = blocks.getNumPartitions()
         self._superseded, self._checkpoints = [], []
+        self._classes = SharedClasses(self._spark.sparkContext)
 
     def update(self, change: Callable[[Iterator[Block]], Iterator[Block]]) -> None:
         """Replace the blocks. The work is done by the next ``count``, in the same tasks."""
@@ -59,7 +61,8 @@ class BlockTable:
         self, counter: Callable[[Iterator[Block]], Tally], merge: Callable[[list[Tally]], Tally]
     ) -> Tally:
         """One Spark job: the merged tallies of all partitions."""
-        tallies = self._blocks.mapPartitionsWithIndex(lambda n, p: [(n, counter(_as_blocks(p)))])
+        unpack = self._classes.pack(lambda part: counter(_as_blocks(part)))
+        tallies = self._blocks.mapPartitionsWithIndex(lambda n, p: [(n, unpack()(p))])
         n_tallies = self._n_partitions
         while n_tallies > MAX_FAN_IN:
             n_tallies = math.ceil(n_tallies / MAX_FAN_IN)

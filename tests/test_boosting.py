@@ -11,6 +11,7 @@ from bandcast.ml.boosting import BoostingSettings, PinballLoss, Target, binning,
 from bandcast.ml.boosting.blocks import BlockTable
 from bandcast.ml.boosting.curves import loss_curves
 from bandcast.ml.boosting.export import audited_nodes
+from bandcast.ml.boosting.shipping import SharedClasses
 from bandcast.ml.diagnostics import IMPORTANCE_SETTINGS, importance_table
 from bandcast.ml.ensemble import TreeEnsemble
 from bandcast.schema import TREE_NODES
@@ -145,6 +146,13 @@ def test_what_lookahead_costs_in_held_out_loss(spark, rows):
         assert loss(f"ahead_{lookahead}") / loss("plain") < limit
 
 
+def test_tasks_unpack_values_whose_classes_were_shared_at_different_times(spark):
+    classes, values = SharedClasses(spark.sparkContext), [PinballLoss(0.1), QUICK, PinballLoss(0.9)]
+    places = spark.sparkContext.parallelize(range(len(values)), 2)
+    unpackers = list(map(classes.pack, values))
+    assert places.map(lambda n: repr(unpackers[n]())).collect() == list(map(repr, values))
+
+
 def test_bins_come_from_all_rows(spark):
     table = spark.range(100_000).selectExpr(
         "double(id = 77) AS rare", "if(id % 2 = 0, 0, id / 7) AS half_zero", "1.0D AS label"
