@@ -20,7 +20,7 @@ from bandcast.operators import series
 from bandcast.operators.encoding import code_column, encode_categories, fit_vocabulary
 from bandcast.operators.joins import lookup_join
 from bandcast.operators.last_prices import LastPriceModel, last_observation
-from bandcast.operators.quantiles import Quantile, exact_quantiles
+from bandcast.operators.quantiles import GroupSizes, Quantile, exact_quantiles
 from bandcast.operators.widths import CATEGORY_WIDTH
 from bandcast.schema import (
     COVARIATES,
@@ -78,60 +78,64 @@ class FeatureBuilder(Estimator):
     def _fit(self, dataset: DataFrame) -> "FeatureModel":
         usable = series.usable_rows(dataset.select(LINE, PRODUCT, DAY, *PRICES, *LEVELS))
         with staged(usable) as stored:
-            return self._fit_lookups(stored, is_usable=F.lit(True))[0]
+            sizes = GroupSizes.of(stored, [FINEST_CATEGORY])
+            return self._fit_lookups(stored, sizes, is_usable=F.lit(True))[0]
 
     def training_table(self, history: DataFrame) -> tuple[DataFrame, "FeatureModel"]:
         """The labelled inputs of every row that has both lags, and the fitted lookups."""
         band, has_lags = Band.of(), Band.of(LAGS).complete
         history = history.select(LINE, PRODUCT, DAY, *PRICES, *COVARIATES, *LEVELS)
-        scored = self._score_series(history)
+        sizes = GroupSizes.of(history, [FINEST_CATEGORY])
+        scored = self._score_series(history, sizes.n_rows)
         # Flags and widths are taken over all rows, before those without lags are dropped.
         cut = Quantile(F.col(SCORE), 1 - CONTAMINATION)
-        model, widths, found = self._fit_lookups(scored, has_lags, anomaly_cut=cut)
+        model, widths, found = self._fit_lookups(scored, sizes, has_lags, anomaly_cut=cut)
         is_anomaly = indicator(F.col(SCORE) > number(found["anomaly_cut"]))
-        table = lookup_join(scored.where(has_lags), widths, [FINEST_CATEGORY]).withColumns(
+        labelled = scored.where(has_lags)
+        table = lookup_join(labelled, widths, [FINEST_CATEGORY], sizes.n_groups).withColumns(
             {RELATIVE_RANGE: band.relative(band.width), "is_anomaly": is_anomaly, **model_cycles()}
         )
         encoded = encode_categories(table, model.vocabulary)
         return encoded.select(LINE, PRODUCT, DAY, *PRICES, *MODEL_INPUTS), model
 
-    def _score_series(self, history: DataFrame) -> DataFrame:
+    def _score_series(self, history: DataFrame, n_rows: int) -> DataFrame:
         """All window columns and the anomaly score, from one shuffle."""
         forest, windowed = concurrently(
             history.sparkSession,
-            lambda: training_forest(self.seed).fit(history),
+            lambda: training_forest(self.seed).fit_counted(history, n_rows),
             lambda: series.over_series(
                 history,
                 lambda w: series.lags(w) | series.trailing_means(w) | series.rare_flag(w),
                 reach=max(series.TRAILING_ROWS, series.RARE_MAX_ROWS),
+                n_rows=n_rows,
             ),
         )
         return materialize(forest.transform(windowed))
 
     def _fit_lookups(
-        self, rows: DataFrame, is_usable: Column, **more: Quantile
+        self, rows: DataFrame, sizes: GroupSizes, is_usable: Column, **more: Quantile
     ) -> tuple["FeatureModel", DataFrame, Row]:
         """The lookups of a stored table's usable rows; all quantiles share their passes.
 
         Also returns the category widths over all rows, and a row with the ``more`` quantiles.
         """
-        usable, width, n_rows = rows.where(is_usable), Band.of().width, rows.count()
+        usable, width = rows.where(is_usable), Band.of().width
         is_early = is_usable & (F.col(DAY) < self.width_cutoff) if self.width_cutoff else is_usable
         early_width = {"early_width": Quantile(F.when(is_early, width))}
         usable_prices = (Quantile(F.when(is_usable, F.col(price))) for price in PRICES)
-        prices = dict(zip(LAST_PRICES, usable_prices))
+        overall = dict(zip(LAST_PRICES, usable_prices)) | early_width | more
 
         def by_category() -> DataFrame:
             wanted = {CATEGORY_WIDTH: Quantile(width), **early_width}
             seen = [F.bool_or(is_early).alias("seen_early")]
-            return materialize(exact_quantiles(rows, wanted, [FINEST_CATEGORY], seen, n_rows))
+            return materialize(exact_quantiles(rows, wanted, [FINEST_CATEGORY], seen, sizes.largest))
 
         snapshot, vocabulary, widths, found = concurrently(
             rows.sparkSession,
             lambda: materialize(last_observation(usable)),
             lambda: materialize(fit_vocabulary(usable)),
             by_category,
-            lambda: exact_quantiles(rows, prices | early_width | more, n_rows=n_rows).first(),
+            lambda: exact_quantiles(rows, overall, largest_group=sizes.n_rows).first(),
         )
         early = widths.where("seen_early").select(FINEST_CATEGORY, "early_width")
         model = FeatureModel(

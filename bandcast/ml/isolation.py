@@ -48,7 +48,10 @@ class IsolationForest(Estimator):
         self.seed, self.n_trees, self.sample_size, self.key = seed, n_trees, sample_size, key
 
     def _fit(self, dataset: DataFrame) -> "IsolationModel":
-        n_rows = dataset.count()
+        return self.fit_counted(dataset, dataset.count())
+
+    def fit_counted(self, dataset: DataFrame, n_rows: int) -> "IsolationModel":
+        """``fit`` for a table whose rows have been counted already."""
         size, names, seed = min(self.sample_size, n_rows), list(self.inputs), self.seed
 
         def grow(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:

@@ -8,6 +8,8 @@ the bucket that holds the quantile. One such pass usually suffices, and five alw
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,24 +31,39 @@ class Quantile(NamedTuple):
     level: float = 0.5
 
 
+class GroupSizes(NamedTuple):
+    """A table's rows, its groups, and the rows of the largest. A null key forms no group."""
+
+    n_rows: int
+    n_groups: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str]) -> "GroupSizes":
+        size = F.when(reduce(and_, map(F.isnotnull, by)), F.col("count"))
+        found = rows.groupBy(*by).count().agg(F.sum("count"), F.count(size), F.max(size)).first()
+        return cls(*(value or 0 for value in found))
+
+
 def exact_quantiles(
     rows: DataFrame,
     wanted: Mapping[str, Quantile],
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
-    n_rows: int | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """One row per group, with the aggregates in ``also`` and a column per wanted quantile.
 
     Rows with a null group key are left out. The input is scanned several times, so it should be
-    a stored table or cheap to derive from one. Passing its ``n_rows`` saves counting them.
+    a stored table or cheap to derive from one. Passing the rows of its ``largest_group`` saves
+    counting them.
     """
     if by:
         rows = rows.dropna(subset=list(by))
     values, levels = zip(*wanted.values())
     bracketed, clamped = rows, values
 
-    undecided = _largest_group(rows, by, rows.count() if n_rows is None else n_rows)
+    undecided = _group_bound(rows, by) if largest_group is None else largest_group
     for bits in _BITS_PER_PASS:
         if undecided <= MAX_GATHERED_VALUES:
             break
@@ -63,10 +80,11 @@ def exact_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, fl
     return exact_quantiles(rows, wanted).first().asDict()
 
 
-def _largest_group(rows: DataFrame, by: Sequence[str], n_rows: int) -> int:
+def _group_bound(rows: DataFrame, by: Sequence[str]) -> int:
+    n_rows = rows.count()
     if not by or n_rows <= MAX_GATHERED_VALUES:
         return n_rows
-    return rows.groupBy(*by).count().agg(F.max("count")).first()[0]
+    return GroupSizes.of(rows, by).largest
 
 
 def _brackets(

@@ -33,9 +33,11 @@ HOT_PIECES_PER_CORE = 8
 SortOrder = Sequence[Column | str]
 
 
-def sample_fraction(rows: DataFrame, per_core: int, range_rows: int | None = None) -> float:
+def sample_fraction(
+    rows: DataFrame, per_core: int, range_rows: int | None = None, n_rows: int | None = None
+) -> float:
     """The share of rows to sample so that every range gets ``SAMPLES_PER_RANGE`` of them."""
-    n_rows = max(rows.count(), 1)
+    n_rows = max(rows.count() if n_rows is None else n_rows, 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     wanted = max(per_core * cores, n_rows / (range_rows or TARGET_RANGE_ROWS))
     n_ranges = math.ceil(min(wanted, n_rows / MIN_RANGE_ROWS, MAX_RANGES))
@@ -43,10 +45,14 @@ def sample_fraction(rows: DataFrame, per_core: int, range_rows: int | None = Non
 
 
 def sample_keys(
-    rows: DataFrame, order: SortOrder, per_core: int, range_rows: int | None = None
+    rows: DataFrame,
+    order: SortOrder,
+    per_core: int,
+    range_rows: int | None = None,
+    n_rows: int | None = None,
 ) -> list[Row]:
     """A sorted, bounded sample of the sort keys, which must be unique. Nulls come first."""
-    drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows, per_core, range_rows))
+    drawn = rows.where(uniform_hash(0, *order) < sample_fraction(rows, per_core, range_rows, n_rows))
     keys = (row[0] for row in drawn.select(_key(order)).collect())
     return sorted(keys, key=lambda key: [(part is not None, part) for part in key])
 

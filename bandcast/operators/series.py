@@ -39,10 +39,14 @@ def over_series(
     columns: Callable[[WindowSpec], dict[str, Column]],
     reach: int,
     order: Sequence[Column] | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Add window columns that look back at most ``reach`` rows within the product."""
+    """Add window columns that look back at most ``reach`` rows within the product.
+
+    Passing the table's ``n_rows`` saves counting them.
+    """
     order = list(order or series_order())
-    cuts = _cuts_in_hot_products(rows, order, reach)
+    cuts = _cuts_in_hot_products(rows, order, reach, n_rows)
     if not cuts:
         return rows.withColumns(columns(Window.partitionBy(PRODUCT).orderBy(*order)))
 
@@ -62,10 +66,12 @@ def over_series(
     )
 
 
-def _cuts_in_hot_products(rows: DataFrame, order: list[Column], reach: int) -> list[Row]:
+def _cuts_in_hot_products(
+    rows: DataFrame, order: list[Column], reach: int, n_rows: int | None = None
+) -> list[Row]:
     """Cut points that leave more than ``reach`` rows in every piece of a cut product."""
     stride = max(SAMPLES_PER_RANGE, reach + 1)
-    sample, cuts = sample_keys(rows, [PRODUCT, *order], HOT_PIECES_PER_CORE), []
+    sample, cuts = sample_keys(rows, [PRODUCT, *order], HOT_PIECES_PER_CORE, n_rows=n_rows), []
     for _, keys in groupby(sample, key=itemgetter(0)):
         cuts += list(keys)[stride:-stride:stride]
     return cuts

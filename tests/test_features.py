@@ -6,6 +6,7 @@ import pytest
 
 from bandcast.ml.features import MODEL_INPUTS, FeatureBuilder, FeatureModel
 from bandcast.operators.cleaning import normalize_types
+from bandcast.operators.quantiles import GroupSizes
 from bandcast.plans import features, features_sql, segments
 from bandcast.sources.tables import read_history, read_scoring
 from tests.compare import assert_same_rows, run_sql, sorted_frame
@@ -66,3 +67,9 @@ def test_stand_ins_for_what_the_history_lacks(score):
 def test_widths_can_be_refitted_on_all_rows(score):
     widths = score(FeatureBuilder(width_cutoff=None)).category_median_width
     assert widths.tolist() == pytest.approx([0.9, 0.2, 0.3, 0.3])
+
+
+def test_group_sizes_count_rows_without_a_key_but_not_as_a_group(spark):
+    rows = spark.range(20).selectExpr("CASE WHEN id < 5 THEN id % 2 END AS key")
+    assert GroupSizes.of(rows, ["key"]) == (20, 2, 3)
+    assert GroupSizes.of(rows.limit(0), ["key"]) == (0, 0, 0)
