@@ -58,10 +58,16 @@ def assign_shards(
     return unwrap(placed.join(F.broadcast(firsts), "shard").withColumn("slot", slot), _ADDED)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one Parquet file per shard, in slot order, to ``shard=<n>`` in a new folder."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 250_000) -> None:
+    """Write each shard, in slot order, to ``shard=<n>`` in a new folder.
+
+    A shard of more than ``rows_per_file`` rows is written by several tasks, as consecutive files.
+    """
+    slot = F.col("slot")
+    n_files = max(sharded.where(slot % rows_per_file == 0).count(), 1)
+    files = sharded.repartitionByRange(n_files, "shard", F.floor(slot / rows_per_file))
+    writer = files.sortWithinPartitions("shard", slot).write.partitionBy("shard")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
 def _totals_before(ranged: DataFrame) -> tuple[DataFrame, int]:

@@ -65,6 +65,15 @@ def test_each_shard_is_written_as_one_ordered_file(spark, tmp_path):
     assert ids == [list(range(first, first + 30)) for first in (0, 30, 60)]
 
 
+def test_a_large_shard_is_written_by_several_tasks(spark, tmp_path):
+    sharded = assign_shards(spark.range(90), F.lit(1), ["id"], 1)
+    write_shards(sharded, str(tmp_path / "out"), rows_per_file=30)
+    files = sorted(tmp_path.glob("out/shard=0/*.parquet"))
+    ids = [pq.read_table(file)["id"].to_pylist() for file in files]
+    assert ids == [list(range(first, first + 30)) for first in (0, 30, 60)]
+    assert len({file.name.split("-")[1] for file in files}) == 3
+
+
 def test_the_job_balances_the_documents(spark, medium_dir):
     texts = [row["text"].encode() for row in stored_records(medium_dir, "documents")]
     found = in_shard_order(jobs.document_shards(spark, medium_dir))
