@@ -7,7 +7,9 @@
    compares their full sets, and emits one link per document at most.
 4. Every slice first meets its neighbourhood's first slice, which joins up a large group of near
    copies in linear work. Only the documents that stay outside a neighbourhood's largest
-   component then meet all the others. No candidate is capped or dropped.
+   component then meet all the others.
+5. If many stay outside, as pages built on one template do, those with too many shingles of their
+   own to reach the threshold leave first. That bound is exact, so no link is lost.
 """
 
 import math
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandcast.llm.arrays import struct_array, text_function
+from bandcast.llm.arrays import list_array, struct_array, text_function
 from bandcast.llm.near_duplicates.components import connected_components
 from bandcast.llm.near_duplicates.shingles import ShingleSets, band_keys, similar_groups
 from bandcast.llm.rows import unwrap, wrap
@@ -29,6 +31,8 @@ from bandcast.operators.joins import lookup_join, salted_join
 from bandcast.sources.workspace import materialize, staged
 
 SLICES_PER_TASK = 16
+# Up to this many slices of unlinked documents, comparing them is cheaper than ruling them out.
+FEW_OPEN_SLICES = 4
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -170,17 +174,13 @@ def _confirmed_components(
     placed = stage(
         lookup_join(large, roots, ["node"]).withColumn("parent", F.coalesce("parent", "node"))
     )
-    divided = stage(
-        placed.groupBy("anchor", "parent")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("anchor")
-        .agg(
-            F.max_by("parent", F.struct("weight", "parent")).alias("core"),
-            F.ceil(F.max("weight")).alias("n_core"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("n_open"),
-        )
-        .where(F.col("n_open") > 0)
-    )
+    divided = stage(_divided(placed))
+    scattered = divided.where(F.col("n_open") > FEW_OPEN_SLICES)
+    if not scattered.isEmpty():
+        doubtful = lookup_join(placed, scattered, ["anchor"]).dropna(subset="core")
+        loners = _loners(stage(doubtful.select("anchor", "node")), texts, settings, stage)
+        placed = stage(placed.join(loners, ["anchor", "node"], "left_anti"))
+        divided = stage(_divided(placed))
     if divided.isEmpty():
         return roots
     n_open, n_core = F.col("n_open"), F.col("n_core")
@@ -194,6 +194,61 @@ def _confirmed_components(
     return connected_components(roots.union(_links_in_tiles(resliced, texts, settings)))
 
 
+def _divided(placed: DataFrame) -> DataFrame:
+    """The neighbourhoods of several components: the largest, and the slices in and outside it."""
+    return (
+        placed.groupBy("anchor", "parent")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("anchor")
+        .agg(
+            F.max_by("parent", F.struct("weight", "parent")).alias("core"),
+            F.ceil(F.max("weight")).alias("n_core"),
+            F.ceil(F.sum("weight") - F.max("weight")).alias("n_open"),
+        )
+        .where(F.col("n_open") > 0)
+    )
+
+
+def _loners(
+    members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings, stage: Stage
+) -> DataFrame:
+    """The (anchor, node) members that can be similar to no other one of their neighbourhood.
+
+    A text's private shingles are in none of its intersections, and a partner's add to the union.
+    """
+    private = _private_shingles(texts.join(members, "node", "left_semi"), settings.shingle_words)
+    counted = stage(members.join(private, "node", "left").fillna(0, "n_private"))
+    fewest = stage(counted.groupBy("anchor").agg(F.min("n_private").alias("fewest")))
+    most_shared = F.col("n_shingles") - F.col("n_private")
+    least_union = F.col("n_shingles") + F.col("fewest")
+    return (
+        lookup_join(counted, fewest, ["anchor"])
+        .where(100 * most_shared < settings.similarity_percent * least_union)
+        .select("anchor", "node")
+    )
+
+
+def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, n_shingles, n_private) of nodes whose one text has shingles that all others lack."""
+
+    def hashes(some: pa.Array) -> pa.Array:
+        sets = ShingleSets.of(some, shingle_words)
+        return list_array(sets.offsets, sets.hashes.view(np.int64))
+
+    with_several_texts = texts.groupBy("node").count().where(F.col("count") > 1)
+    return (
+        texts.withColumn("shingles", text_function(hashes, "array<long>")(F.col("text")))
+        .withColumn("n_shingles", F.size("shingles"))
+        .select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_texts"), *(F.min(n).alias(n) for n in ("node", "n_shingles")))
+        .where(F.col("n_texts") == 1)
+        .groupBy("node", "n_shingles")
+        .agg(F.count("*").alias("n_private"))
+        .join(with_several_texts, "node", "left_anti")
+    )
+
+
 def _one_of(n_slices: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_slices)
 

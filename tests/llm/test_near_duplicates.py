@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bandcast.llm import jobs, jobs_sql
+from bandcast.llm.near_duplicates import clustering
 from bandcast.llm.near_duplicates.clustering import (
     NearDuplicateSettings,
     cluster_near_duplicates,
@@ -90,6 +91,37 @@ def test_a_large_group_in_small_slices_loses_no_link(spark, monkeypatch, size, b
     assert [row.component_id for row in sorted(found.collect())] == brute_force(texts, size)
 
 
+def templated(page, n_own_words):
+    """A made-up page: 104 words that all pages share, and then its own."""
+    own = (f"p{page}w{word}" for word in range(n_own_words))
+    return " ".join([*(f"t{word}" for word in range(104)), *own])
+
+
+@pytest.fixture
+def tiled_nodes(monkeypatch):
+    """The nodes that each step of exact comparisons takes."""
+    steps, links_in_tiles = [], clustering._links_in_tiles
+
+    def recorded(sliced, *rest):
+        steps.append({row.node for row in sliced.collect()})
+        return links_in_tiles(sliced, *rest)
+
+    monkeypatch.setattr(clustering, "_links_in_tiles", recorded)
+    return steps
+
+
+def test_pages_that_share_only_a_template_are_not_all_compared(spark, tiled_nodes):
+    # With 25 words of its own, a page is exactly 80% like the bare template.
+    texts = [templated(page, 25 if page < 5 else 26) for page in range(150)]
+    texts += [templated(0, 0), *(templated(page, 30) for page in range(5, 10))]
+    table = documents_table(spark, [*enumerate(texts), (5, templated(999, 27))])
+    found = cluster_near_duplicates(table, NearDuplicateSettings(slice_documents=12))
+    assert [row.component_id for row in sorted(set(found.drop("n_shingles").collect()))] == (
+        brute_force(texts, 5)
+    )
+    assert len(tiled_nodes[0]) == 156 and tiled_nodes[1] == {*range(10), *range(150, 156)}
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = ["a b c d e", "a b c d e f", "p q r s", "p q r s t"]
     table = documents_table(spark, list(enumerate(texts)))
