@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from bandcast.ml.boosting import BoostingSettings, PinballLoss, Target, boost, bundles, routing
+from bandcast.ml.boosting.growth import Node
+from bandcast.ml.boosting.shipping import SharedClasses
 from bandcast.ml.trees import Bins, LeafMasks, Trees
 
 BINS = Bins([np.arange(254.0), np.arange(254.0), np.arange(6.0), np.arange(1.0), np.arange(0.0)])
@@ -44,3 +47,19 @@ def test_leaves_are_recounted_when_the_blocks_miss_their_quantile(spark):
         for loss in (PinballLoss(0.3), PinballLoss(0.3, margin=0.0))
     )
     assert narrow.to_arrow().equals(usual.to_arrow())
+
+
+def test_a_node_does_not_keep_the_counts_of_its_whole_pass():
+    of_pass, node = np.full((300, len(BINS)), 128), Node(128)
+    node.keep_counts(of_pass[0])
+    assert node.counts.base is None and node.counts.itemsize == 2 and set(node.counts) == {128}
+
+
+def test_lasting_values_stay_out_of_the_lineage(spark):
+    classes = SharedClasses(spark.sparkContext)
+    unpack = classes.pack((PinballLoss(0.1), np.ones(100_000)), lasting=True)
+    totals = spark.sparkContext.parallelize([0], 1).map(lambda _: unpack()[1].sum())
+    assert totals.collect() == [100_000]
+    assert len(cloudpickle.dumps(unpack)) < 10_000
+    assert totals.count() == 1
+    classes.release()
