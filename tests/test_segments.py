@@ -251,3 +251,21 @@ def test_enriched_panel_agrees_with_its_parts(spark, awkward_dir, enriched):
     unlisted = set(table.columns) - set(listed)
     assert unlisted == {"line_no", "product_id", "dt", "price_p05", "price_p95"}
     assert not {"day_of_month", "week_of_year", "month"} & set(table.columns)
+
+
+def test_lloyd_steps_do_not_read_the_points_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    table = spark.range(400).select("id", counted(F.sin("id")).alias("x"))
+    restless = clustering.KMeansSettings(k=2, n_starts=1, max_steps=6, settled_share=-1)
+    spark.sparkContext.setJobGroup("lloyd", "k-means that never settles")
+    clustering.kmeans_labels(table, ["x"], "id", settings=restless)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert reads.value == 400 * (restless.k + 1)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("lloyd")
+    assert len(jobs) <= 2 * restless.k + restless.max_steps
