@@ -12,7 +12,7 @@ from bandcast.operators.cleaning import valid_rows
 from bandcast.plans import diagnostics, enrichment, exploration, segments, segments_sql
 from bandcast.session import small_table
 from bandcast.sources.tables import read_history
-from tests.compare import assert_same_rows, rows_of, run_sql, sorted_frame
+from tests.compare import assert_same_rows, physical_plan, rows_of, run_sql, sorted_frame
 
 
 def plane(spark, points, groups=0, weights=1):
@@ -269,3 +269,16 @@ def test_lloyd_steps_do_not_read_the_points_again(spark):
     assert reads.value == 400 * (restless.k + 1)
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("lloyd")
     assert len(jobs) <= 2 * restless.k + restless.max_steps
+
+
+def test_seeds_are_drawn_by_a_compiled_aggregation(spark, monkeypatch):
+    table, plans = plane(spark, np.random.default_rng(0).uniform(size=(50, 2))), []
+    first = type(table).first
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return first(rows)
+
+    monkeypatch.setattr(type(table), "first", recorded)
+    clustering.kmeans_labels(table, ["x", "y"], "line_no", settings=clustering.KMeansSettings(k=3))
+    assert len(plans) == 3 and not any("SortAggregate" in plan for plan in plans)
