@@ -1,10 +1,13 @@
 """Passes over cached blocks: exact counts from little work, and little to send and keep."""
 
+from contextlib import closing
+
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 
 from bandcast.ml.boosting import BoostingSettings, PinballLoss, Target, boost, bundles, routing
+from bandcast.ml.boosting.blocks import BlockTable
 from bandcast.ml.boosting.growth import Node
 from bandcast.ml.boosting.shipping import SharedClasses
 from bandcast.ml.trees import Bins, LeafMasks, Trees
@@ -63,3 +66,17 @@ def test_lasting_values_stay_out_of_the_lineage(spark):
     assert len(cloudpickle.dumps(unpack)) < 10_000
     assert totals.count() == 1
     classes.release()
+
+
+def test_tasks_report_sparse_histograms_in_few_bytes(spark, monkeypatch):
+    collect, sizes = RDD.collect, []
+
+    def measured(tallies):
+        found = collect(tallies)
+        sizes.append(len(cloudpickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    with closing(BlockTable(spark.range(2, numPartitions=2), lambda _: [])) as table:
+        assert np.array_equal(table.count(lambda _: np.eye(1_000), sum), 2 * np.eye(1_000))
+    assert sum(sizes) < 100_000
