@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from bandcast.ml import clustering, silhouette
 from bandcast.ml.isolation import IsolationForest, flag_anomalies
 from bandcast.ml.segments import ROW_PROFILE, row_cluster
+from bandcast.operators import joins
 from bandcast.operators.cleaning import valid_rows
 from bandcast.plans import diagnostics, enrichment, exploration, segments, segments_sql
 from bandcast.session import small_table
+from bandcast.sources import workspace
 from bandcast.sources.tables import read_history
 from tests.compare import assert_same_rows, physical_plan, rows_of, run_sql, sorted_frame
 
@@ -282,3 +284,20 @@ def test_seeds_are_drawn_by_a_compiled_aggregation(spark, monkeypatch):
     monkeypatch.setattr(type(table), "first", recorded)
     clustering.kmeans_labels(table, ["x", "y"], "line_no", settings=clustering.KMeansSettings(k=3))
     assert len(plans) == 3 and not any("SortAggregate" in plan for plan in plans)
+
+
+def test_panel_is_stored_once_and_joined_narrow(spark, awkward_dir, enriched, monkeypatch):
+    store, plans = workspace.store, []
+
+    def recorded(table, path, **options):
+        if "line_no" in table.columns:
+            plans.append(physical_plan(table))
+        return store(table, path, **options)
+
+    monkeypatch.setattr(workspace, "store", recorded)
+    monkeypatch.setattr(enrichment, "store", recorded)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 1_000)
+    shuffled = enrichment.enriched_panel(spark, awkward_dir)
+    assert len(plans) == 1 and "_salt" in plans[0]
+    assert plans[0].rindex("dow_sin") < plans[0].index("_salt")
+    assert_same_rows(shuffled, enriched[0])
