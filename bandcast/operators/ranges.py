@@ -29,6 +29,8 @@ MAX_RANGES = 32_768
 # that each get a partition of their own.
 RANGES_PER_CORE = 2
 HOT_PIECES_PER_CORE = 8
+# A task sorts this many history rows in about 100 MB.
+MAX_SORTED_ROWS = 500_000
 
 SortOrder = Sequence[Column | str]
 
@@ -114,6 +116,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows into partitions of about ``MAX_SORTED_ROWS`` at most. They are counted first."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(rows.count() / MAX_SORTED_ROWS)), *keys)
+
+
 def range_offsets(ranged: DataFrame, group: list[str]) -> DataFrame:
     """For each range, the rows in earlier ranges of the one group that can continue into it."""
     pieces = ranged.groupBy(RANGE, *group).agg(F.count("*").alias(OFFSET))

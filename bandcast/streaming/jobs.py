@@ -12,7 +12,7 @@ from bandcast.functions.bands import Band
 from bandcast.ml.features import LAGS, TRAILING_MEANS
 from bandcast.ml.forecaster import ImportedBandModel
 from bandcast.operators.grading import overlap_by_day
-from bandcast.operators.ranges import spread
+from bandcast.operators.ranges import spread, spread_by_key
 from bandcast.operators.series import TRAILING_ROWS, is_rare
 from bandcast.operators.summaries import band_means
 from bandcast.schema import DAY, HISTORY_RECORD, LINE, PRICES, PRODUCT, RAW_PRICES, RUN, STORES
@@ -153,7 +153,8 @@ def _keep_current(aggregate: DataFrame, keys: list[str], folder: str, name: str)
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
     values = [name for name in rows.columns if name not in (PRODUCT, DAY, "n_versions")]
-    days = rows.groupBy(PRODUCT, DAY).agg(
+    # Choosing whole rows sorts them. Before a shuffle, a task would sort all that it has read.
+    days = spread_by_key(rows, [PRODUCT, DAY]).groupBy(PRODUCT, DAY).agg(
         F.max_by(F.struct(*values), LINE).alias("latest"), F.sum("n_versions").alias("n_versions")
     )
     return days.select(PRODUCT, DAY, "latest.*", "n_versions")

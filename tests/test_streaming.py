@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bandcast.operators import ranges
 from bandcast.sources.files import Files
 from bandcast.sources.versioned import VersionedTable
 from bandcast.streaming import jobs, jobs_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.tables import write_table
 
 STREAMS = {
@@ -79,3 +80,14 @@ def test_undated_rows_are_set_aside_once(spark, awkward, awkward_dir, tmp_path):
         jobs.stream_panel_upsert(spark, awkward_dir, str(tmp_path))
     undated = spark.read.parquet(f"{tmp_path}/undated")
     assert undated.count() == sum(row["dt"] is None for row in awkward["price_history"])
+
+
+def test_upserts_sort_a_bounded_share_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_SORTED_ROWS", 100)
+    rows = spark.range(3_000, numPartitions=1).selectExpr(
+        "id AS line_no", "id AS product_id", "date '2024-01-01' AS dt", "1L AS n_versions"
+    )
+    latest = jobs._latest_versions(rows)
+    assert "Sort" not in physical_plan(latest).partition("Exchange")[2]
+    sizes = latest.rdd.glom().map(len).collect()
+    assert sum(sizes) == 3_000 and max(sizes) < 150
