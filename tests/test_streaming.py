@@ -85,7 +85,7 @@ def test_undated_rows_are_set_aside_once(spark, awkward, awkward_dir, tmp_path):
 def test_upserts_sort_a_bounded_share_of_rows_per_task(spark, monkeypatch):
     monkeypatch.setattr(ranges, "MAX_SORTED_ROWS", 100)
     rows = spark.range(3_000, numPartitions=1).selectExpr(
-        "id AS line_no", "id AS product_id", "date '2024-01-01' AS dt", "1L AS n_versions"
+        "id AS line_no", "id AS product_id", "date_from_unix_date(id % 9) AS dt", "1L AS n_versions"
     )
     latest = jobs._latest_versions(rows)
     assert "Sort" not in physical_plan(latest).partition("Exchange")[2]
