@@ -9,6 +9,8 @@ from pyspark import RDD, cloudpickle
 from bandcast.ml.boosting import BoostingSettings, PinballLoss, Target, boost, bundles, routing
 from bandcast.ml.boosting.blocks import BlockTable
 from bandcast.ml.boosting.growth import Node
+from bandcast.ml.boosting.passes import Census
+from bandcast.ml.boosting.regions import KnownCounts, narrowed
 from bandcast.ml.boosting.shipping import SharedClasses
 from bandcast.ml.trees import Bins, LeafMasks, Trees
 
@@ -80,3 +82,73 @@ def test_tasks_report_sparse_histograms_in_few_bytes(spark, monkeypatch):
     with closing(BlockTable(spark.range(2, numPartitions=2), lambda _: [])) as table:
         assert np.array_equal(table.count(lambda _: np.eye(1_000), sum), 2 * np.eye(1_000))
     assert sum(sizes) < 100_000
+
+
+def test_known_regions_give_exact_counts_from_fewer_rows():
+    random, binned = np.random.default_rng(2), binned_rows(5_001)
+    sets, known = routing.RowSets(routing.bit_planes(binned, BINS)), KnownCounts(5_001)
+    everyone, asked, visited = np.ones(5_001, bool), 0, 0
+
+    def counts(rows):
+        return np.bincount((binned[:, rows] + BINS.first[:, None]).ravel(), minlength=len(BINS))
+
+    for _ in range(4_000):
+        region, inside = (), everyone.copy()
+        for feature in random.integers(0, 3, random.integers(1, 4)).tolist():
+            missing = BINS.missing[feature] - BINS.first[feature]
+            cut = int(random.integers(missing))
+            is_left, missing_left = (random.random(2) < 0.5).tolist()
+            region = narrowed(region, (feature, is_left, missing_left, cut))
+            left = np.where(binned[feature] == missing, missing_left, binned[feature] <= cut)
+            inside &= left == is_left
+        (found,), n_rows = routing.binned_within([region], binned, BINS), int(inside.sum())
+        assert np.array_equal(found, np.flatnonzero(inside))
+        base, sign, rest = known.recipe(region, n_rows)
+        (rows,) = [[]] if rest is None else sets.within([rest], everyone)
+        assert np.array_equal(base + sign * counts(rows), counts(inside))
+        known.add(region, n_rows, counts(inside))
+        asked, visited = asked + n_rows, visited + len(rows)
+    assert visited < 0.7 * asked
+
+
+@pytest.mark.usefixtures("passes_in_process")
+def test_later_trees_do_not_count_the_same_rows_again(spark, monkeypatch):
+    inputs = ["id AS line_no", "id % 97 / 1 AS x", "if(id % 5 = 0, null, id % 89 / 1) AS y"]
+    rows = spark.range(20_000).selectExpr(*inputs, "id % 97 / 50 + sin(id) AS label")
+    targets = [Target("out", "label", PinballLoss(0.1), ("x", "y"))]
+    merge, counted = Census.merge, []
+
+    def measured(census, tallies):
+        tally = merge(census, tallies)
+        counted[-1] += tally[0].sum()
+        return tally
+
+    def trained():
+        counted.append(0)
+        return boost(rows, targets, BoostingSettings(60, max_leaves=4)).to_arrow()
+
+    monkeypatch.setattr(Census, "merge", measured)
+    sharing = trained()
+    monkeypatch.setattr(KnownCounts, "add", lambda *_: None)
+    assert trained().equals(sharing)
+    assert counted[0] < counted[1] / 2
+
+
+def test_cells_give_back_their_bins():
+    binned = binned_rows(150_000)
+    cells, links = bundles.bundle(binned, BINS)
+    assert np.array_equal(bundles.unbundle(cells[5::7], links, BINS), binned[:, 5::7])
+
+
+@pytest.mark.parametrize("level", [0.05, 0.5, 0.95])
+def test_summaries_hold_the_quantiles_of_tied_tiny_and_partly_unlabelled_leaves(level):
+    random, loss = np.random.default_rng(3), PinballLoss(level)
+    leaf = np.repeat(np.arange(6, dtype=np.uint8), [1, 25, 900, 30_000, 30_000, 30_000])
+    residual = random.normal(size=len(leaf)) * np.take([1, 1, 1e9, 0, 1, 1], leaf) - 7 * (leaf == 4)
+    residual[leaf == 5] = np.where(random.random(30_000) < 0.6, np.nan, residual[leaf == 5].round())
+    sizes = np.bincount(leaf[~np.isnan(residual)])
+    blocks = np.split(random.permutation(len(leaf)), [0, 30_000, 60_000])
+    summary = loss.merge([loss.summarize(leaf[own], residual[own], sizes) for own in blocks], sizes)
+    exact = [np.nanquantile(residual[leaf == number], level) for number in range(6)]
+    assert loss.settles(summary, sizes)
+    np.testing.assert_allclose(loss.leaf_values(summary, sizes), exact, atol=loss.resolution)
