@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD, cloudpickle
 
 from bandcast.ml.boosting import BoostingSettings, PinballLoss, Target, boost, bundles, routing
-from bandcast.ml.boosting.blocks import BlockTable
+from bandcast.ml.boosting.blocks import Block, BlockTable
 from bandcast.ml.boosting.growth import Node
 from bandcast.ml.boosting.passes import Census
 from bandcast.ml.boosting.regions import KnownCounts, narrowed
@@ -84,6 +84,26 @@ def test_tasks_report_sparse_histograms_in_few_bytes(spark, monkeypatch):
     assert sum(sizes) < 100_000
 
 
+def test_blocks_are_cached_in_small_plain_records_and_come_back_whole(spark):
+    def made():
+        planes = [np.arange(12, dtype=np.uint64).reshape(3, 4).T, np.empty((2, 0), np.uint64)]
+        return Block(planes, np.arange(7, dtype=np.uint8), np.arange(9)[::2], np.arange(1e6))
+
+    def arrays(block):
+        return [*block.planes, *block[1:]]
+
+    def doubled(blocks):
+        return (block._replace(residuals=2 * block.residuals) for block in blocks)
+
+    with closing(BlockTable(spark.range(2, numPartitions=2), lambda _: [made(), made()])) as table:
+        for step in (lambda: table.update(doubled), table.checkpoint):
+            step()
+            found = table.count(lambda part: list(map(arrays, part)), lambda both: sum(both, []))
+            np.testing.assert_equal(found, 4 * [arrays(*doubled([made()]))])
+            assert table._blocks.getStorageLevel().deserialized
+            assert table._blocks.map(lambda record: len(cloudpickle.dumps(record))).max() < 200_000
+
+
 def test_known_regions_give_exact_counts_from_fewer_rows():
     random, binned = np.random.default_rng(2), binned_rows(5_001)
     sets, known = routing.RowSets(routing.bit_planes(binned, BINS)), KnownCounts(5_001)
