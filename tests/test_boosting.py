@@ -14,6 +14,7 @@ from bandcast.ml.boosting.export import audited_nodes
 from bandcast.ml.boosting.shipping import SharedClasses
 from bandcast.ml.diagnostics import IMPORTANCE_SETTINGS, importance_table
 from bandcast.ml.ensemble import TreeEnsemble
+from bandcast.ml.trees import Bins
 from bandcast.schema import TREE_NODES
 from bandcast.session import small_table
 from bandcast.sources.workspace import materialize
@@ -167,6 +168,18 @@ def test_filtering_on_a_prediction_evaluates_the_trees_once(rows, model):
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_rows_are_binned_once_for_all_stages_of_a_loss_curve(spark, rows, model, monkeypatch):
+    locate, binned = Bins.locate, spark.sparkContext.accumulator(0)
+
+    def counting(bins, inputs):
+        binned.add(len(inputs))
+        return locate(bins, inputs)
+
+    monkeypatch.setattr(Bins, "locate", counting)
+    assert len(loss_curves(rows, model, TARGETS, every=5).collect()) == 26
+    assert binned.value == rows.count()
+
+
 def test_loss_never_rises(rows, model):
     curves = sorted_frame(loss_curves(rows, model, TARGETS, every=5), "bound_name", "round_no")
     for _, curve in curves.groupby("bound_name"):
