@@ -1,5 +1,6 @@
 """Passes over cached blocks: exact counts from little work, and little to send and keep."""
 
+import gc
 from contextlib import closing
 
 import numpy as np
@@ -104,6 +105,11 @@ def test_blocks_are_cached_in_small_plain_records_and_come_back_whole(spark):
             assert table._blocks.map(lambda record: len(cloudpickle.dumps(record))).max() < 200_000
 
 
+def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(spark):
+    with closing(BlockTable(spark.range(2, numPartitions=2), lambda _: [])) as table:
+        assert table.count(lambda _: len(gc.get_objects()), max) < 35_000
+
+
 def test_known_regions_give_exact_counts_from_fewer_rows():
     random, binned = np.random.default_rng(2), binned_rows(5_001)
     sets, known = routing.RowSets(routing.bit_planes(binned, BINS)), KnownCounts(5_001)
